@@ -61,18 +61,19 @@ def impute_sentinels(
 
 
 def clean_weather(
-    weather: DataFrame, impute_max_wind: bool = False, test_year: int = TEST_YEAR
+    weather: DataFrame, impute_max_wind: bool = False, test_year: int = TEST_YEAR, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Impute each yearly file with its own means and project the 19 cleaned columns plus ``split``.
 
     ``split`` is 'test' for ``test_year`` and 'train' otherwise. MXSPD is copied raw unless ``impute_max_wind``.
+    ``keep`` names input columns (such as ``src_year``) to carry after ``split``.
     """
     sources = CLEANED_SOURCES + (["MXSPD"] if impute_max_wind else [])
     sentinels = {c: SENTINELS[c] for c in sources}
     imputed = impute_sentinels(weather, sentinels, {c: IMPUTED_NAMES[c] for c in sources})
     cols = [F.col("MAXSPD").alias("MXSPD") if (c == "MXSPD" and impute_max_wind) else F.col(c) for c in CLEAN_COLUMNS]
     split = F.when(F.col("src_year") == F.lit(test_year), F.lit("test")).otherwise(F.lit("train")).alias("split")
-    return imputed.select(*cols, split)
+    return imputed.select(*cols, split, *keep)
 
 
 def split_by_year(df: DataFrame, test_year: int = TEST_YEAR, column: str = "src_year") -> tuple[DataFrame, DataFrame]:
