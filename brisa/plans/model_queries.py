@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from brisa.operators import bayes, curves, metrics, models
 from brisa.operators.cleaning import clean_weather
+from brisa.operators.splits import seeded_draw
 from brisa.session import fresh_dir
 from brisa.sources.sinks import write_csv, write_curve, write_table
 from brisa.sources.tables import read_weather
@@ -22,15 +23,6 @@ TRAIN_SHARE = 0.7
 # Cleaned features of the naive Bayes in the model comparison.
 BAYES_CLEAN_FEATURES = ["YEARMODA", "PRCPN", "SLVP", "STAP", "VISB"]
 
-_UNIT = float(2**53)
-
-
-def seeded_draw(seed: int, cols: list[str]) -> F.Column:
-    """A uniform number in [0, 1) from a hash of ``cols`` and ``seed``: the same for a row on every run, under any
-    partitioning; rows equal in ``cols`` draw the same number."""
-    return F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]), F.lit(2**53)).cast("double") / F.lit(_UNIT)
-
-
 def cleaned_rows(spark: SparkSession, base_dir: str, features: list[str]) -> DataFrame:
     """Cleaned rows of 2009-2018 with ``split``, without nulls in ``features`` or R."""
     weather = read_weather(spark, base_dir).where(F.col("src_year").between(2009, 2018))
@@ -348,3 +340,28 @@ def kmeans_cost_by_k(spark: SparkSession, base_dir: str, ks: range = range(2, 11
         rows.append((k, n, float(model.summary.trainingCost)))
     return spark.createDataFrame(rows, "k int, rows bigint, cost double")
 
+
+def _index_sql() -> tuple[str, str]:
+    from brisa.plans.weather_jobs import WEATHER_CLEAN_JOB_SQL
+
+    base = "WITH cw AS (" + WEATHER_CLEAN_JOB_SQL + ") "
+    label = base + (
+        "SELECT CAST(R AS VARCHAR) AS value, count(*) AS rows, "
+        "CAST(row_number() OVER (ORDER BY count(*) DESC, CAST(R AS VARCHAR)) - 1 AS DOUBLE) AS index "
+        "FROM cw WHERE split = 'train' AND R IS NOT NULL GROUP BY R"
+    )
+    feats = models.LOGISTIC_FEATURES
+    complete = " AND ".join(f'"{c}" IS NOT NULL' for c in [*feats, "R"])
+    unions = " UNION ALL ".join(
+        f"SELECT {i} AS slot, '{c}' AS feature, CAST(\"{c}\" AS DOUBLE) AS v FROM t" for i, c in enumerate(feats)
+    )
+    feature = base + (
+        f"SELECT slot, feature, count(DISTINCT v) AS distinct_values, count(DISTINCT v) <= 20 AS categorical, "
+        "CASE WHEN count(DISTINCT v) <= 20 THEN list_concat(list_filter(list_sort(list(DISTINCT v)), lambda x: x = 0), "
+        "list_filter(list_sort(list(DISTINCT v)), lambda x: x <> 0)) END AS categories "
+        f"FROM (WITH t AS (SELECT * FROM cw WHERE split = 'train' AND {complete}) {unions}) GROUP BY slot, feature"
+    )
+    return label, feature
+
+
+LABEL_INDEX_SQL, FEATURE_INDEX_SQL = _index_sql()

@@ -194,3 +194,6 @@ APPROX_TOP_ROUTES_SQL = """
 SELECT line, count(*) AS n, count(*) / (SELECT count(*) FROM route_lines) AS share FROM route_lines GROUP BY line
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM route_lines)
 """
+
+ROUTE_COUNT_JOB_SQL = ROUTE_COUNTS_SQL
+APPROX_CITY_PAIR_VOLUME_SQL = NORMALIZED_ROUTE_COUNTS_SQL

@@ -140,3 +140,5 @@ def approx_distinct_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(F.col("is_token")).alias("total_tokens"),
         F.count_if(~F.col("is_token")).alias("total_pairs"),
     )
+
+PAIR_COUNT_JOB_SQL = PAIR_COUNTS_SQL

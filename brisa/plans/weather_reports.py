@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from brisa.functions.weather import SENTINELS, is_measured, period_date
 from brisa.operators.dedupe import current_rows
 from brisa.operators.runs import day_runs
+from brisa.operators.splits import keyed_split
 from brisa.operators.topk import top_k
 from brisa.sources.tables import read_weather
 
@@ -257,6 +258,12 @@ FROM cur GROUP BY STNCDE, year(obs_date), month(obs_date)
 """
 
 
+def weather_split_70_30(spark: SparkSession, base_dir: str, seed: int = 1234, share: float = 0.7) -> DataFrame:
+    """A reproducible seeded train/test assignment of the current station-days, keyed by station and day."""
+    cur = _current(spark, base_dir, [])
+    return keyed_split(cur, ["STNCDE", "YEARMODA"], share, seed).select("STNCDE", "YEARMODA", "train")
+
+
 # --- windows over days ---------------------------------------------------------------------------------------------
 
 

@@ -79,3 +79,18 @@ def route_hourly_window_counts(
         [T.StructField("window_start", T.TimestampType()), T.StructField("city", T.StringType()), T.StructField("n", T.LongType())]
     )
     return _latest(read_batches(spark, f"{out_dir}/changes", schema), ["window_start", "city"])
+
+
+def _sql() -> tuple[str, str, str]:
+    from brisa.plans.route_queries import CITY_SQL, ROUTE_COUNTS_SQL
+    from brisa.plans.text_queries import PAIR_COUNTS_SQL
+
+    hourly = (
+        "SELECT date_trunc('hour', logged_at) AS window_start, city, count(*) AS n FROM (SELECT logged_at, "
+        + CITY_SQL
+        + " AS city FROM route_lines) WHERE city IS NOT NULL GROUP BY 1, 2"
+    )
+    return ROUTE_COUNTS_SQL, PAIR_COUNTS_SQL, hourly
+
+
+ROUTE_COUNT_STREAM_SQL, PAIR_COUNT_STREAM_SQL, ROUTE_HOURLY_WINDOW_COUNTS_SQL = _sql()

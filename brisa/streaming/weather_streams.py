@@ -115,3 +115,18 @@ def daily_totals(changes: DataFrame) -> DataFrame:
     """Fold the change records into ``YEARMODA, total_prcp, stations``."""
     totals = changes.groupBy("YEARMODA").agg(F.sum("d_total").alias("total_prcp"), F.sum("d_stations").alias("stations"))
     return totals.where(F.col("stations") > 0).select("YEARMODA", "total_prcp", F.col("stations").cast("bigint"))
+
+
+def _sql() -> tuple[str, str]:
+    from brisa.plans.weather_jobs import _VALID_DATE_SQL
+    from brisa.plans.weather_reports import CURRENT_ROWS_SQL
+
+    ingest = "SELECT DISTINCT * FROM weather_raw WHERE " + _VALID_DATE_SQL
+    rain = CURRENT_ROWS_SQL + (
+        " SELECT YEARMODA, sum(PRCP) AS total_prcp, count(*) AS stations FROM cur"
+        " WHERE PRCP IS NOT NULL AND PRCP <> 99.99 AND PRCP > 0 GROUP BY YEARMODA"
+    )
+    return ingest, rain
+
+
+WEATHER_STREAM_INGEST_SQL, RAINFALL_STREAM_DAILY_SQL = _sql()
