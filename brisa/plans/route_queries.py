@@ -10,7 +10,7 @@ from brisa.operators import counting
 from brisa.operators.topk import top_k
 from brisa.session import fresh_dir
 from brisa.sources.sinks import write_bucketed, write_table
-from brisa.sources.tables import read_routes
+from brisa.sources.tables import read_routes, spread
 
 # Share of all route records a line must reach to be reported as a heavy hitter.
 HEAVY_SHARE = 0.01
@@ -110,7 +110,7 @@ WHERE rank <= 3
 
 def normalized_route_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per normalised (departure, arrival), merging spelling variants of a route."""
-    return counting.normalized_route_counts(read_routes(spark, base_dir))
+    return counting.normalized_route_counts(spread(read_routes(spark, base_dir).select("line")))
 
 
 NORMALIZED_ROUTE_COUNTS_SQL = NORMALISED_SQL + "SELECT departure, arrival, count(*) AS n FROM nr GROUP BY ALL"
@@ -156,7 +156,7 @@ FROM route_lines WHERE line_id NOT IN (SELECT line_id FROM nr)
 
 def route_arrival_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per normalised arrival: route rows and the distinct departures reaching it."""
-    norm = counting.normalized_routes(read_routes(spark, base_dir).select("line"))
+    norm = counting.normalized_routes(spread(read_routes(spark, base_dir).select("line")))
     pairs = norm.groupBy("arrival", "departure").agg(F.count(F.lit(1)).alias("n"))
     return pairs.groupBy("arrival").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("departures"))
 
@@ -166,7 +166,7 @@ ROUTE_ARRIVAL_COUNTS_SQL = NORMALISED_SQL + "SELECT arrival, count(*) AS n, coun
 
 def daily_route_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC day of logging and normalised departure: route rows and distinct arrivals."""
-    norm = counting.normalized_routes(read_routes(spark, base_dir).select("line", "logged_at"))
+    norm = counting.normalized_routes(spread(read_routes(spark, base_dir).select("line", "logged_at")))
     norm = norm.withColumn("day", F.to_date("logged_at"))
     per = norm.groupBy("day", "departure", "arrival").agg(F.count(F.lit(1)).alias("n"))
     return per.groupBy("day", "departure").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("arrivals"))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from brisa.functions.text import adjacent_pairs, pair_total, tokens, trimmed_line
 from brisa.operators import counting
+from brisa.operators.sketches import approx_distinct
 from brisa.operators.topk import top_k_global
 from brisa.session import fresh_dir
 from brisa.sources.sinks import write_counts
-from brisa.sources.tables import read_text
+from brisa.sources.tables import read_text, spread
 
 # Relative standard deviation of the distinct-count sketches; 2% allowed error is four deviations.
 DISTINCT_RSD = 0.005
@@ -29,7 +30,7 @@ PAIRS_SQL = LINE_TOKENS_SQL + """
 
 def line_token_arrays(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each line's scrubbed upper-case tokens in line order, and how many there are."""
-    lines = read_text(spark, base_dir).select("line_id", "value")
+    lines = spread(read_text(spark, base_dir).select("line_id", "value"))
     return counting.with_tokens(lines).select("line_id", "tokens", "n_tokens")
 
 
@@ -38,7 +39,7 @@ LINE_TOKEN_ARRAYS_SQL = LINE_TOKENS_SQL + " SELECT line_id, tokens, CAST(len(tok
 
 def pair_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Adjacent token pairs within each line, counted over all lines."""
-    return counting.pair_counts(read_text(spark, base_dir).select("value"))
+    return counting.pair_counts(spread(read_text(spark, base_dir).select("value")))
 
 
 PAIR_COUNTS_SQL = PAIRS_SQL + " SELECT pair, count(*) AS n FROM p GROUP BY pair"
@@ -58,7 +59,7 @@ def pair_count_job(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 
 def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Occurrences of each token over all lines and the number of lines holding it."""
-    return counting.token_counts(read_text(spark, base_dir).select("value"))
+    return counting.token_counts(spread(read_text(spark, base_dir).select("value")))
 
 
 TOKEN_COUNTS_SQL = LINE_TOKENS_SQL + """
@@ -82,7 +83,7 @@ WHERE rank <= 100
 
 def pair_document_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each pair: the documents holding it and its total occurrences."""
-    lines = read_text(spark, base_dir).select("doc_id", "value")
+    lines = spread(read_text(spark, base_dir).select("doc_id", "value"))
     return counting.pair_document_frequency(lines)
 
 
@@ -107,7 +108,7 @@ WHERE length(line_text) > 0 GROUP BY line_text HAVING count(DISTINCT doc_id) >=
 
 def document_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: lines, lines without a token, tokens, adjacent pairs, characters and the last line number."""
-    lines = counting.with_tokens(read_text(spark, base_dir).select("doc_id", "line_no", "value"))
+    lines = counting.with_tokens(spread(read_text(spark, base_dir).select("doc_id", "line_no", "value")))
     return lines.groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("n_tokens") == 0).alias("empty_lines"),
@@ -127,18 +128,21 @@ FROM t GROUP BY doc_id
 
 
 def approx_distinct_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct tokens and pairs, with exact occurrence totals, in one pass and one aggregate."""
-    lines = read_text(spark, base_dir).select(tokens("value").alias("t"))
+    """Estimated distinct tokens and pairs (within 2% at four standard errors) with exact occurrence totals.
+
+    Tokens and pairs are tagged in one pass; the distinct estimates come from hash-bucketed sketches (see
+    :func:`brisa.operators.sketches.approx_distinct`), and the totals from one aggregate.
+    """
+    lines = spread(read_text(spark, base_dir).select("value")).select(tokens("value").alias("t"))
     tagged = F.concat(
         F.transform("t", lambda x: F.struct(F.lit(True).alias("is_token"), x.alias("item"))),
         F.transform(adjacent_pairs("t"), lambda x: F.struct(F.lit(False).alias("is_token"), x.alias("item"))),
     )
-    items = lines.select(F.inline(tagged))
-    return items.agg(
-        F.approx_count_distinct(F.when(F.col("is_token"), F.col("item")), DISTINCT_RSD).alias("distinct_tokens"),
-        F.approx_count_distinct(F.when(~F.col("is_token"), F.col("item")), DISTINCT_RSD).alias("distinct_pairs"),
-        F.count_if(F.col("is_token")).alias("total_tokens"),
-        F.count_if(~F.col("is_token")).alias("total_pairs"),
-    )
-
-PAIR_COUNT_JOB_SQL = PAIR_COUNTS_SQL
+    items = lines.select(F.inline(tagged)).persist()
+    est = {r["is_token"]: r["distinct"] for r in approx_distinct(items, "item", ["is_token"], DISTINCT_RSD).collect()}
+    totals = items.agg(
+        F.count_if(F.col("is_token")).alias("total_tokens"), F.count_if(~F.col("is_token")).alias("total_pairs")
+    ).first()
+    items.unpersist()
+    row = (est.get(True, 0), est.get(False, 0), totals["total_tokens"], totals["total_pairs"])
+    return spark.createDataFrame([row], "distinct_tokens bigint, distinct_pairs bigint, total_tokens bigint, total_pairs bigint")

@@ -37,39 +37,43 @@ def committed(spark: SparkSession, table_dir: str) -> list[tuple[int, int]]:
     return sorted((r["version"], r["src_year"]) for r in rows)
 
 
-def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
+def current_table(spark: SparkSession, table_dir: str, done: list[tuple[int, int]] | None = None) -> DataFrame:
     """The table as of the last committed merge (empty before the first)."""
-    done = committed(spark, table_dir)
+    done = committed(spark, table_dir) if done is None else done
     if not done:
         return spark.createDataFrame([], WEATHER_SCHEMA)
     return spark.read.schema(WEATHER_SCHEMA).parquet(f"{table_dir}/v={done[-1][0]}")
 
 
-def merge_file(spark: SparkSession, table_dir: str, rows: DataFrame, src_year: int) -> int:
-    """Upsert one file's rows into the table and commit; returns the new version."""
-    done = committed(spark, table_dir)
+def merge_file(
+    spark: SparkSession, table_dir: str, rows: DataFrame, src_year: int, done: list[tuple[int, int]] | None = None
+) -> list[tuple[int, int]]:
+    """Upsert one file's rows into the table and commit; returns the commit log including the new merge."""
+    done = committed(spark, table_dir) if done is None else done
     version = (done[-1][0] + 1) if done else 1
-    base = current_table(spark, table_dir)
+    base = current_table(spark, table_dir, done)
     merged = latest_per_key(base.unionByName(rows.select(*WEATHER_COLUMNS)), KEY, "ingested_at")
     merged.select(*WEATHER_COLUMNS).write.mode("overwrite").parquet(f"{table_dir}/v={version}")
     marker = spark.createDataFrame([(version, src_year)], _COMMIT_SCHEMA)
     marker.coalesce(1).write.mode("overwrite").json(f"{table_dir}/_commits/{version}")
-    return version
+    return [*done, (version, src_year)]
 
 
 def upsert_files(spark: SparkSession, weather: DataFrame, table_dir: str) -> DataFrame:
     """Merge every yearly file of ``weather`` not merged yet, in ascending ``src_year`` order; return the table.
 
-    Rows whose YEARMODA is not a real date from 2009-01-01 to 2018-12-31 are not merged.
+    Rows whose YEARMODA is not a real date from 2009-01-01 to 2018-12-31 are not merged. The commit log is read
+    once at the start; this run's own commits are appended to it as they are written.
     """
     valid = weather.where(period_date("YEARMODA").isNotNull())
     years = sorted(r["src_year"] for r in valid.select("src_year").distinct().collect())
-    merged_years = {y for _, y in committed(spark, table_dir)}
+    done = committed(spark, table_dir)
+    merged_years = {y for _, y in done}
     for year in years:
         if year in merged_years:
             continue
-        merge_file(spark, table_dir, valid.where(F.col("src_year") == year), year)
-    return current_table(spark, table_dir)
+        done = merge_file(spark, table_dir, valid.where(F.col("src_year") == year), year, done)
+    return current_table(spark, table_dir, done)
 
 
 def station_day_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

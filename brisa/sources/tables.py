@@ -57,6 +57,18 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster's cores when it has fewer input partitions than cores.
+
+    Large inputs already arrive in many splits and are returned unchanged; a small table stored as one row group
+    would otherwise run its per-row work (tokenising, regular expressions) in a single task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_weather(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "weather_raw")
 
