@@ -61,11 +61,21 @@ def _contribution(prcp: float | None) -> float | None:
     return float(prcp)
 
 
+def _rank(ts: int | None, prcp: float | None) -> tuple:
+    """Order of two records of one station-day: later load first, then (on a tie) the larger PRCP, null lowest.
+
+    This is the order the batch operator uses for records carrying PRCP, so both settle ties alike.
+    """
+    if ts is None:
+        return (-1,)
+    return (ts, prcp is not None, prcp if prcp is not None else 0.0)
+
+
 def _latest_station_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Keep the latest record of one station-day; emit the change it makes to its day's total.
 
-    A record replaces the held one only when it was loaded strictly later, so replays and exact repeats change
-    nothing. A change is emitted as a retraction of the old contribution plus the new one.
+    A record replaces the held one only when it ranks strictly higher, so replays and exact repeats change nothing.
+    A change is emitted as a retraction of the old contribution plus the new one.
     """
     yearmoda = int(key[1])
     held_ts, held_prcp = (None, None)
@@ -73,15 +83,11 @@ def _latest_station_day(key: tuple, batches: Iterator[pd.DataFrame], state: Grou
         held_ts, held_prcp = state.get
     best_ts, best_prcp = held_ts, held_prcp
     for pdf in batches:
-        if pdf.empty:
-            continue
-        i = pdf["ts"].idxmax()
-        ts = int(pdf.at[i, "ts"])
-        if best_ts is None or ts > best_ts:
-            best_ts = ts
-            p = pdf.at[i, "PRCP"]
-            best_prcp = None if pd.isna(p) else float(p)
-    if best_ts == held_ts:
+        for ts, p in zip(pdf["ts"].tolist(), pdf["PRCP"].tolist()):
+            p = None if p is None or pd.isna(p) else float(p)
+            if _rank(int(ts), p) > _rank(best_ts, best_prcp):
+                best_ts, best_prcp = int(ts), p
+    if _rank(best_ts, best_prcp) == _rank(held_ts, held_prcp):
         return
     state.update((best_ts, best_prcp))
     old, new = _contribution(held_prcp) if held_ts is not None else None, _contribution(best_prcp)
