@@ -3,38 +3,35 @@
 Layout under the table folder:
 
 * ``v=<k>/``: the full table after the k-th merge, as Parquet;
-* ``_commits/<k>/``: a one-row marker ``(version, src_year)`` written only after ``v=<k>`` is complete.
+* ``_commits/<k>-<src_year>``: an empty marker created only after ``v=<k>`` is complete.
 
 A merge unions the last committed version with one file's rows and keeps, per (STNCDE, YEARMODA), the row with the
 greatest ``ingested_at`` (ties settled by the other values, so the pick never changes between runs). A stopped run
 resumes with the first file without a commit marker; a version folder left half-written by a failed attempt is
-overwritten by the retry; merging a file again changes nothing. Spark's commit protocol makes each folder appear
-whole or not at all.
+overwritten by the retry; merging a file again changes nothing. Spark's commit protocol makes each version folder
+appear whole or not at all, and the marker is written after it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from brisa.functions.weather import period_date
 from brisa.operators.dedupe import KEY, latest_per_key
 from brisa.session import fresh_dir
+from brisa.sources import fs
 from brisa.sources.tables import WEATHER_COLUMNS, WEATHER_SCHEMA, read_weather
 
-_COMMIT_SCHEMA = T.StructType([T.StructField("version", T.IntegerType()), T.StructField("src_year", T.IntegerType())])
-
 
 def committed(spark: SparkSession, table_dir: str) -> list[tuple[int, int]]:
     """``(version, src_year)`` of every committed merge, in version order."""
-    try:
-        rows = spark.read.schema(_COMMIT_SCHEMA).json(f"{table_dir}/_commits/*").collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return []
-        raise
-    return sorted((r["version"], r["src_year"]) for r in rows)
+    out = []
+    for name in fs.list_names(spark, f"{table_dir}/_commits"):
+        version, _, year = name.partition("-")
+        if version.isdigit() and year.isdigit():
+            out.append((int(version), int(year)))
+    return sorted(out)
 
 
 def current_table(spark: SparkSession, table_dir: str, done: list[tuple[int, int]] | None = None) -> DataFrame:
@@ -54,8 +51,7 @@ def merge_file(
     base = current_table(spark, table_dir, done)
     merged = latest_per_key(base.unionByName(rows.select(*WEATHER_COLUMNS)), KEY, "ingested_at")
     merged.select(*WEATHER_COLUMNS).write.mode("overwrite").parquet(f"{table_dir}/v={version}")
-    marker = spark.createDataFrame([(version, src_year)], _COMMIT_SCHEMA)
-    marker.coalesce(1).write.mode("overwrite").json(f"{table_dir}/_commits/{version}")
+    fs.write_marker(spark, f"{table_dir}/_commits/{version}-{src_year}")
     return [*done, (version, src_year)]
 
 
