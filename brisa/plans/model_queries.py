@@ -13,7 +13,7 @@ from brisa.operators import bayes, curves, metrics, models
 from brisa.operators.cleaning import clean_weather
 from brisa.operators.splits import seeded_draw
 from brisa.session import fresh_dir
-from brisa.sources.sinks import write_csv, write_curve, write_table
+from brisa.sources.sinks import read_csv_output, write_csv, write_curve, write_table
 from brisa.sources.tables import read_weather
 
 # Raw features of the per-year naive Bayes, and its seeded 70/30 draw.
@@ -97,7 +97,7 @@ def _job_report(spark: SparkSession, scored: DataFrame, out_dir: str) -> DataFra
     write_csv(report, f"{out_dir}/report", single_file=True)
     schema = "total bigint, correct bigint, wrong bigint, tp bigint, tn bigint, fn bigint, fp bigint, pred_pos bigint, " \
              "pred_neg bigint, accuracy double, error double, roc_auc double, pr_auc double"
-    return spark.read.option("header", True).schema(schema).csv(f"{out_dir}/report")
+    return read_csv_output(spark, f"{out_dir}/report", schema)
 
 
 def logistic_rain_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

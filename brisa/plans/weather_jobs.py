@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brisa.functions.weather import PERIOD_END, PERIOD_START, SENTINELS, is_measured, yearmoda_date
+from brisa.functions.weather import PERIOD_END, PERIOD_START, SENTINELS, is_measured, numeric, yearmoda_date
 from brisa.operators.cleaning import CLEAN_COLUMNS, clean_weather, sentinel_profile as _profile, valid_means
 from brisa.operators.dedupe import drop_repeats
+from brisa.operators.relational import sql
+from brisa.sources.files import read_years
 from brisa.session import fresh_dir
-from brisa.sources.sinks import write_csv, write_ordered_csv, write_table
+from brisa.sources.sinks import CSV_OPTIONS, read_csv_output, write_csv, write_ordered_csv, write_table
 from brisa.sources.tables import WEATHER_COLUMNS, WEATHER_SCHEMA, read_weather
 
 # Yearly files covered by the daily reports.
@@ -74,7 +76,7 @@ def rainfall_job(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     result = daily_rainfall(_report_years(weather))
     write_ordered_csv(result, out_dir, "src_year", ["YEARMODA"])
     schema = "YEARMODA int, total_prcp double, rows bigint, src_year int"
-    back = spark.read.option("header", True).schema(schema).csv(out_dir)
+    back = read_csv_output(spark, out_dir, schema)
     return back.select("src_year", "YEARMODA", "total_prcp", "rows")
 
 
@@ -104,7 +106,7 @@ FROM weather_raw WHERE src_year BETWEEN 2014 AND 2018 AND TEMP < 10.0
 
 def _day_report(spark: SparkSession, rows: DataFrame, out_dir: str) -> DataFrame:
     write_ordered_csv(rows, out_dir, "src_year", ["YEARMODA", "STNCDE"])
-    back = spark.read.option("header", True).schema(DAY_REPORT_SCHEMA).csv(out_dir)
+    back = read_csv_output(spark, out_dir, DAY_REPORT_SCHEMA)
     return back.select(*DAY_REPORT_COLUMNS)
 
 
@@ -169,9 +171,8 @@ def weather_clean_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     write_csv(cleaned.where(F.col("split") == "train").select(*CLEAN_COLUMNS), f"{out_dir}/train")
     write_csv(cleaned.where(F.col("split") == "test").select(*CLEAN_COLUMNS), f"{out_dir}/test")
     cleaned.unpersist()
-    reader = spark.read.option("header", True).schema(CLEAN_SCHEMA)
-    train = reader.csv(f"{out_dir}/train").withColumn("split", F.lit("train"))
-    test = reader.csv(f"{out_dir}/test").withColumn("split", F.lit("test"))
+    train = read_csv_output(spark, f"{out_dir}/train", CLEAN_SCHEMA).withColumn("split", F.lit("train"))
+    test = read_csv_output(spark, f"{out_dir}/test", CLEAN_SCHEMA).withColumn("split", F.lit("test"))
     return train.unionByName(test)
 
 
@@ -242,3 +243,63 @@ def weather_drop_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 WEATHER_DROP_REPEATS_SQL = "SELECT DISTINCT * FROM weather_raw"
+
+
+# --- yearly CSV files ----------------------------------------------------------------------------------------------
+
+def export_yearly_csv(weather: DataFrame, out_dir: str) -> list[int]:
+    """Write one header CSV folder per yearly file (``<out>/src_year=<year>``); return the years written."""
+    years = sorted(r["src_year"] for r in weather.select("src_year").distinct().collect())
+    write_csv(weather, out_dir, partition_by="src_year")
+    return years
+
+
+def read_yearly_csv_text(spark: SparkSession, out_dir: str, years: list[int]) -> DataFrame:
+    """Read yearly CSV folders back with every column as text, then parse each measure leniently.
+
+    Malformed numbers become null instead of failing the read; declared types are restored column by column.
+    """
+    template = out_dir + "/src_year={year}"
+    text = read_years(spark, template, min(years), max(years), options=CSV_OPTIONS, years=years)
+    typed = []
+    for field in WEATHER_SCHEMA.fields:
+        if field.name == "src_year":
+            typed.append(F.col("src_year"))
+        elif isinstance(field.dataType, T.DoubleType):
+            typed.append(numeric(field.name).alias(field.name))
+        elif isinstance(field.dataType, T.StringType):
+            typed.append(F.col(field.name))
+        else:
+            typed.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
+    return text.select(*typed)
+
+
+def yearly_csv_round_trip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the weather records as one header CSV per yearly file and read the years back as one typed table."""
+    out_dir = out_dir or fresh_dir(spark, "yearly_csv")
+    years = export_yearly_csv(read_weather(spark, base_dir), out_dir)
+    if not years:
+        return spark.createDataFrame([], WEATHER_SCHEMA)
+    return read_yearly_csv_text(spark, out_dir, years)
+
+
+YEARLY_CSV_ROUND_TRIP_SQL = "SELECT * FROM weather_raw"
+
+# The 20 earliest rows of the daily rainfall report, as Spark SQL over the named weather table.
+RAINFALL_PREVIEW_QUERY = """
+SELECT src_year, YEARMODA, sum(PRCP) AS total_prcp, count(*) AS rows
+FROM {weather}
+WHERE src_year BETWEEN 2014 AND 2018 AND PRCP IS NOT NULL AND PRCP <> 99.99 AND PRCP > 0
+GROUP BY src_year, YEARMODA
+ORDER BY YEARMODA, src_year
+LIMIT 20
+"""
+
+
+def rainfall_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first 20 days of the 2014-2018 daily rainfall report, in day order (a preview of the report)."""
+    weather = read_weather(spark, base_dir).select("src_year", "YEARMODA", "PRCP")
+    return sql(spark, RAINFALL_PREVIEW_QUERY, weather=weather)
+
+
+RAINFALL_PREVIEW_SQL = RAINFALL_PREVIEW_QUERY.replace("{weather}", "weather_raw")

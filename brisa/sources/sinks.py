@@ -14,20 +14,46 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# CSV settings under which text round trips exactly: a null marker distinct from the empty string, and
+# timestamps with microseconds.
+CSV_OPTIONS = {"nullValue": "\\N", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def _csv_writer(df: DataFrame, mode: str):
+    writer = df.write.mode(mode).option("header", True)
+    for key, value in CSV_OPTIONS.items():
+        writer = writer.option(key, value)
+    return writer
+
+
+def read_csv_output(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read back a header CSV written by this module, with its declared schema."""
+    reader = spark.read.option("header", True).schema(schema)
+    for key, value in CSV_OPTIONS.items():
+        reader = reader.option(key, value)
+    return reader.csv(path)
+
+
 def _partitions(df: DataFrame, n: int | None) -> int:
     if n is not None:
         return n
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
+def write_csv(
+    df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists", partition_by: str | None = None
+) -> None:
     """Header CSV; fails when ``path`` exists unless ``mode`` says otherwise.
 
     ``single_file`` gathers the rows into one part file; use it only for outputs known to be small.
+    ``partition_by`` writes one folder per value of that column.
     """
     if single_file:
         df = df.repartition(1)
-    df.write.mode(mode).option("header", True).csv(path)
+    writer = _csv_writer(df, mode)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.csv(path)
 
 
 def write_ordered_csv(
@@ -41,12 +67,7 @@ def write_ordered_csv(
     """One header CSV output per value of ``partition_by``, rows ascending by ``order_by`` within it."""
     keys = [partition_by, *order_by]
     ranged = df.repartitionByRange(_partitions(df, partitions), *keys).sortWithinPartitions(*keys)
-    ranged.write.mode(mode).option("header", True).partitionBy(partition_by).csv(path)
-
-
-def read_ordered_csv(spark: SparkSession, path: str, schema: T.StructType, partition_by: str) -> DataFrame:
-    """Read back an output of :func:`write_ordered_csv`; ``schema`` lists the data columns and the partition."""
-    return spark.read.option("header", True).schema(schema).csv(path)
+    _csv_writer(ranged, mode).partitionBy(partition_by).csv(path)
 
 
 def count_lines(df: DataFrame, key: str, count: str = "n") -> DataFrame:

@@ -22,14 +22,16 @@ def _part_lines(folder):
 
 def test_csv_round_trip_and_scans(spark):
     # Made-up rows for the test.
-    df = spark.createDataFrame([(1, "010000", 0.25), (2, None, 99.99)], "STNCDE int, FRSHTT string, PRCP double")
+    df = spark.createDataFrame(
+        [(1, "010000", 0.25), (2, None, 99.99), (3, "", None)], "STNCDE int, FRSHTT string, PRCP double"
+    )
     out = _scratch() + "/csv"
     sinks.write_csv(df, out, single_file=True)
     assert len(glob.glob(f"{out}/part-*")) == 1
-    as_text = files.read_csv(spark, out)
+    as_text = files.read_csv(spark, out, options=sinks.CSV_OPTIONS)
     assert dict(as_text.dtypes)["STNCDE"] == "string"
     assert as_text.where(F.col("FRSHTT") == "010000").count() == 1
-    typed = files.read_csv(spark, out, schema="STNCDE int, FRSHTT string, PRCP double")
+    typed = files.read_csv(spark, out, schema="STNCDE int, FRSHTT string, PRCP double", options=sinks.CSV_OPTIONS)
     assert sorted(typed.collect()) == sorted(df.collect())
 
 
@@ -56,6 +58,7 @@ def test_year_outputs_are_sorted_per_year(spark, sf_mid):
     assert [y for y in years if y.startswith("src_year=")] == [f"src_year={y}" for y in range(2014, 2019)]
     for y in range(2014, 2019):
         rows = [line.split(",") for line in _part_lines_csv(f"{out}/src_year={y}")]
+        assert rows
         keys = [(int(r[1]), int(r[0])) for r in rows]
         assert keys == sorted(keys)
 
