@@ -41,6 +41,26 @@ def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
+def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
+    """Pack numeric columns into one vector column, in order; a null or non-numeric value fails the job."""
+    return VectorAssembler(inputCols=list(cols), outputCol=out).transform(df)
+
+
+def fit_label_index(df: DataFrame, col: str = "R", order: str = "frequencyDesc"):
+    """Fitted label indexer: most frequent value gets index 0, ties alphabetical (``alphabetAsc`` for value order)."""
+    return StringIndexer(inputCol=col, outputCol="label", stringOrderType=order).fit(df)
+
+
+def fit_feature_index(df: DataFrame, col: str = "features", max_categories: int = MAX_CATEGORIES):
+    """Fitted vector indexer: slots with at most ``max_categories`` distinct values become categorical."""
+    return VectorIndexer(inputCol=col, outputCol=f"indexed_{col}", maxCategories=max_categories).fit(df)
+
+
+def decode_labels(df: DataFrame, labels: Sequence[str], col: str = "prediction", out: str = "predicted_label") -> DataFrame:
+    """Map label indexes back to their values, as text."""
+    return IndexToString(inputCol=col, outputCol=out, labels=list(labels)).transform(df)
+
+
 def label_indexer(label: str = "R", order: str = "frequencyDesc") -> StringIndexer:
     """Index label values by descending frequency (ties alphabetical), into column ``label``."""
     return StringIndexer(inputCol=label, outputCol="label", stringOrderType=order, handleInvalid="error")

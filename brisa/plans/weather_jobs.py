@@ -50,12 +50,17 @@ def _report_years(weather: DataFrame) -> DataFrame:
 # --- daily rainfall ------------------------------------------------------------------------------------------------
 
 
+def wet_rows(weather: DataFrame, above: float = 0.0) -> DataFrame:
+    """Rows whose measured precipitation exceeds ``above``; null and 99.99-coded PRCP drop out."""
+    return weather.where(is_measured("PRCP", SENTINELS["PRCP"]) & (F.col("PRCP") > F.lit(above)))
+
+
 def daily_rainfall(weather: DataFrame, above: float = 0.0) -> DataFrame:
     """Total of the measured precipitation above ``above`` per yearly file and day, with the number of rows summed.
 
     Null and 99.99-coded PRCP are left out; a day without a kept row has no row.
     """
-    wet = weather.where(is_measured("PRCP", SENTINELS["PRCP"]) & (F.col("PRCP") > F.lit(above)))
+    wet = wet_rows(weather, above)
     return wet.groupBy("src_year", "YEARMODA").agg(
         F.sum("PRCP").alias("total_prcp"), F.count(F.lit(1)).alias("rows")
     )

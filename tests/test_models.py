@@ -109,3 +109,16 @@ def test_feature_index_orders_zero_first(spark, sf_mid):
     assert th["categorical"] and th["categories"][0] == 0.0
     assert th["categories"][1:] == sorted(th["categories"][1:])
     assert not rows["TEMP"]["categorical"] and rows["TEMP"]["categories"] is None
+
+
+def test_indexing_helpers_round_trip(spark):
+    df = spark.createDataFrame([(0, 1.0, 5.0), (1, 0.0, 7.0), (0, 2.0, 5.0), (0, 0.0, 6.0)], "R int, a double, b double")
+    indexer = models.fit_label_index(df)
+    assert indexer.labels == ["0", "1"]
+    labelled = indexer.transform(df)
+    decoded = models.decode_labels(labelled, indexer.labels, "label", "back")
+    assert decoded.where(F.col("back") != F.col("R").cast("string")).count() == 0
+    vec = models.assemble(df, ["a", "b"])
+    fi = models.fit_feature_index(vec, max_categories=3)
+    assert sorted(fi.categoryMaps) == [0, 1]
+    assert fi.categoryMaps[0][0.0] == 0
