@@ -59,11 +59,19 @@ def route_counts(routes: DataFrame, col: str = "line", buckets: int = BUCKETS) -
 
 
 def normalized_routes(routes: DataFrame, col: str = "line") -> DataFrame:
-    """Rows with a normalised route, as ``departure, arrival`` plus the input columns."""
-    parts = route_parts(col)
-    return routes.withColumn("_route", parts).where(F.col("_route").isNotNull()).select(
-        "*", F.col("_route.departure").alias("departure"), F.col("_route.arrival").alias("arrival")
-    ).drop("_route")
+    """Rows with a normalised route, as the input columns plus ``departure, arrival``.
+
+    The route is produced by a generator over a zero-or-one element array: the regular expressions run once per
+    line, and later filters on ``departure`` or ``arrival`` stay above the generator instead of being pushed into
+    the scan and evaluated twice.
+    """
+    carried = list(routes.columns)
+    one = F.filter(
+        F.array(F.struct(*[F.col(c).alias(c) for c in carried], route_parts(col).alias("_route"))),
+        lambda r: r["_route"].isNotNull(),
+    )
+    out = routes.select(F.inline(one))
+    return out.select(*carried, F.col("_route.departure").alias("departure"), F.col("_route.arrival").alias("arrival"))
 
 
 def normalized_route_counts(routes: DataFrame, col: str = "line") -> DataFrame:

@@ -141,7 +141,11 @@ def route_line_validation(spark: SparkSession, base_dir: str, out_dir: str | Non
     """Lines that cannot be read as a departure and an arrival, written to a quarantine table with the reason."""
     out_dir = out_dir or fresh_dir(spark, "route_quarantine")
     routes = read_routes(spark, base_dir).select("line_id", "line")
-    rejected = routes.withColumn("reason", rejection_reason("line")).where(F.col("reason").isNotNull())
+    # One generator row per rejected line: the reason is computed once and not duplicated into a pushed-down filter.
+    one = F.filter(
+        F.array(F.struct("line_id", "line", rejection_reason("line").alias("reason"))), lambda r: r["reason"].isNotNull()
+    )
+    rejected = routes.select(F.inline(one))
     write_table(rejected, f"{out_dir}/quarantine", (), "overwrite")
     return spark.read.parquet(f"{out_dir}/quarantine")
 
