@@ -41,7 +41,8 @@ def city_hash(c: str | Column) -> Column:
         F.lit(1).cast("bigint"),
         lambda h, ch: (h * F.lit(31) + F.ascii(ch).cast("bigint")) % F.lit(_TWO_32),
     )
-    return F.when(folded >= F.lit(_TWO_31), folded - F.lit(_TWO_32)).otherwise(folded).cast("int")
+    # Shift into the signed range with one reference to the fold, so it is computed once.
+    return ((folded + F.lit(_TWO_31)) % F.lit(_TWO_32) - F.lit(_TWO_31)).cast("int")
 
 
 def bucket_of(c: str | Column, n: int = BUCKETS) -> Column:
@@ -50,16 +51,22 @@ def bucket_of(c: str | Column, n: int = BUCKETS) -> Column:
     return F.when(c.isNotNull(), F.pmod(city_hash(c), F.lit(n)))
 
 
-def _normalise(c: Column) -> Column:
-    return F.lower(F.trim(F.regexp_replace(c, r"\s+", " ")))
+def normalise_place(c: str | Column) -> Column:
+    """A city name with white space runs collapsed to one space, trimmed and lower-cased (Unicode rules)."""
+    return F.lower(F.trim(F.regexp_replace(_col(c), r"\s+", " ")))
+
+
+def route_fields(c: str | Column) -> Column:
+    """array<string> of the text before the first comma, and up to the next comma when there is one."""
+    return F.slice(F.split(_col(c), ",", 3), 1, 2)
 
 
 def route_parts(c: str | Column) -> Column:
     """struct<departure, arrival> of a line's normalised route, or null when it has none."""
     c = _col(c)
     parts = F.split(c, ",", 3)
-    dep = _normalise(parts.getItem(0))
-    arr = _normalise(F.element_at(parts, 2))
+    dep = normalise_place(parts.getItem(0))
+    arr = normalise_place(F.element_at(parts, 2))
     ok = (F.instr(c, ",") > 0) & (F.length(dep) > 0) & (F.length(arr) > 0)
     return F.when(ok, F.struct(dep.alias("departure"), arr.alias("arrival")))
 

@@ -33,7 +33,10 @@ def tokens(c: str | Column) -> Column:
 
 
 def adjacent_pairs(arr: str | Column, sep: str = "") -> Column:
-    """array<string> of each token joined with the next one; n tokens give max(n - 1, 0) pairs."""
+    """array<string> of each token joined with the next one; n tokens give max(n - 1, 0) pairs.
+
+    Pass a column reference to an already computed token array: the array is read several times.
+    """
     arr = _col(arr)
     m = F.greatest(F.size(arr) - 1, F.lit(0))
     if sep:
@@ -46,12 +49,14 @@ def pair_total(n_tokens: str | Column) -> Column:
     return F.greatest(_col(n_tokens) - 1, F.lit(0))
 
 
-def distinct_marks(arr: str | Column) -> Column:
-    """array<struct<token, first>> of a line's tokens sorted, with first = 1 on the first copy of each token.
+def distinct_marks(sorted_arr: str | Column) -> Column:
+    """array<struct<token, first>> over a line's tokens already sorted (``array_sort``), with first = 1 on the
+    first copy of each token.
 
-    Sorting makes the per-line distinct count O(n log n) instead of O(n^2) for very long lines.
+    Sorting makes the per-line distinct count O(n log n) instead of O(n^2) for very long lines. Pass a column
+    reference, not an expression: the array is read twice.
     """
-    srt = F.array_sort(_col(arr))
+    srt = _col(sorted_arr)
     prev = F.slice(F.concat(F.array(F.lit(None).cast("string")), srt), 1, F.size(srt))
     return F.zip_with(
         srt,

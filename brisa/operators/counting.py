@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brisa.functions.routes import BUCKETS, bucket_of, departure_city, route_parts
+from brisa.functions.routes import BUCKETS, bucket_of, departure_city, normalise_place, route_fields
 from brisa.functions.text import adjacent_pairs, distinct_marks, tokens
 
 
@@ -22,7 +22,7 @@ def with_tokens(lines: DataFrame, col: str = "value") -> DataFrame:
 
 def pair_counts(lines: DataFrame, col: str = "value", sep: str = "") -> DataFrame:
     """``pair, n``: adjacent token pairs within each line, counted over all lines."""
-    pairs = lines.select(F.explode(adjacent_pairs(tokens(col), sep)).alias("pair"))
+    pairs = lines.select(tokens(col).alias("_t")).select(F.explode(adjacent_pairs("_t", sep)).alias("pair"))
     return pairs.groupBy("pair").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -30,15 +30,15 @@ def token_counts(lines: DataFrame, col: str = "value") -> DataFrame:
     """``token, n, lines``: occurrences of each token and the number of lines holding it.
 
     Each line's tokens are sorted and the first copy of each is marked, so one explode and one aggregate give both
-    counts.
+    counts. Token arrays are projected before the generators that read them, so each line is tokenised once.
     """
-    marks = lines.select(F.inline(distinct_marks(tokens(col))))
+    marks = lines.select(F.array_sort(tokens(col)).alias("_s")).select(F.inline(distinct_marks("_s")))
     return marks.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.sum("first").cast("bigint").alias("lines"))
 
 
 def pair_document_frequency(lines: DataFrame, col: str = "value", doc: str = "doc_id") -> DataFrame:
     """``pair, docs, n``: documents holding each pair and its total occurrences."""
-    pairs = lines.select(doc, F.explode(adjacent_pairs(tokens(col))).alias("pair"))
+    pairs = lines.select(doc, tokens(col).alias("_t")).select(doc, F.explode(adjacent_pairs("_t")).alias("pair"))
     per_doc = pairs.groupBy("pair", doc).agg(F.count(F.lit(1)).alias("n"))
     return per_doc.groupBy("pair").agg(F.count(F.lit(1)).alias("docs"), F.sum("n").alias("n"))
 
@@ -53,25 +53,31 @@ def route_counts(routes: DataFrame, col: str = "line", buckets: int = BUCKETS) -
 
     The city and its hash are computed once per distinct line, after the counting.
     """
-    counts = line_counts(routes, col)
-    city = departure_city(col)
-    return counts.select(col, city.alias("city"), bucket_of(city, buckets).alias("bucket"), "n")
+    counts = line_counts(routes, col).withColumn("city", departure_city(col))
+    return counts.select(col, "city", bucket_of("city", buckets).alias("bucket"), "n")
 
 
 def normalized_routes(routes: DataFrame, col: str = "line") -> DataFrame:
     """Rows with a normalised route, as the input columns plus ``departure, arrival``.
 
-    The route is produced by a generator over a zero-or-one element array: the regular expressions run once per
-    line, and later filters on ``departure`` or ``arrival`` stay above the generator instead of being pushed into
-    the scan and evaluated twice.
+    Each place is normalised once in a projection; a generator over a zero-or-one element array then keeps the
+    lines with both places. Filters on ``departure`` or ``arrival`` stay above the generator instead of being pushed
+    into the scan, where they would repeat the regular expressions.
     """
     carried = list(routes.columns)
+    fields = routes.select(*carried, route_fields(col).alias("_f"))
+    placed = fields.select(
+        *carried,
+        normalise_place(F.col("_f")[0]).alias("_d"),
+        normalise_place(F.try_element_at("_f", F.lit(2))).alias("_a"),
+        (F.size("_f") == 2).alias("_comma"),
+    )
     one = F.filter(
-        F.array(F.struct(*[F.col(c).alias(c) for c in carried], route_parts(col).alias("_route"))),
-        lambda r: r["_route"].isNotNull(),
+        F.array(F.struct(*[F.col(c) for c in carried], F.col("_d").alias("departure"), F.col("_a").alias("arrival"),
+                         F.col("_comma").alias("_comma"))),
+        lambda r: r["_comma"] & (F.length(r["departure"]) > 0) & (F.length(r["arrival"]) > 0),
     )
-    out = routes.select(F.inline(one))
-    return out.select(*carried, F.col("_route.departure").alias("departure"), F.col("_route.arrival").alias("arrival"))
+    return placed.select(F.inline(one)).drop("_comma")
 
 
 def normalized_route_counts(routes: DataFrame, col: str = "line") -> DataFrame:

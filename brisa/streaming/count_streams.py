@@ -38,9 +38,8 @@ def route_count_stream(
     stream = read_stream(spark, table_path(base_dir, "route_lines"), ROUTE_SCHEMA, max_files_per_trigger)
     _run_counts(stream.groupBy("line").agg(F.count(F.lit(1)).alias("n")), out_dir)
     schema = T.StructType([T.StructField("line", T.StringType()), T.StructField("n", T.LongType())])
-    counts = _latest(read_batches(spark, f"{out_dir}/changes", schema), ["line"])
-    city = departure_city("line")
-    return counts.select("line", city.alias("city"), bucket_of(city).alias("bucket"), "n")
+    counts = _latest(read_batches(spark, f"{out_dir}/changes", schema), ["line"]).withColumn("city", departure_city("line"))
+    return counts.select("line", "city", bucket_of("city").alias("bucket"), "n")
 
 
 def pair_count_stream(
@@ -49,7 +48,7 @@ def pair_count_stream(
     """Running counts of adjacent token pairs over a stream of text lines."""
     out_dir = out_dir or fresh_dir(spark, "pair_stream")
     stream = read_stream(spark, table_path(base_dir, "text_lines"), TEXT_SCHEMA, max_files_per_trigger)
-    pairs = stream.select(F.explode(adjacent_pairs(tokens("value"))).alias("pair"))
+    pairs = stream.select(tokens("value").alias("_t")).select(F.explode(adjacent_pairs("_t")).alias("pair"))
     _run_counts(pairs.groupBy("pair").agg(F.count(F.lit(1)).alias("n")), out_dir)
     schema = T.StructType([T.StructField("pair", T.StringType()), T.StructField("n", T.LongType())])
     return _latest(read_batches(spark, f"{out_dir}/changes", schema), ["pair"])

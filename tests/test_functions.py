@@ -39,9 +39,13 @@ def test_tokens_split_on_all_five_separators(spark):
 
 
 def test_distinct_marks_flags_first_copy(spark):
-    marks = _one(spark, "b a b c a b", X.distinct_marks(X.tokens("v")))
-    assert [(m["token"], m["first"]) for m in marks] == [("A", 1), ("A", 0), ("B", 1), ("B", 0), ("B", 0), ("C", 1)]
-    assert _one(spark, "", X.distinct_marks(X.tokens("v"))) == []
+    def marks(line):
+        df = spark.createDataFrame([(line,)], "v string").select(F.array_sort(X.tokens("v")).alias("s"))
+        return df.select(X.distinct_marks("s").alias("m")).first()["m"]
+
+    got = marks("b a b c a b")
+    assert [(m["token"], m["first"]) for m in got] == [("A", 1), ("A", 0), ("B", 1), ("B", 0), ("B", 0), ("C", 1)]
+    assert marks("") == []
 
 
 def test_route_city_hash_bucket_golden(spark):
