@@ -24,13 +24,27 @@ def buckets_for(rsd: float, bucket_rsd: float = BUCKET_RSD) -> int:
 
 
 def approx_distinct(
-    df: DataFrame, item: str | Column, by: Sequence[str] = (), rsd: float = 0.005, alias: str = "distinct"
+    df: DataFrame,
+    item: str | Column,
+    by: Sequence[str] = (),
+    rsd: float = 0.005,
+    alias: str = "distinct",
+    total: str | None = None,
 ) -> DataFrame:
-    """Estimated number of distinct ``item`` values per ``by`` group (null items are not counted)."""
+    """Estimated number of distinct ``item`` values per ``by`` group (null items are not counted).
+
+    With ``total`` set, the exact number of non-null items per group is returned in that column too, from the same
+    aggregate (the buckets split the items without overlap).
+    """
     item = F.col(item) if isinstance(item, str) else item
     n = buckets_for(rsd)
     keyed = df.select(*by, item.alias("_item")).where(F.col("_item").isNotNull())
     keyed = keyed.withColumn("_bucket", F.pmod(F.xxhash64("_item"), F.lit(n)))
-    per_bucket = keyed.groupBy(*by, "_bucket").agg(F.approx_count_distinct("_item", BUCKET_RSD).alias("_est"))
+    per_bucket = keyed.groupBy(*by, "_bucket").agg(
+        F.approx_count_distinct("_item", BUCKET_RSD).alias("_est"), F.count(F.lit(1)).alias("_n")
+    )
     grouped = per_bucket.groupBy(*by) if by else per_bucket
-    return grouped.agg(F.sum("_est").cast("bigint").alias(alias))
+    aggs = [F.sum("_est").cast("bigint").alias(alias)]
+    if total:
+        aggs.append(F.sum("_n").cast("bigint").alias(total))
+    return grouped.agg(*aggs)

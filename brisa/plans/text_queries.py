@@ -134,21 +134,19 @@ FROM t GROUP BY doc_id
 def approx_distinct_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct tokens and pairs (within 2% at four standard errors) with exact occurrence totals.
 
-    Tokens and pairs are tagged in one pass; the distinct estimates come from hash-bucketed sketches (see
-    :func:`brisa.operators.sketches.approx_distinct`), and the totals from one aggregate.
+    Tokens and pairs are tagged in one pass and one aggregate gives both: the distinct estimates from hash-bucketed
+    sketches (see :func:`brisa.operators.sketches.approx_distinct`) and the exact totals as per-bucket counts.
     """
     lines = spread(read_text(spark, base_dir).select("value")).select(tokens("value").alias("t"))
     tagged = F.concat(
         F.transform("t", lambda x: F.struct(F.lit(True).alias("is_token"), x.alias("item"))),
         F.transform(adjacent_pairs("t"), lambda x: F.struct(F.lit(False).alias("is_token"), x.alias("item"))),
     )
-    items = lines.select(F.inline(tagged)).persist()
-    est = {r["is_token"]: r["distinct"] for r in approx_distinct(items, "item", ["is_token"], DISTINCT_RSD).collect()}
-    totals = items.agg(
-        F.count_if(F.col("is_token")).alias("total_tokens"), F.count_if(~F.col("is_token")).alias("total_pairs")
-    ).first()
-    items.unpersist()
-    row = (est.get(True, 0), est.get(False, 0), totals["total_tokens"], totals["total_pairs"])
+    items = lines.select(F.inline(tagged))
+    per_tag = approx_distinct(items, "item", ["is_token"], DISTINCT_RSD, total="total")
+    got = {r["is_token"]: (r["distinct"], r["total"]) for r in per_tag.collect()}
+    tokens_, pairs_ = got.get(True, (0, 0)), got.get(False, (0, 0))
+    row = (tokens_[0], pairs_[0], tokens_[1], pairs_[1])
     return spark.createDataFrame([row], "distinct_tokens bigint, distinct_pairs bigint, total_tokens bigint, total_pairs bigint")
 
 

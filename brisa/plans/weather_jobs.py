@@ -166,18 +166,15 @@ CLEAN_SCHEMA = T.StructType(
 def weather_clean_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Impute each 2009-2018 file with its own means and write the training (2009-2017) and test (2018) tables.
 
-    The two outputs are header CSVs with the 19 cleaned columns; the returned rows carry ``split`` as well.
+    One write partitioned by ``split`` delivers both header CSV outputs (``<out>/split=train`` and
+    ``<out>/split=test``) with the 19 cleaned columns in order, so the imputation runs once and nothing is cached.
+    The returned rows carry ``split`` as well.
     """
     out_dir = out_dir or fresh_dir(spark, "weather_clean")
     weather = read_weather(spark, base_dir).where(F.col("src_year").between(2009, 2018))
-    cleaned = clean_weather(weather)
-    # The cleaned rows feed two writes; persisting them runs the means and the imputation once.
-    cleaned = cleaned.persist()
-    write_csv(cleaned.where(F.col("split") == "train").select(*CLEAN_COLUMNS), f"{out_dir}/train")
-    write_csv(cleaned.where(F.col("split") == "test").select(*CLEAN_COLUMNS), f"{out_dir}/test")
-    cleaned.unpersist()
-    train = read_csv_output(spark, f"{out_dir}/train", CLEAN_SCHEMA).withColumn("split", F.lit("train"))
-    test = read_csv_output(spark, f"{out_dir}/test", CLEAN_SCHEMA).withColumn("split", F.lit("test"))
+    write_csv(clean_weather(weather), out_dir, partition_by="split")
+    train = read_csv_output(spark, f"{out_dir}/split=train", CLEAN_SCHEMA).withColumn("split", F.lit("train"))
+    test = read_csv_output(spark, f"{out_dir}/split=test", CLEAN_SCHEMA).withColumn("split", F.lit("test"))
     return train.unionByName(test)
 
 
@@ -219,14 +216,14 @@ def weather_ingest_validate(spark: SparkSession, base_dir: str, out_dir: str | N
 
     Valid rows (a real date from 2009-01-01 to 2018-12-31 and a six-digit station) go to ``<out>/valid``, a Parquet
     table partitioned by ``src_year`` with ``obs_date`` added; the rest go to ``<out>/quarantine`` with a reason.
+    Each write scans the input itself (the checks are cheap column arithmetic) instead of caching the whole table.
     Both writes overwrite their folder as a whole through Spark's commit protocol, so a rerun after a failure
     leaves the same two tables and never a row twice.
     """
     out_dir = out_dir or fresh_dir(spark, "weather_ingest")
-    checked = _validity(read_weather(spark, base_dir)).persist()
+    checked = _validity(read_weather(spark, base_dir))
     write_table(checked.where(F.col("reason").isNull()).drop("reason"), f"{out_dir}/valid", ["src_year"], "overwrite")
     write_table(checked.where(F.col("reason").isNotNull()).drop("obs_date"), f"{out_dir}/quarantine", (), "overwrite")
-    checked.unpersist()
     back = spark.read.parquet(f"{out_dir}/valid")
     return back.select(*WEATHER_COLUMNS, "obs_date")
 
