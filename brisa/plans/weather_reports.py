@@ -21,8 +21,11 @@ COLD_BELOW = 10.0
 PRCP_CODE = SENTINELS["PRCP"]
 TEMP_CODE = SENTINELS["MAX"]
 
-# Quantile sketches keep 1/ACCURACY relative rank error, far inside the one-percent allowance of the reports.
-QUANTILE_ACCURACY = 10000
+# Quantile sketches keep 1/accuracy relative rank error. Per-year groups are large, so their partial summaries are
+# kept at 0.1% (ten times inside the one-percent allowance); a station has at most one value per day, so its
+# summaries stay small even at 0.01%.
+YEAR_QUANTILE_ACCURACY = 1000
+STATION_QUANTILE_ACCURACY = 10000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 
@@ -372,7 +375,7 @@ FROM s LEFT JOIN b USING (STNCDE, year)
 def temp_quantiles_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles of current TEMP per year, with the exact count of values."""
     cur = _current(spark, base_dir, ["TEMP"]).where(F.col("TEMP").isNotNull())
-    q = F.percentile_approx("TEMP", [0.05, 0.5, 0.95], QUANTILE_ACCURACY)
+    q = F.percentile_approx("TEMP", [0.05, 0.5, 0.95], YEAR_QUANTILE_ACCURACY)
     agg = cur.groupBy(_year().alias("year")).agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return agg.select("year", "n", F.col("q")[0].alias("p05"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p95"))
 
@@ -380,7 +383,7 @@ def temp_quantiles_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
 def station_temp_median_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate quartiles of current TEMP per station over all years, with the exact count of values."""
     cur = _current(spark, base_dir, ["TEMP"]).where(F.col("TEMP").isNotNull())
-    q = F.percentile_approx("TEMP", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
+    q = F.percentile_approx("TEMP", [0.25, 0.5, 0.75], STATION_QUANTILE_ACCURACY)
     agg = cur.groupBy("STNCDE").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return agg.select("STNCDE", "n", F.col("q")[0].alias("q25"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q75"))
 
