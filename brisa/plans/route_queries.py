@@ -9,6 +9,7 @@ from brisa.functions.routes import BUCKETS, bucket_of, departure_city, rejection
 from brisa.operators import counting
 from brisa.operators.topk import top_k
 from brisa.session import fresh_dir
+from brisa.sources import commits
 from brisa.sources.sinks import write_bucketed, write_table
 from brisa.sources.tables import read_routes, spread
 
@@ -138,16 +139,23 @@ FROM c x JOIN c y ON x.departure = y.arrival AND x.arrival = y.departure WHERE x
 
 
 def route_line_validation(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Lines that cannot be read as a departure and an arrival, written to a quarantine table with the reason."""
+    """Lines that cannot be read as a departure and an arrival, written to a quarantine table with the reason.
+
+    The table is written once per output folder and committed with a marker; a rerun returns the committed table.
+    """
     out_dir = out_dir or fresh_dir(spark, "route_quarantine")
-    routes = read_routes(spark, base_dir).select("line_id", "line")
-    # One generator row per rejected line: the reason is computed once and not duplicated into a pushed-down filter.
-    one = F.filter(
-        F.array(F.struct("line_id", "line", rejection_reason("line").alias("reason"))), lambda r: r["reason"].isNotNull()
-    )
-    rejected = routes.select(F.inline(one))
-    write_table(rejected, f"{out_dir}/quarantine", (), "overwrite")
-    return spark.read.parquet(f"{out_dir}/quarantine")
+    key = "quarantine"
+    if not commits.is_committed(spark, out_dir, key):
+        attempt = commits.new_attempt()
+        routes = read_routes(spark, base_dir).select("line_id", "line")
+        # One generator row per rejected line: the reason is computed once, not again in a pushed-down filter.
+        one = F.filter(
+            F.array(F.struct("line_id", "line", rejection_reason("line").alias("reason"))),
+            lambda r: r["reason"].isNotNull(),
+        )
+        write_table(routes.select(F.inline(one)), commits.part_path(out_dir, "quarantine", key, attempt))
+        commits.commit(spark, out_dir, key, attempt)
+    return spark.read.parquet(commits.part_path(out_dir, "quarantine", key, commits.attempt_of(spark, out_dir, key)))
 
 
 ROUTE_LINE_VALIDATION_SQL = NORMALISED_SQL + r"""

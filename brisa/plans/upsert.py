@@ -2,14 +2,13 @@
 
 Layout under the table folder:
 
-* ``v=<k>/``: the full table after the k-th merge, as Parquet;
-* ``_commits/<k>-<src_year>``: an empty marker created only after ``v=<k>`` is complete.
+* ``versions/<k>-<attempt>/``: the full table after the k-th merge, as Parquet;
+* ``_commits/<k>-<src_year>``: a marker holding the attempt id, created once after that version is complete.
 
 A merge unions the last committed version with one file's rows and keeps, per (STNCDE, YEARMODA), the row with the
 greatest ``ingested_at`` (ties settled by the other values, so the pick never changes between runs). A stopped run
-resumes with the first file without a commit marker; a version folder left half-written by a failed attempt is
-overwritten by the retry; merging a file again changes nothing. Spark's commit protocol makes each version folder
-appear whole or not at all, and the marker is written after it.
+resumes with the first file without a commit marker; a version left half-written by a failed attempt is never read
+and is left in place; merging a file again changes nothing. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -20,39 +19,42 @@ from pyspark.sql import functions as F
 from brisa.functions.weather import period_date
 from brisa.operators.dedupe import KEY, latest_per_key
 from brisa.session import fresh_dir
-from brisa.sources import fs
+from brisa.sources import commits, fs
 from brisa.sources.tables import WEATHER_COLUMNS, WEATHER_SCHEMA, read_weather
 
 
-def committed(spark: SparkSession, table_dir: str) -> list[tuple[int, int]]:
-    """``(version, src_year)`` of every committed merge, in version order."""
+def committed(spark: SparkSession, table_dir: str) -> list[tuple[int, int, str]]:
+    """``(version, src_year, folder)`` of every committed merge, in version order."""
     out = []
     for name in fs.list_names(spark, f"{table_dir}/_commits"):
         version, _, year = name.partition("-")
         if version.isdigit() and year.isdigit():
-            out.append((int(version), int(year)))
+            attempt = fs.read_text(spark, f"{table_dir}/_commits/{name}").strip()
+            out.append((int(version), int(year), f"{table_dir}/versions/{version}-{attempt}"))
     return sorted(out)
 
 
-def current_table(spark: SparkSession, table_dir: str, done: list[tuple[int, int]] | None = None) -> DataFrame:
+def current_table(spark: SparkSession, table_dir: str, done: list[tuple[int, int, str]] | None = None) -> DataFrame:
     """The table as of the last committed merge (empty before the first)."""
     done = committed(spark, table_dir) if done is None else done
     if not done:
         return spark.createDataFrame([], WEATHER_SCHEMA)
-    return spark.read.schema(WEATHER_SCHEMA).parquet(f"{table_dir}/v={done[-1][0]}")
+    return spark.read.schema(WEATHER_SCHEMA).parquet(done[-1][2])
 
 
 def merge_file(
-    spark: SparkSession, table_dir: str, rows: DataFrame, src_year: int, done: list[tuple[int, int]] | None = None
-) -> list[tuple[int, int]]:
+    spark: SparkSession, table_dir: str, rows: DataFrame, src_year: int, done: list[tuple[int, int, str]] | None = None
+) -> list[tuple[int, int, str]]:
     """Upsert one file's rows into the table and commit; returns the commit log including the new merge."""
     done = committed(spark, table_dir) if done is None else done
     version = (done[-1][0] + 1) if done else 1
     base = current_table(spark, table_dir, done)
     merged = latest_per_key(base.unionByName(rows.select(*WEATHER_COLUMNS)), KEY, "ingested_at")
-    merged.select(*WEATHER_COLUMNS).write.mode("overwrite").parquet(f"{table_dir}/v={version}")
-    fs.write_marker(spark, f"{table_dir}/_commits/{version}-{src_year}")
-    return [*done, (version, src_year)]
+    attempt = commits.new_attempt()
+    folder = f"{table_dir}/versions/{version}-{attempt}"
+    merged.select(*WEATHER_COLUMNS).write.parquet(folder)
+    fs.write_marker(spark, f"{table_dir}/_commits/{version}-{src_year}", attempt)
+    return [*done, (version, src_year, folder)]
 
 
 def upsert_files(spark: SparkSession, weather: DataFrame, table_dir: str) -> DataFrame:
@@ -64,7 +66,7 @@ def upsert_files(spark: SparkSession, weather: DataFrame, table_dir: str) -> Dat
     valid = weather.where(period_date("YEARMODA").isNotNull())
     years = sorted(r["src_year"] for r in valid.select("src_year").distinct().collect())
     done = committed(spark, table_dir)
-    merged_years = {y for _, y in done}
+    merged_years = {y for _, y, _ in done}
     for year in years:
         if year in merged_years:
             continue

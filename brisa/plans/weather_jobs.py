@@ -17,6 +17,7 @@ from brisa.operators.dedupe import drop_repeats
 from brisa.operators.relational import sql
 from brisa.sources.files import read_years
 from brisa.session import fresh_dir
+from brisa.sources import commits
 from brisa.sources.sinks import CSV_OPTIONS, read_csv_output, write_csv, write_ordered_csv, write_table
 from brisa.sources.tables import WEATHER_COLUMNS, WEATHER_SCHEMA, read_weather
 
@@ -214,20 +215,32 @@ def _validity(weather: DataFrame) -> DataFrame:
 def weather_ingest_validate(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load raw weather with its declared schema, quarantine invalid records and write the valid ones by file.
 
-    Valid rows (a real date from 2009-01-01 to 2018-12-31 and a six-digit station) go to ``<out>/valid``, a Parquet
-    table partitioned by ``src_year`` with ``obs_date`` added; the rest go to ``<out>/quarantine`` with a reason.
-    Each write scans the input itself (the checks are cheap column arithmetic) instead of caching the whole table.
-    Both writes overwrite their folder as a whole through Spark's commit protocol, so a rerun after a failure
-    leaves the same two tables and never a row twice.
+    Valid rows (a real date from 2009-01-01 to 2018-12-31 and a six-digit station) form a Parquet table partitioned
+    by ``src_year`` with ``obs_date`` added; the rest form a quarantine table with a reason. Both are written into
+    one attempt below ``out_dir`` and then committed with a marker (:mod:`brisa.sources.commits`): a rerun after a
+    stop or failure finds the committed tables and writes nothing, and an uncommitted attempt is never read, so no
+    row is ever written twice and nothing is deleted. Each write scans the input itself (the checks are cheap
+    column arithmetic) instead of caching the whole table.
     """
     out_dir = out_dir or fresh_dir(spark, "weather_ingest")
-    checked = _validity(read_weather(spark, base_dir))
-    write_table(checked.where(F.col("reason").isNull()).drop("reason"), f"{out_dir}/valid", ["src_year"], "overwrite")
-    write_table(checked.where(F.col("reason").isNotNull()).drop("obs_date"), f"{out_dir}/quarantine", (), "overwrite")
-    back = spark.read.parquet(f"{out_dir}/valid")
+    key = "ingest"
+    if not commits.is_committed(spark, out_dir, key):
+        attempt = commits.new_attempt()
+        checked = _validity(read_weather(spark, base_dir))
+        valid = checked.where(F.col("reason").isNull()).drop("reason")
+        write_table(valid, commits.part_path(out_dir, "valid", key, attempt), ["src_year"])
+        rejected = checked.where(F.col("reason").isNotNull()).drop("obs_date")
+        write_table(rejected, commits.part_path(out_dir, "quarantine", key, attempt))
+        commits.commit(spark, out_dir, key, attempt)
+    back = spark.read.parquet(ingest_table(spark, out_dir, "valid"))
     return back.select(*WEATHER_COLUMNS, "obs_date")
 
 
+def ingest_table(spark: SparkSession, out_dir: str, part: str) -> str:
+    """Folder of the committed ``valid`` or ``quarantine`` table of :func:`weather_ingest_validate`."""
+    return commits.part_path(out_dir, part, "ingest", commits.attempt_of(spark, out_dir, "ingest"))
+
+
 _VALID_DATE_SQL = (
     "try_strptime(CAST(YEARMODA AS VARCHAR), '%Y%m%d') IS NOT NULL AND length(CAST(YEARMODA AS VARCHAR)) = 8 "
     "AND YEARMODA BETWEEN 20090101 AND 20181231"

@@ -1,8 +1,10 @@
 """Stream sources and exactly-once batch sinks shared by the streaming jobs.
 
-Sinks write each micro-batch into its own folder ``<path>/batch=<id>`` with overwrite. Structured Streaming logs a
-batch's offsets before running it and replays the same batch id with the same rows after a failure, so a replay
-overwrites its own folder: no row is lost or written twice. The checkpoint keeps offsets and operator state.
+Structured Streaming logs a batch's offsets before running it and replays the same batch id with the same rows after
+a failure. Sinks write each micro-batch into a fresh attempt folder and then create a commit marker for the batch id
+(see :mod:`brisa.sources.commits`); a replay of a committed batch writes nothing, and an attempt that failed before
+its marker is never read. No row is lost or written twice, and nothing is deleted. The checkpoint keeps offsets and
+operator state.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from brisa.sources import commits
+
 
 def stream_glob(path: str) -> str:
     """A glob that matches exactly ``path``; the file stream source needs a glob when the table is a single file."""
@@ -30,15 +34,31 @@ def read_stream(
     return reader.parquet(stream_glob(path))
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch to its own folder, replacing an earlier attempt of the same batch."""
-    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+def write_batch(df: DataFrame, root: str, batch_id: int, part: str = "data") -> None:
+    """Write one micro-batch exactly once under ``root``."""
+    write_batch_parts({part: df}, root, batch_id)
+
+
+def write_batch_parts(parts: dict[str, DataFrame], root: str, batch_id: int) -> None:
+    """Write several outputs of one micro-batch, committed together under one marker."""
+    if not parts:
+        return
+    spark = next(iter(parts.values())).sparkSession
+    key = str(batch_id)
+    if commits.is_committed(spark, root, key):
+        return
+    attempt = commits.new_attempt()
+    for part, df in parts.items():
+        df.write.parquet(commits.part_path(root, part, key, attempt))
+    commits.commit(spark, root, key, attempt)
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All micro-batches written by :func:`write_batch` under ``path`` (without the batch column)."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-    return spark.read.schema(full).parquet(path).drop("batch")
+def read_batches(spark: SparkSession, root: str, schema: T.StructType, part: str = "data") -> DataFrame:
+    """All committed micro-batches of ``part`` under ``root``."""
+    paths = commits.committed_paths(spark, root, part)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def run_to_end(

@@ -13,7 +13,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from brisa.functions.weather import SENTINELS, in_period
 from brisa.session import fresh_dir
 from brisa.sources.tables import WEATHER_COLUMNS, WEATHER_SCHEMA, table_path
-from brisa.streaming.common import read_batches, read_stream, run_to_end, write_batch
+from brisa.streaming.common import read_batches, read_stream, run_to_end, write_batch, write_batch_parts
 
 PRCP_CODE = SENTINELS["PRCP"]
 
@@ -24,9 +24,10 @@ def weather_stream_ingest(
     """Ingest weather records as a stream: each distinct record once, invalid dates to a quarantine sink.
 
     Repeats are dropped by a stateful de-duplication on the whole record. No watermark bounds that state: the
-    yearly files overlap in load time, so no lateness bound holds for a repeat. Valid records go to
-    ``<out>/valid``, records without a real date in 2009-2018 to ``<out>/quarantine``; progress and state live in
-    ``<out>/checkpoint``, and calling the job again with the same ``out_dir`` resumes where it stopped.
+    yearly files overlap in load time, so no lateness bound holds for a repeat. Each micro-batch writes its valid
+    records and its records without a real date in 2009-2018 (the quarantine) under ``<out>/batches``, committed
+    together; progress and state live in ``<out>/checkpoint``, and calling the job again with the same ``out_dir``
+    resumes where it stopped.
     """
     out_dir = out_dir or fresh_dir(spark, "weather_stream")
     stream = read_stream(spark, table_path(base_dir, "weather_raw"), WEATHER_SCHEMA, max_files_per_trigger)
@@ -34,12 +35,15 @@ def weather_stream_ingest(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         marked = batch.withColumn("_valid", in_period("YEARMODA")).persist()
-        write_batch(marked.where("_valid").drop("_valid"), f"{out_dir}/valid", batch_id)
-        write_batch(marked.where("NOT _valid").drop("_valid"), f"{out_dir}/quarantine", batch_id)
+        parts = {
+            "valid": marked.where("_valid").drop("_valid"),
+            "quarantine": marked.where("NOT _valid").drop("_valid"),
+        }
+        write_batch_parts(parts, f"{out_dir}/batches", batch_id)
         marked.unpersist()
 
     run_to_end(distinct, sink, f"{out_dir}/checkpoint")
-    return read_batches(spark, f"{out_dir}/valid", WEATHER_SCHEMA)
+    return read_batches(spark, f"{out_dir}/batches", WEATHER_SCHEMA, "valid")
 
 
 # --- daily rainfall with corrections -------------------------------------------------------------------------------

@@ -51,8 +51,13 @@ def test_weather_ingest_resumes_without_loss_or_repeats(spark, odd, parts):
     want = read_weather(spark, odd).where(in_period("YEARMODA")).distinct()
     _same(got, want)
     assert again.count() == got.count()
-    quarantined = spark.read.parquet(f"{out}/quarantine")
+    from brisa.sources.tables import WEATHER_SCHEMA
+    from brisa.streaming.common import read_batches
+
+    quarantined = read_batches(spark, f"{out}/batches", WEATHER_SCHEMA, "quarantine")
     assert quarantined.where(in_period("YEARMODA")).count() == 0
+    bad = read_weather(spark, odd).where(~in_period("YEARMODA")).distinct().count()
+    assert quarantined.count() == bad
 
 
 def test_rainfall_stream_honours_corrections_across_batches(spark, odd):

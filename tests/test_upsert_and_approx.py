@@ -19,12 +19,15 @@ def test_upsert_resumes_and_is_idempotent(spark, odd):
     for year in (2009, 2010, 2011):
         done = upsert.merge_file(spark, table, valid.where(F.col("src_year") == year), year, done)
     final = upsert.upsert_files(spark, weather, table)
-    assert [y for _, y in upsert.committed(spark, table)] == list(range(2009, 2019))
+    assert [y for _, y, _ in upsert.committed(spark, table)] == list(range(2009, 2019))
     want = current_rows(weather).drop("obs_date")
     assert rows(final.toPandas()) == rows(want.select(*final.columns).toPandas())
-    # Merging an already merged file again changes nothing.
+    # Merging an already merged file again changes nothing, and a rerun merges nothing new.
     upsert.merge_file(spark, table, valid.where(F.col("src_year") == 2014), 2014)
     assert rows(upsert.current_table(spark, table).toPandas()) == rows(final.toPandas())
+    rerun = upsert.upsert_files(spark, weather, table)
+    assert rows(rerun.toPandas()) == rows(final.toPandas())
+    assert len(upsert.committed(spark, table)) == 11
 
 
 def _rank_ok(values, v, q, n):
