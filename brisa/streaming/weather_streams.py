@@ -87,10 +87,14 @@ def _latest_station_day(key: tuple, batches: Iterator[pd.DataFrame], state: Grou
         held_ts, held_prcp = state.get
     best_ts, best_prcp = held_ts, held_prcp
     for pdf in batches:
-        for ts, p in zip(pdf["ts"].tolist(), pdf["PRCP"].tolist()):
-            p = None if p is None or pd.isna(p) else float(p)
-            if _rank(int(ts), p) > _rank(best_ts, best_prcp):
-                best_ts, best_prcp = int(ts), p
+        if pdf.empty:
+            continue
+        # The batch's best record by (ts, PRCP present, PRCP), picked with one vectorised sort.
+        ranked = pdf.assign(_has=pdf["PRCP"].notna(), _p=pdf["PRCP"].fillna(0.0))
+        top = ranked.sort_values(["ts", "_has", "_p"], kind="stable").iloc[-1]
+        ts, p = int(top["ts"]), (float(top["PRCP"]) if bool(top["_has"]) else None)
+        if _rank(ts, p) > _rank(best_ts, best_prcp):
+            best_ts, best_prcp = ts, p
     if _rank(best_ts, best_prcp) == _rank(held_ts, held_prcp):
         return
     state.update((best_ts, best_prcp))
