@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from brisa.functions.routes import BUCKETS, bucket_of, departure_city, rejection_reason
 from brisa.operators import counting
+from brisa.operators.relational import add_and_keep
 from brisa.operators.topk import top_k
 from brisa.session import fresh_dir
 from brisa.sources import commits
@@ -65,7 +66,7 @@ def route_count_job(spark: SparkSession, base_dir: str, out_dir: str | None = No
 def route_departure_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per routing city: its bucket, its route rows and its distinct raw lines."""
     counts = counting.line_counts(read_routes(spark, base_dir).select("line"))
-    with_city = counts.withColumn("city", departure_city("line")).where(F.col("city").isNotNull())
+    with_city = add_and_keep(counts, {"city": departure_city("line")}, lambda r: r["city"].isNotNull())
     per_city = with_city.groupBy("city").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_lines"))
     return per_city.select("city", bucket_of("city", BUCKETS).alias("bucket"), "rows", "distinct_lines")
 
@@ -96,8 +97,9 @@ SELECT bucket, count(DISTINCT city) AS cities, count(*) AS distinct_lines, sum(n
 
 def top_routes_per_city(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     """For each routing city, its ``k`` most frequent raw lines (n descending, then line by code point)."""
-    counts = route_counts(spark, base_dir).where(F.col("city").isNotNull())
-    top = top_k(counts, ["city"], [F.col("n").desc(), F.col("line")], k)
+    counts = counting.line_counts(read_routes(spark, base_dir).select("line"))
+    with_city = add_and_keep(counts, {"city": departure_city("line")}, lambda r: r["city"].isNotNull())
+    top = top_k(with_city, ["city"], [F.col("n").desc(), F.col("line")], k)
     return top.select("city", F.col("rank").cast("int"), "line", "n")
 
 
@@ -148,12 +150,8 @@ def route_line_validation(spark: SparkSession, base_dir: str, out_dir: str | Non
     if not commits.is_committed(spark, out_dir, key):
         attempt = commits.new_attempt()
         routes = read_routes(spark, base_dir).select("line_id", "line")
-        # One generator row per rejected line: the reason is computed once, not again in a pushed-down filter.
-        one = F.filter(
-            F.array(F.struct("line_id", "line", rejection_reason("line").alias("reason"))),
-            lambda r: r["reason"].isNotNull(),
-        )
-        write_table(routes.select(F.inline(one)), commits.part_path(out_dir, "quarantine", key, attempt))
+        rejected = add_and_keep(routes, {"reason": rejection_reason("line")}, lambda r: r["reason"].isNotNull())
+        write_table(rejected, commits.part_path(out_dir, "quarantine", key, attempt))
         commits.commit(spark, out_dir, key, attempt)
     return spark.read.parquet(commits.part_path(out_dir, "quarantine", key, commits.attempt_of(spark, out_dir, key)))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from brisa.functions.text import adjacent_pairs, pair_total, tokens, trimmed_line
 from brisa.operators import counting
+from brisa.operators.relational import add_and_keep
 from brisa.operators.sketches import approx_distinct
 from brisa.operators.topk import top_k_global
 from brisa.session import fresh_dir
@@ -93,11 +94,7 @@ PAIR_DOCUMENT_FREQUENCY_SQL = PAIRS_SQL + " SELECT pair, count(DISTINCT doc_id)
 def repeated_lines(spark: SparkSession, base_dir: str, min_docs: int = 3) -> DataFrame:
     """Boilerplate: trimmed non-empty lines found verbatim in at least ``min_docs`` documents."""
     raw = read_text(spark, base_dir).select("doc_id", "value")
-    # The trimmed text is made once, inside a generator, so the emptiness test does not repeat the regex.
-    one = F.filter(
-        F.array(F.struct("doc_id", trimmed_line("value").alias("line_text"))), lambda r: F.length(r["line_text"]) > 0
-    )
-    lines = raw.select(F.inline(one))
+    lines = add_and_keep(raw, {"line_text": trimmed_line("value")}, lambda r: F.length(r["line_text"]) > 0).drop("value")
     per_doc = lines.groupBy("line_text", "doc_id").agg(F.count(F.lit(1)).alias("rows"))
     per_line = per_doc.groupBy("line_text").agg(F.count(F.lit(1)).alias("docs"), F.sum("rows").alias("rows"))
     return per_line.where(F.col("docs") >= min_docs)

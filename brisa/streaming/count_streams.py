@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from brisa.functions.routes import bucket_of, departure_city
 from brisa.functions.text import adjacent_pairs, tokens
+from brisa.operators.relational import add_and_keep
 from brisa.session import fresh_dir
 from brisa.sources.tables import ROUTE_SCHEMA, TEXT_SCHEMA, table_path
 from brisa.streaming.common import read_batches, read_stream, run_to_end, write_batch
@@ -68,7 +69,7 @@ def route_hourly_window_counts(
     """
     out_dir = out_dir or fresh_dir(spark, "route_hourly")
     stream = read_stream(spark, table_path(base_dir, "route_lines"), ROUTE_SCHEMA, max_files_per_trigger)
-    with_city = stream.withColumn("city", departure_city("line")).where(F.col("city").isNotNull())
+    with_city = add_and_keep(stream, {"city": departure_city("line")}, lambda r: r["city"].isNotNull())
     windowed = with_city.withWatermark("logged_at", lateness).groupBy(F.window("logged_at", "1 hour"), "city").agg(
         F.count(F.lit(1)).alias("n")
     )
