@@ -14,7 +14,7 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,7 +119,7 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     return out.withColumn("probability", positive_score("probability"))
 
 
-def centres(model: KMeansModel, spark: SparkSession) -> list[list[float]]:
+def centres(model: KMeansModel) -> list[list[float]]:
     """The fitted centres in cluster order, as plain lists (k rows)."""
     return [[float(v) for v in c] for c in model.clusterCenters()]
 

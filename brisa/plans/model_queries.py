@@ -305,7 +305,7 @@ def kmeans_weather_job(spark: SparkSession, base_dir: str) -> DataFrame:
     sizes = {r["cluster"]: r["n"] for r in assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()}
     test_assigned = model.transform(assembler.transform(test))
     sil = metrics.silhouette(test_assigned, models.KMEANS_FEATURES, "cluster").first()["silhouette"]
-    rows = [(i, c, sizes.get(i, 0), sil) for i, c in enumerate(models.centres(model, spark))]
+    rows = [(i, c, sizes.get(i, 0), sil) for i, c in enumerate(models.centres(model))]
     return spark.createDataFrame(rows, "cluster int, centre array<double>, train_rows bigint, silhouette double")
 
 
