@@ -173,3 +173,21 @@ def clustered_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean silhouette of the temperature bands over (TEMP, PRCP), with squared Euclidean distance."""
     return metrics.silhouette(clustered_rows(spark, base_dir), ["TEMP", "PRCP"], "cluster")
+
+
+SILHOUETTE_SQL = CURRENT_ROWS_SQL + """
+, p AS (SELECT row_number() OVER () AS id, TEMP AS x1, PRCP AS x2, floor((TEMP + 10) / 21) AS c
+        FROM cur WHERE TEMP IS NOT NULL AND PRCP IS NOT NULL AND PRCP <> 99.99),
+cs AS (SELECT c, count(*) AS n, avg(x1) AS m1, avg(x2) AS m2, avg(x1 * x1 + x2 * x2) AS mq FROM p GROUP BY c),
+d AS (SELECT p.id, p.c, s.c AS oc, s.n AS on_,
+             (p.x1 * p.x1 + p.x2 * p.x2) - 2 * (p.x1 * s.m1 + p.x2 * s.m2) + s.mq AS dist
+      FROM p CROSS JOIN cs s),
+per AS (SELECT id, max(CASE WHEN oc = c THEN on_ END) AS own_n,
+               max(CASE WHEN oc = c AND on_ > 1 THEN dist * on_ / (on_ - 1) END) AS a,
+               min(CASE WHEN oc <> c THEN dist END) AS b
+        FROM d GROUP BY id),
+s AS (SELECT CASE WHEN own_n <= 1 THEN 0.0 WHEN greatest(a, b) <= 0 THEN 0.0 ELSE (b - a) / greatest(a, b) END AS s
+      FROM per)
+SELECT CASE WHEN (SELECT count(*) FROM cs) >= 2 THEN (SELECT avg(s) FROM s) END AS silhouette,
+       (SELECT count(*) FROM cs) AS clusters, (SELECT count(*) FROM p) AS rows
+"""
