@@ -1,18 +1,26 @@
 """Station-day table kept by merging yearly files in order, latest-loaded record wins (insert or replace).
 
-Layout under the table folder:
+The table is stored by observation year. Layout under the table folder:
 
-* ``versions/<k>-<attempt>/``: the full table after the k-th merge, as Parquet;
-* ``_commits/<k>-<src_year>``: a marker holding the attempt id, created once after that version is complete.
+* ``versions/<k>-<attempt>/obs_year=<y>/``: the rows of year ``y`` rewritten by the k-th merge, as Parquet;
+* ``_commits/<k>-<src_year>``: a marker created once after version ``k`` is complete, holding its manifest, the
+  folder of every observation year of the table as of version ``k``.
 
-A merge unions the last committed version with one file's rows and keeps, per (STNCDE, YEARMODA), the row with the
-greatest ``ingested_at`` (ties settled by the other values, so the pick never changes between runs). A stopped run
-resumes with the first file without a commit marker; a version left half-written by a failed attempt is never read
-and is left in place; merging a file again changes nothing. Nothing is deleted.
+A yearly file mostly describes its own year (plus late rows of the previous December), so a merge reads and rewrites
+only the years its rows touch and the manifest keeps pointing at the older folders of the other years: the work of
+one merge follows the size of the touched years, not of the whole table. Within a touched year, the union of the
+held rows and the file's rows keeps, per (STNCDE, YEARMODA), the row with the greatest ``ingested_at`` (ties settled
+by the other values, so the pick never changes between runs).
+
+A stopped run resumes with the first file without a commit marker; a version left half-written by a failed attempt
+is never read and is left in place; merging a file again changes nothing. Nothing is deleted.
 """
 
 from __future__ import annotations
 
+import json
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,38 +31,68 @@ from brisa.sources import commits, fs
 from brisa.sources.tables import WEATHER_COLUMNS, WEATHER_SCHEMA, read_weather
 
 
-def committed(spark: SparkSession, table_dir: str) -> list[tuple[int, int, str]]:
-    """``(version, src_year, folder)`` of every committed merge, in version order."""
+@dataclass
+class Commit:
+    version: int
+    src_year: int
+    manifest: dict[int, str] = field(default_factory=dict)  # observation year -> folder of its rows
+
+
+def committed(spark: SparkSession, table_dir: str) -> list[Commit]:
+    """Every committed merge, in version order."""
     out = []
     for name in fs.list_names(spark, f"{table_dir}/_commits"):
         version, _, year = name.partition("-")
         if version.isdigit() and year.isdigit():
-            attempt = fs.read_text(spark, f"{table_dir}/_commits/{name}").strip()
-            out.append((int(version), int(year), f"{table_dir}/versions/{version}-{attempt}"))
-    return sorted(out)
+            manifest = json.loads(fs.read_text(spark, f"{table_dir}/_commits/{name}"))
+            out.append(Commit(int(version), int(year), {int(y): f"{table_dir}/{p}" for y, p in manifest.items()}))
+    return sorted(out, key=lambda c: c.version)
+
 
+def _read(spark: SparkSession, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], WEATHER_SCHEMA)
+    return spark.read.schema(WEATHER_SCHEMA).parquet(*folders)
 
-def current_table(spark: SparkSession, table_dir: str, done: list[tuple[int, int, str]] | None = None) -> DataFrame:
+
+def current_table(spark: SparkSession, table_dir: str, done: list[Commit] | None = None) -> DataFrame:
     """The table as of the last committed merge (empty before the first)."""
     done = committed(spark, table_dir) if done is None else done
-    if not done:
-        return spark.createDataFrame([], WEATHER_SCHEMA)
-    return spark.read.schema(WEATHER_SCHEMA).parquet(done[-1][2])
+    return _read(spark, [done[-1].manifest[y] for y in sorted(done[-1].manifest)] if done else [])
+
+
+def _obs_year() -> F.Column:
+    return F.floor(F.col("YEARMODA") / 10000).cast("int")
 
 
 def merge_file(
-    spark: SparkSession, table_dir: str, rows: DataFrame, src_year: int, done: list[tuple[int, int, str]] | None = None
-) -> list[tuple[int, int, str]]:
-    """Upsert one file's rows into the table and commit; returns the commit log including the new merge."""
+    spark: SparkSession,
+    table_dir: str,
+    rows: DataFrame,
+    src_year: int,
+    done: list[Commit] | None = None,
+    touched: list[int] | None = None,
+) -> list[Commit]:
+    """Upsert one file's rows into the table and commit; returns the commit log including the new merge.
+
+    ``touched`` lists the observation years of the file's rows when already known.
+    """
     done = committed(spark, table_dir) if done is None else done
-    version = (done[-1][0] + 1) if done else 1
-    base = current_table(spark, table_dir, done)
-    merged = latest_per_key(base.unionByName(rows.select(*WEATHER_COLUMNS)), KEY, "ingested_at")
+    version = (done[-1].version + 1) if done else 1
+    manifest = dict(done[-1].manifest) if done else {}
+    rows = rows.select(*WEATHER_COLUMNS)
+    if touched is None:
+        touched = sorted(r["y"] for r in rows.select(_obs_year().alias("y")).distinct().collect())
+    held = _read(spark, [manifest[y] for y in touched if y in manifest])
+    merged = latest_per_key(held.unionByName(rows), KEY, "ingested_at").select(*WEATHER_COLUMNS)
     attempt = commits.new_attempt()
-    folder = f"{table_dir}/versions/{version}-{attempt}"
-    merged.select(*WEATHER_COLUMNS).write.parquet(folder)
-    fs.write_marker(spark, f"{table_dir}/_commits/{version}-{src_year}", attempt)
-    return [*done, (version, src_year, folder)]
+    folder = f"versions/{version}-{attempt}"
+    merged.withColumn("obs_year", _obs_year()).write.partitionBy("obs_year").parquet(f"{table_dir}/{folder}")
+    for y in touched:
+        manifest[y] = f"{table_dir}/{folder}/obs_year={y}"
+    relative = {str(y): p[len(table_dir) + 1:] for y, p in sorted(manifest.items())}
+    fs.write_marker(spark, f"{table_dir}/_commits/{version}-{src_year}", json.dumps(relative))
+    return [*done, Commit(version, src_year, manifest)]
 
 
 def upsert_files(spark: SparkSession, weather: DataFrame, table_dir: str) -> DataFrame:
@@ -64,13 +102,17 @@ def upsert_files(spark: SparkSession, weather: DataFrame, table_dir: str) -> Dat
     once at the start; this run's own commits are appended to it as they are written.
     """
     valid = weather.where(period_date("YEARMODA").isNotNull())
-    years = sorted(r["src_year"] for r in valid.select("src_year").distinct().collect())
+    # Which observation years each file touches, for all files in one small grouped job.
+    touched: dict[int, list[int]] = {}
+    for r in valid.select("src_year", _obs_year().alias("y")).distinct().collect():
+        touched.setdefault(r["src_year"], []).append(r["y"])
     done = committed(spark, table_dir)
-    merged_years = {y for _, y, _ in done}
-    for year in years:
+    merged_years = {c.src_year for c in done}
+    for year in sorted(touched):
         if year in merged_years:
             continue
-        done = merge_file(spark, table_dir, valid.where(F.col("src_year") == year), year, done)
+        rows = valid.where(F.col("src_year") == year)
+        done = merge_file(spark, table_dir, rows, year, done, sorted(touched[year]))
     return current_table(spark, table_dir, done)
 
 

@@ -19,7 +19,7 @@ def test_upsert_resumes_and_is_idempotent(spark, odd):
     for year in (2009, 2010, 2011):
         done = upsert.merge_file(spark, table, valid.where(F.col("src_year") == year), year, done)
     final = upsert.upsert_files(spark, weather, table)
-    assert [y for _, y, _ in upsert.committed(spark, table)] == list(range(2009, 2019))
+    assert [c.src_year for c in upsert.committed(spark, table)] == list(range(2009, 2019))
     want = current_rows(weather).drop("obs_date")
     assert rows(final.toPandas()) == rows(want.select(*final.columns).toPandas())
     # Merging an already merged file again changes nothing, and a rerun merges nothing new.
@@ -27,7 +27,10 @@ def test_upsert_resumes_and_is_idempotent(spark, odd):
     assert rows(upsert.current_table(spark, table).toPandas()) == rows(final.toPandas())
     rerun = upsert.upsert_files(spark, weather, table)
     assert rows(rerun.toPandas()) == rows(final.toPandas())
-    assert len(upsert.committed(spark, table)) == 11
+    log = upsert.committed(spark, table)
+    assert len(log) == 11
+    # A merge rewrites only the observation years its file touches; the other years keep their folders.
+    assert sum(1 for y in log[-1].manifest if log[-1].manifest[y] != log[-2].manifest[y]) <= 2
 
 
 def _rank_ok(values, v, q, n):
