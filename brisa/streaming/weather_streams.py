@@ -18,6 +18,24 @@ from brisa.streaming.common import read_batches, read_stream, run_to_end, write_
 PRCP_CODE = SENTINELS["PRCP"]
 
 
+def _distinct_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Drop repeated records within one input partition (a bounded split of a micro-batch) before the shuffle."""
+    frames = [pdf for pdf in batches if not pdf.empty]
+    if frames:
+        yield pd.concat(frames, ignore_index=True).drop_duplicates()
+
+
+def _latest_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Keep, within one input partition, the best record of each station-day (see :func:`_rank`)."""
+    frames = [pdf for pdf in batches if not pdf.empty]
+    if not frames:
+        return
+    pdf = pd.concat(frames, ignore_index=True)
+    pdf = pdf.assign(_has=pdf["PRCP"].notna(), _p=pdf["PRCP"].fillna(0.0))
+    pdf = pdf.sort_values(["STNCDE", "YEARMODA", "ts", "_has", "_p"], kind="stable")
+    yield pdf.drop_duplicates(["STNCDE", "YEARMODA"], keep="last").drop(columns=["_has", "_p"])
+
+
 def weather_stream_ingest(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -31,7 +49,10 @@ def weather_stream_ingest(
     """
     out_dir = out_dir or fresh_dir(spark, "weather_stream")
     stream = read_stream(spark, table_path(base_dir, "weather_raw"), WEATHER_SCHEMA, max_files_per_trigger)
-    distinct = stream.dropDuplicates(WEATHER_COLUMNS)
+    # Copies within a split are dropped before the shuffle, so a record repeated very often reaches the state
+    # partition of its key once per split rather than once per copy.
+    local = stream.mapInPandas(_distinct_in_partition, WEATHER_SCHEMA)
+    distinct = local.dropDuplicates(WEATHER_COLUMNS)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         marked = batch.withColumn("_valid", in_period("YEARMODA")).persist()
@@ -118,6 +139,8 @@ def rainfall_stream_daily(
     out_dir = out_dir or fresh_dir(spark, "rainfall_stream")
     stream = read_stream(spark, table_path(base_dir, "weather_raw"), WEATHER_SCHEMA, max_files_per_trigger)
     rows = stream.where(in_period("YEARMODA")).select("STNCDE", "YEARMODA", F.unix_micros("ingested_at").alias("ts"), "PRCP")
+    # Each split keeps only its best record per station-day before the shuffle to the state.
+    rows = rows.mapInPandas(_latest_in_partition, "STNCDE int, YEARMODA int, ts bigint, PRCP double")
     changes = rows.groupBy("STNCDE", "YEARMODA").applyInPandasWithState(
         _latest_station_day, _CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
