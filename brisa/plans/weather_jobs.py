@@ -17,7 +17,7 @@ from brisa.operators.dedupe import drop_repeats
 from brisa.operators.relational import sql
 from brisa.sources.files import read_years
 from brisa.session import fresh_dir
-from brisa.sources import commits
+from brisa.sources import commits, fs
 from brisa.sources.sinks import CSV_OPTIONS, read_csv_output, write_csv, write_ordered_csv, write_table
 from brisa.sources.tables import WEATHER_COLUMNS, WEATHER_SCHEMA, read_weather
 
@@ -174,9 +174,18 @@ def weather_clean_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     out_dir = out_dir or fresh_dir(spark, "weather_clean")
     weather = read_weather(spark, base_dir).where(F.col("src_year").between(2009, 2018))
     write_csv(clean_weather(weather), out_dir, partition_by="split")
-    train = read_csv_output(spark, f"{out_dir}/split=train", CLEAN_SCHEMA).withColumn("split", F.lit("train"))
-    test = read_csv_output(spark, f"{out_dir}/split=test", CLEAN_SCHEMA).withColumn("split", F.lit("test"))
-    return train.unionByName(test)
+    parts = []
+    for split in ("train", "test"):
+        folder = f"{out_dir}/split={split}"
+        # A split without rows gets no folder from the partitioned write.
+        if fs.exists(spark, folder):
+            parts.append(read_csv_output(spark, folder, CLEAN_SCHEMA).withColumn("split", F.lit(split)))
+    if not parts:
+        return spark.createDataFrame([], T.StructType(CLEAN_SCHEMA.fields + [T.StructField("split", T.StringType())]))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def _clean_sql() -> str:

@@ -103,3 +103,16 @@ def test_curve_sink(spark):
     df = spark.createDataFrame([(1, 0.0, 0.5), (0, 0.0, 0.0), (2, 1.0, 1.0)], "point int, fpr double, tpr double")
     sinks.write_curve(df, out)
     assert _part_lines(out) == ["(0.0,0.0)", "(0.0,0.5)", "(1.0,1.0)"]
+
+
+def test_clean_job_without_test_year(spark, sf_small):
+    from brisa.plans.weather_jobs import CLEAN_SCHEMA, weather_clean_job
+
+    # Input without the 2018 file, written to a scratch table folder.
+    base = _scratch()
+    spark.read.parquet(f"{sf_small}/weather_raw.parquet").where(F.col("src_year") < 2018).write.parquet(
+        f"{base}/weather_raw.parquet"
+    )
+    out = weather_clean_job(spark, base, _scratch() + "/clean")
+    assert out.where(F.col("split") == "test").count() == 0
+    assert out.count() > 0 and out.columns == [f.name for f in CLEAN_SCHEMA.fields] + ["split"]
