@@ -34,10 +34,12 @@ def read_csv_output(spark: SparkSession, path: str, schema: T.StructType | str)
     return reader.csv(path)
 
 
-def _partitions(df: DataFrame, n: int | None) -> int:
+def _by_range(df: DataFrame, n: int | None, *keys) -> DataFrame:
+    """Range-partition on ``keys``; without ``n`` adaptive execution may merge neighbouring small ranges, which
+    keeps the order and avoids many tiny output files."""
     if n is not None:
-        return n
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartitionByRange(n, *keys)
+    return df.repartitionByRange(*keys)
 
 
 def write_csv(
@@ -66,7 +68,7 @@ def write_ordered_csv(
 ) -> None:
     """One header CSV output per value of ``partition_by``, rows ascending by ``order_by`` within it."""
     keys = [partition_by, *order_by]
-    ranged = df.repartitionByRange(_partitions(df, partitions), *keys).sortWithinPartitions(*keys)
+    ranged = _by_range(df, partitions, *keys).sortWithinPartitions(*keys)
     _csv_writer(ranged, mode).partitionBy(partition_by).csv(path)
 
 
@@ -79,7 +81,7 @@ def write_counts(
     df: DataFrame, path: str, key: str, count: str = "n", partitions: int | None = None, mode: str = "errorifexists"
 ) -> None:
     """Key-count text output: one 'key<TAB>count' line per row, sorted by key (by bytes) across the part files."""
-    ranged = df.repartitionByRange(_partitions(df, partitions), key).sortWithinPartitions(key)
+    ranged = _by_range(df, partitions, key).sortWithinPartitions(key)
     count_lines(ranged, key, count).write.mode(mode).text(path)
 
 
@@ -94,8 +96,7 @@ def write_bucketed(
 ) -> None:
     """One key-count text output per bucket, sorted by key; rows with a null bucket go to ``<path>/unrouted``."""
     routed = df.where(F.col(bucket).isNotNull())
-    n = _partitions(df, partitions)
-    ranged = routed.repartitionByRange(n, bucket, key).sortWithinPartitions(bucket, key)
+    ranged = _by_range(routed, partitions, bucket, key).sortWithinPartitions(bucket, key)
     ranged.select(bucket, F.concat_ws("\t", F.col(key), F.col(count).cast("string")).alias("value")).write.mode(
         mode
     ).partitionBy(bucket).text(f"{path}/buckets")
@@ -105,7 +106,7 @@ def write_bucketed(
 
 def write_curve(df: DataFrame, path: str, x: str = "fpr", y: str = "tpr", order: str = "point", mode: str = "errorifexists") -> None:
     """One '(x,y)' text line per curve point, in point order."""
-    lines = df.repartitionByRange(_partitions(df, None), order).sortWithinPartitions(order).select(
+    lines = _by_range(df, None, order).sortWithinPartitions(order).select(
         F.concat(F.lit("("), F.col(x).cast("string"), F.lit(","), F.col(y).cast("string"), F.lit(")")).alias("value")
     )
     lines.write.mode(mode).text(path)
