@@ -275,13 +275,18 @@ def yearly_rain_model_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     weather = read_weather(spark, base_dir).where(F.col("src_year").between(2009, 2018))
     cleaned = clean_weather(weather, keep=["src_year"])
     rows = models.complete_rows(cleaned, [*feats, "R"]).select("src_year", "R", *feats).persist()
+    # Rows and rain-flag classes of every file, from one grouped aggregate.
+    sizes = {
+        r["src_year"]: (r["n"], r["classes"])
+        for r in rows.groupBy("src_year").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("R").alias("classes")).collect()
+    }
     results = []
     for year in range(2010, 2019):
         train = rows.where(F.col("src_year") == year - 1)
         test = rows.where(F.col("src_year") == year)
-        n_train, n_test = train.count(), test.count()
+        (n_train, classes), (n_test, _) = sizes.get(year - 1, (0, 0)), sizes.get(year, (0, 0))
         acc = roc = None
-        if n_train and n_test and train.select("R").distinct().count() > 1:
+        if n_train and n_test and classes > 1:
             scored = models.score(models.fit_logistic(train), test).persist()
             acc = scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
             roc, _ = _areas(scored)
