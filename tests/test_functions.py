@@ -10,6 +10,7 @@ def _one(spark, value, expr, schema="v string"):
 
 
 def test_tokens_and_pairs_golden(spark):
+    # Made-up text lines for the test.
     cases = {
         "the cat the cat": {"THECAT": 2, "CATTHE": 1},
         "Hello, world!": {"HELLO WORLD ": 1},
@@ -49,6 +50,7 @@ def test_distinct_marks_flags_first_copy(spark):
 
 
 def test_route_city_hash_bucket_golden(spark):
+    # Made-up route lines for the test.
     cases = [
         ("New York, Miami", "NewYork", 957858382, 1),
         ("New York,Miami", "NewYork", 957858382, 1),
@@ -74,6 +76,7 @@ def test_city_keeps_case_and_drops_non_ascii(spark):
 
 
 def test_normalised_route_merges_variants(spark):
+    # Made-up spellings of one route for the test.
     variants = ["A,B", " A , B ", "A, B, X1", "a,b\t", "A  ,  B", "  a   ,b,c,d"]
     df = spark.createDataFrame([(v,) for v in variants], "line string")
     got = {(r["r"]["departure"], r["r"]["arrival"]) for r in df.select(R.route_parts("line").alias("r")).collect()}

@@ -9,6 +9,7 @@ from brisa.sources.tables import spread
 
 
 def test_add_and_keep_computes_once_and_filters(spark):
+    # Made-up route lines for the test.
     df = spark.createDataFrame([("a,b",), ("nocomma",), (",x",)], "line string")
     out = relational.add_and_keep(
         df, {"head": F.substring_index("line", ",", 1)}, lambda r: F.instr(r["line"], ",") > 0

@@ -13,6 +13,7 @@ def _scored(spark, pairs):
 
 
 def test_curves_golden(spark):
+    # Made-up scores and labels for the test.
     scored = _scored(spark, [(0.9, 1), (0.8, 0), (0.8, 1), (0.1, 0)])
     cum = curves.cumulative_scores(scored)
     roc = [(r["fpr"], r["tpr"]) for r in curves.roc_points(cum).orderBy("point").collect()]
@@ -59,6 +60,7 @@ def test_confusion_laws(spark, odd):
 
 
 def test_confusion_golden(spark):
+    # Made-up labels and predictions for the test.
     df = spark.createDataFrame([(1, 1), (0, 1), (1, 1), (0, 0)], "label int, prediction int")
     c = metrics.confusion(df).first()
     assert (c["tp"], c["fp"], c["tn"], c["fn"]) == (2, 1, 1, 0)

@@ -10,6 +10,7 @@ from brisa.plans import model_queries
 
 
 def test_bayes_golden(spark):
+    # Made-up feature counts for the test.
     df = spark.createDataFrame([(2.0, 0.0, 0.0), (1.0, 1.0, 0.0), (0.0, 3.0, 1.0)], "a double, b double, label double")
     model = {r["label"]: r for r in bayes.fit(df, ["a", "b"]).collect()}
     assert math.exp(model[0.0]["log_prior"]) == pytest.approx(0.6)
@@ -57,6 +58,7 @@ def test_bayes_parameters_sum_to_one(spark, odd):
 
 
 def test_logistic_golden(spark):
+    # Made-up observations for the test.
     rows = [(0.0, 0), (0.0, 0), (0.0, 0), (0.0, 1), (1.0, 0), (1.0, 1), (1.0, 1), (1.0, 1)]
     df = spark.createDataFrame(rows, "x double, R int")
     model = models.fit_logistic(df, ["x"]).stages[-1]
@@ -112,6 +114,7 @@ def test_feature_index_orders_zero_first(spark, sf_mid):
 
 
 def test_indexing_helpers_round_trip(spark):
+    # Made-up rain flags and readings for the test.
     df = spark.createDataFrame([(0, 1.0, 5.0), (1, 0.0, 7.0), (0, 2.0, 5.0), (0, 0.0, 6.0)], "R int, a double, b double")
     indexer = models.fit_label_index(df)
     assert indexer.labels == ["0", "1"]
