@@ -21,7 +21,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brisa.functions.weather import period_date
@@ -129,3 +129,28 @@ def _upsert_sql() -> str:
 
 
 STATION_DAY_UPSERT_SQL = _upsert_sql()
+
+
+def station_day_upsert_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per yearly file, in merge order: station-days it inserts, replaces, or leaves unchanged, and its rows.
+
+    Computed from the files alone in one pass: the best record of each (station-day, file) under the upsert's
+    order, then, within each station-day, a running maximum over the earlier files. A file's record inserts when no
+    earlier file has the station-day, replaces when it ranks above every earlier record, and is unchanged
+    otherwise. Each window partition is one station-day, so it holds at most one row per file.
+    """
+    valid = read_weather(spark, base_dir).where(period_date("YEARMODA").isNotNull())
+    order = F.struct("ingested_at", *[c for c in WEATHER_COLUMNS if c not in ("STNCDE", "YEARMODA", "ingested_at")])
+    per_file = valid.groupBy("STNCDE", "YEARMODA", "src_year").agg(
+        F.max(order).alias("best"), F.count(F.lit(1)).alias("rows")
+    )
+    earlier = Window.partitionBy("STNCDE", "YEARMODA").orderBy("src_year").rowsBetween(Window.unboundedPreceding, -1)
+    prev = F.max("best").over(earlier)
+    outcome = F.when(prev.isNull(), "inserted").when(F.col("best") > prev, "replaced").otherwise("unchanged")
+    marked = per_file.withColumn("outcome", outcome)
+    return marked.groupBy("src_year").agg(
+        F.count_if(F.col("outcome") == "inserted").alias("inserted"),
+        F.count_if(F.col("outcome") == "replaced").alias("replaced"),
+        F.count_if(F.col("outcome") == "unchanged").alias("unchanged"),
+        F.sum("rows").alias("rows"),
+    )

@@ -89,3 +89,19 @@ def test_split_is_stable_and_near_seventy_percent(spark, sf_mid):
     assert abs(share - 0.7) <= 3 * math.sqrt(0.21 / n)
     other = weather_reports.weather_split_70_30(spark, sf_mid, seed=99)
     assert a.join(other, ["STNCDE", "YEARMODA"]).where(a["train"] != other["train"]).count() > 0
+
+
+def test_upsert_changes_agree_with_the_merges(spark, odd):
+    changes = {r["src_year"]: r for r in upsert.station_day_upsert_changes(spark, odd).collect()}
+    weather = read_weather(spark, odd)
+    valid = weather.where(period_date("YEARMODA").isNotNull())
+    assert sum(r["inserted"] for r in changes.values()) == current_rows(weather).count()
+    assert sum(r["rows"] for r in changes.values()) == valid.count()
+    # Replaying the merges one file at a time gives the same inserted counts per file.
+    table = tempfile.mkdtemp(prefix="brisa-upsert-")
+    done, seen = [], 0
+    for year in sorted(changes):
+        done = upsert.merge_file(spark, table, valid.where(F.col("src_year") == year), year, done)
+        size = upsert.current_table(spark, table, done).count()
+        assert size - seen == changes[year]["inserted"]
+        seen = size
