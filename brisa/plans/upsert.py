@@ -154,3 +154,25 @@ def station_day_upsert_changes(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(F.col("outcome") == "unchanged").alias("unchanged"),
         F.sum("rows").alias("rows"),
     )
+
+
+def _changes_sql() -> str:
+    from brisa.plans.weather_jobs import _VALID_DATE_SQL
+
+    rest = [c for c in WEATHER_COLUMNS if c not in ("STNCDE", "YEARMODA", "ingested_at")]
+    order = ", ".join(["ingested_at"] + [f'"{c}" NULLS FIRST' for c in rest])
+    return f"""
+WITH v AS (SELECT * FROM weather_raw WHERE {_VALID_DATE_SQL}),
+r AS (SELECT *, dense_rank() OVER (PARTITION BY STNCDE, YEARMODA ORDER BY {order}) AS rk FROM v),
+f AS (SELECT STNCDE, YEARMODA, src_year, max(rk) AS best, count(*) AS rows FROM r GROUP BY STNCDE, YEARMODA, src_year),
+p AS (SELECT *, max(best) OVER (PARTITION BY STNCDE, YEARMODA ORDER BY src_year
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM f)
+SELECT src_year, count(*) FILTER (WHERE prev IS NULL) AS inserted,
+       count(*) FILTER (WHERE prev IS NOT NULL AND best > prev) AS replaced,
+       count(*) FILTER (WHERE prev IS NOT NULL AND best <= prev) AS unchanged,
+       CAST(sum(rows) AS BIGINT) AS rows
+FROM p GROUP BY src_year
+"""
+
+
+STATION_DAY_UPSERT_CHANGES_SQL = _changes_sql()
