@@ -1,0 +1 @@
+"""The named queries and jobs, each a function of a session and the folder holding the input tables."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs with checkpointed state and exactly-once, write-once batch outputs."""
