@@ -7,7 +7,6 @@ only, so scoring a test set never re-fits the label mapping.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -16,7 +15,6 @@ from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler, Ve
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Model presets of the rain classifiers and the weather clusters.
 LOGISTIC_FEATURES = ["STNCDE", "DEW", "TEMP", "PRCPN", "SLVP", "STAP", "VISB", "Th", "WINDSPD", "MXSPD", "MINIMUM", "MAXIMUM"]
@@ -124,62 +122,37 @@ def centres(model: KMeansModel) -> list[list[float]]:
     return [[float(v) for v in c] for c in model.clusterCenters()]
 
 
-@dataclass
-class Node:
-    tree: int
-    node: int
-    parent: int | None
-    depth: int
-    is_leaf: bool
-    feature: int | None
-    threshold: float | None
-    categories: list[float] | None
-    prediction: float
-    impurity: float
-
-
-NODE_SCHEMA = T.StructType(
-    [
-        T.StructField("tree", T.IntegerType()),
-        T.StructField("node", T.IntegerType()),
-        T.StructField("parent", T.IntegerType()),
-        T.StructField("depth", T.IntegerType()),
-        T.StructField("is_leaf", T.BooleanType()),
-        T.StructField("feature", T.IntegerType()),
-        T.StructField("threshold", T.DoubleType()),
-        T.StructField("categories", T.ArrayType(T.DoubleType())),
-        T.StructField("prediction", T.DoubleType()),
-        T.StructField("impurity", T.DoubleType()),
-    ]
-)
-
-
-def forest_nodes(forest_model) -> list[Node]:
-    """Every node of a fitted forest in pre-order per tree (root 0), read from the fitted model's node objects.
+def forest_node_table(spark, forest_model, path: str) -> DataFrame:
+    """The nodes of a fitted forest as a DataFrame, from the model's own Parquet persistence saved at ``path``.
 
-    The forest is model-sized (at most trees x 2^(depth+1) nodes), so walking it on the driver is bounded.
+    The saved node ids are pre-order positions within each tree (root 0). Parents come from one join with the
+    child links; depths from one small join per tree level, bounded by the model's maximum depth.
     """
-    nodes: list[Node] = []
-    for t, tree in enumerate(forest_model.trees):
-        stack = [(tree._call_java("rootNode"), None, 0)]
-        counter = 0
-        while stack:
-            jnode, parent, depth = stack.pop()
-            idx = counter
-            counter += 1
-            is_leaf = jnode.getClass().getSimpleName() == "LeafNode"
-            feature = threshold = categories = None
-            if not is_leaf:
-                split = jnode.split()
-                feature = int(split.featureIndex())
-                if split.getClass().getSimpleName() == "ContinuousSplit":
-                    threshold = float(split.threshold())
-                else:
-                    categories = sorted(float(v) for v in split.leftCategories())
-            nodes.append(Node(t, idx, parent, depth, is_leaf, feature, threshold, categories,
-                              float(jnode.prediction()), float(jnode.impurity())))
-            if not is_leaf:
-                # Right is pushed first so the left subtree is numbered first (pre-order).
-                stack.append((jnode.rightChild(), idx, depth + 1))
-                stack.append((jnode.leftChild(), idx, depth + 1))
-    return nodes
+    forest_model.write().save(path)
+    saved = spark.read.parquet(f"{path}/data").select(F.col("treeID").alias("tree"), "nodeData.*")
+    links = saved.select(
+        "tree", F.col("id").alias("parent"), F.explode(F.array("leftChild", "rightChild")).alias("node")
+    ).where(F.col("node") >= 0)
+    nodes = saved.withColumnRenamed("id", "node").join(links, ["tree", "node"], "left")
+    level = nodes.where(F.col("parent").isNull()).select("tree", "node", F.lit(0).alias("depth"))
+    depths = level
+    for d in range(1, forest_model.getMaxDepth() + 1):
+        level = links.join(level.select("tree", F.col("node").alias("parent")), ["tree", "parent"]).select(
+            "tree", "node", F.lit(d).alias("depth")
+        )
+        depths = depths.unionByName(level)
+    leaf = F.col("leftChild") < 0
+    continuous = F.col("split.numCategories") < 0
+    values = F.col("split.leftCategoriesOrThreshold")
+    return nodes.join(depths, ["tree", "node"]).select(
+        F.col("tree").cast("int"),
+        F.col("node").cast("int"),
+        F.col("parent").cast("int"),
+        F.col("depth").cast("int"),
+        leaf.alias("is_leaf"),
+        F.when(~leaf, F.col("split.featureIndex")).cast("int").alias("feature"),
+        F.when(~leaf & continuous, values[0]).alias("threshold"),
+        F.when(~leaf & ~continuous, F.array_sort(values)).alias("categories"),
+        "prediction",
+        "impurity",
+    )

@@ -122,12 +122,7 @@ def forest_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _nodes_frame(spark: SparkSession, model) -> DataFrame:
-    rf = model.stages[3]
-    rows = [
-        (n.tree, n.node, n.parent, n.depth, n.is_leaf, n.feature, n.threshold, n.categories, n.prediction, n.impurity)
-        for n in models.forest_nodes(rf)
-    ]
-    return spark.createDataFrame(rows, models.NODE_SCHEMA)
+    return models.forest_node_table(spark, model.stages[3], fresh_dir(spark, "forest_model"))
 
 
 def forest_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
