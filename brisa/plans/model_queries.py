@@ -23,6 +23,7 @@ TRAIN_SHARE = 0.7
 # Cleaned features of the naive Bayes in the model comparison.
 BAYES_CLEAN_FEATURES = ["YEARMODA", "PRCPN", "SLVP", "STAP", "VISB"]
 
+
 def cleaned_rows(spark: SparkSession, base_dir: str, features: list[str]) -> DataFrame:
     """Cleaned rows of 2009-2018 with ``split``, without nulls in ``features`` or R."""
     weather = read_weather(spark, base_dir).where(F.col("src_year").between(2009, 2018))
@@ -30,7 +31,9 @@ def cleaned_rows(spark: SparkSession, base_dir: str, features: list[str]) -> Dat
     return models.complete_rows(cleaned, [*features, "R"])
 
 
-def train_test(spark: SparkSession, base_dir: str, features: list[str], keep: list[str] = ()) -> tuple[DataFrame, DataFrame]:
+def train_test(
+    spark: SparkSession, base_dir: str, features: list[str], keep: tuple[str, ...] = ()
+) -> tuple[DataFrame, DataFrame]:
     """The persisted training and test rows for a model on ``features``."""
     cols = list(dict.fromkeys(["STNCDE", "YEARMODA", "R", *features, *keep, "split"]))
     rows = cleaned_rows(spark, base_dir, features).select(*cols).persist()

@@ -271,6 +271,7 @@ WEATHER_DROP_REPEATS_SQL = "SELECT DISTINCT * FROM weather_raw"
 
 # --- yearly CSV files ----------------------------------------------------------------------------------------------
 
+
 def export_yearly_csv(weather: DataFrame, out_dir: str) -> list[int]:
     """Write one header CSV folder per yearly file (``<out>/src_year=<year>``); return the years written."""
     years = sorted(r["src_year"] for r in weather.select("src_year").distinct().collect())
