@@ -207,3 +207,19 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM route_lines)
 
 ROUTE_COUNT_JOB_SQL = ROUTE_COUNTS_SQL
 APPROX_CITY_PAIR_VOLUME_SQL = NORMALIZED_ROUTE_COUNTS_SQL
+
+
+def route_bucket_skew_split(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How the route count job's bucket outputs are laid out: per bucket, its part files and lines.
+
+    Runs the route count job, then reads its per-bucket text outputs back with the name of the file each line is in.
+    A hub city's bucket is spread over several range-partitioned part files instead of one task's single file;
+    ``max_file_lines`` against ``lines`` shows how evenly.
+    """
+    out_dir = out_dir or fresh_dir(spark, "route_skew")
+    route_count_job(spark, base_dir, out_dir)
+    text = spark.read.text(f"{out_dir}/text/buckets").withColumn("file", F.input_file_name())
+    per_file = text.groupBy("bucket", "file").agg(F.count(F.lit(1)).alias("n"))
+    return per_file.groupBy(F.col("bucket").cast("int").alias("bucket")).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("n").alias("lines"), F.max("n").alias("max_file_lines")
+    )

@@ -116,3 +116,11 @@ def test_clean_job_without_test_year(spark, sf_small):
     out = weather_clean_job(spark, base, _scratch() + "/clean")
     assert out.where(F.col("split") == "test").count() == 0
     assert out.count() > 0 and out.columns == [f.name for f in CLEAN_SCHEMA.fields] + ["split"]
+
+
+def test_bucket_skew_report_accounts_for_every_routed_line(spark, sf_small):
+    report = route_queries.route_bucket_skew_split(spark, sf_small).collect()
+    counts = route_queries.route_counts(spark, sf_small)
+    routed = counts.where(F.col("bucket").isNotNull()).groupBy("bucket").count().collect()
+    assert {r["bucket"]: r["lines"] for r in report} == {r["bucket"]: r["count"] for r in routed}
+    assert all(r["max_file_lines"] <= r["lines"] and r["files"] >= 1 for r in report)
