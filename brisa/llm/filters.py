@@ -80,16 +80,16 @@ class CountFilter:
         dealt = rows.repartition(64, F.shiftrightunsigned("item", 64 - SEGMENT_BITS))
         bits = np.zeros(1 << self.log2_bits - 3, np.uint8)
         size = len(bits) >> SEGMENT_BITS
-        for row in dealt.mapInArrow(self.fill, "segment int, bits binary").collect():
+        for row in dealt.mapInArrow(self.fill, "segment int, bits binary").toLocalIterator():
             bits[row.segment * size : (row.segment + 1) * size] = np.frombuffer(row.bits, np.uint8)
         return CountFilter(self.log2_bits, self.probes, self.base, bits)
 
 
-def seen_twice(items: DataFrame, log2_bits: int = 28) -> CountFilter:
-    """A membership filter (32 MB) of the 64-bit values that occur in two rows or more of a one-column frame.
+def seen_twice(items: DataFrame, log2_bits: int = 29) -> CountFilter:
+    """A membership filter (64 MB) of the 64-bit values that occur in two rows or more of a one-column frame.
 
     It only saves work: rows that it lets through by mistake are sorted out by the exact steps that follow.
     """
     item = items.columns[0]
     counted = items.groupBy(item).count().where("count > 1").select(item, F.lit(1).alias("count"))
-    return CountFilter(log2_bits, probes=1).build(counted)
+    return CountFilter(log2_bits, probes=3).build(counted)
