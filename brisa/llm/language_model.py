@@ -21,7 +21,7 @@ from brisa.llm.storage import stored
 from brisa.llm.words import mix, slices, word_hashes
 from brisa.sources.tables import read_table
 
-LOG2_BITS = 30  # 128 MB: about 100 million counted items at fewer than 2% false hits
+LOG2_BITS = 29  # 64 MB: about 30 million counted items at fewer than 2% false hits
 PROBES = 4
 FREQUENT = 100_000
 PAIR_WEIGHT = 0.6

@@ -24,7 +24,7 @@ from brisa.sources.tables import read_table
 
 LENGTH = 2048
 OPEN_WINDOWS = 64
-KEPT_WORDS = 300_000  # words whose ids a worker keeps between batches
+KEPT_WORDS = 4_000_000  # words whose ids a worker keeps between batches, in about 40 bytes each
 END_ID = 1
 
 PIECE = pa.schema([("doc", pa.int64()), ("start", pa.int64()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()),
@@ -32,7 +32,6 @@ PIECE = pa.schema([("doc", pa.int64()), ("start", pa.int64()), ("doc_tokens", pa
 PIECE_DDL = "doc_id long, start long, doc_tokens long, sequence_id long, offset long, ids array<int>"
 
 TOKENIZERS: dict[str, object] = {}
-WORD_IDS: dict[int, np.ndarray] = {}
 
 
 def tokenizer(path: str):
@@ -42,36 +41,55 @@ def tokenizer(path: str):
         from tokenizers import Tokenizer
 
         TOKENIZERS.clear()
-        WORD_IDS.clear()
-        TOKENIZERS[path] = Tokenizer.from_str(path)
+        TOKENIZERS[path] = Tokenizer.from_str(path), WordIds()
     return TOKENIZERS[path]
 
 
+class WordIds:
+    """Token ids by word hash, in sorted arrays: ``ids[begin : begin + length]`` are those of a key."""
+
+    def __init__(self):
+        self.keys, self.begin, self.length = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.int32)
+
+    def missing(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.ones(len(keys), bool)
+        return self.keys[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)] != keys
+
+    def add(self, keys: np.ndarray, length: np.ndarray, ids: np.ndarray) -> None:
+        """``keys`` are sorted and new; ``ids`` holds their ids one after another."""
+        at = np.searchsorted(self.keys, keys)
+        self.begin = np.insert(self.begin, at, len(self.ids) + np.cumsum(length) - length)
+        self.keys, self.length = np.insert(self.keys, at, keys), np.insert(self.length, at, length)
+        self.ids = np.concatenate([self.ids, ids])
+
+
 def token_ids(column: pa.Array, definition: str) -> Iterator[np.ndarray]:
     """The token ids of each text. The tokenizer must treat words between white space alone, as word-end BPE does.
 
     Each distinct word is tokenised once, and its ids are looked up for all its places.
     """
-    model = tokenizer(definition)
+    model, known = tokenizer(definition)
     data, bounds = text_bytes(column)
     starts, ends, first = word_spans(data, bounds)
     hashes, _ = word_hashes(column)
     distinct, example, which = np.unique(hashes, return_index=True, return_inverse=True)
-    if len(WORD_IDS) > KEPT_WORDS:
-        WORD_IDS.clear()
-    new = [k for k, key in enumerate(distinct.tolist()) if key not in WORD_IDS]
-    if new:
+    if len(known.keys) > KEPT_WORDS:
+        known.__init__()
+    new = np.flatnonzero(known.missing(distinct))
+    if len(new):
         raw = data.tobytes()
         words = [raw[a:b].decode() for a, b in zip(starts[example[new]].tolist(), ends[example[new]].tolist())]
+        ids, lengths = [], []
         for at in range(0, len(words), 1000):
-            encoded = model.encode(words[at : at + 1000], is_pretokenized=True, add_special_tokens=False)
-            ids, owner = np.array(encoded.ids, np.int32), np.array(encoded.word_ids, np.int64)
-            cuts = np.searchsorted(owner, np.arange(len(words[at : at + 1000]) + 1))
-            for k, a, b in zip(new[at : at + 1000], cuts[:-1].tolist(), cuts[1:].tolist()):
-                WORD_IDS[int(distinct[k])] = ids[a:b].copy()
-    known = [WORD_IDS[key] for key in distinct.tolist()]
-    length = np.array([len(x) for x in known], np.int64)
-    table, begin = np.concatenate([*known, np.zeros(0, np.int32)]), np.cumsum(length) - length
+            part = words[at : at + 1000]
+            encoded = model.encode(part, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoded.ids, np.int32))
+            lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(part)))
+        known.add(distinct[new], np.concatenate(lengths), np.concatenate(ids))
+    place = np.searchsorted(known.keys, distinct)
+    table, begin, length = known.ids, known.begin[place], known.length[place]
     each = length[which]
     upto = np.concatenate([[0], np.cumsum(each)])
     flat = table[np.arange(upto[-1]) + np.repeat(begin[which] - upto[:-1], each)]
