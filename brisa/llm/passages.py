@@ -65,8 +65,8 @@ def repeated_runs(window: int, shared):
                 pa.array(np.append(0, np.cumsum(b - a)).astype(np.int32)), pa.array(hashes[np.cumsum(inside)[:-1] > 0].view(np.int64)))
             owner = pa.array(text[a])
             columns = [batch.column(0).take(owner), batch.column(1).take(owner), pa.array(anchors[take].view(np.int64)),
-                       pa.array(whole.view(np.int64)), pa.array(at[a]), listed]
-            yield pa.RecordBatch.from_arrays(columns, ["row_key", "rank", "anchor", "run", "start", "windows"])
+                       pa.array(whole.view(np.int64)), pa.array(at[a]), pa.array(b - a), listed]
+            yield pa.RecordBatch.from_arrays(columns, ["row_key", "rank", "anchor", "run", "start", "n", "windows"])
 
     return run
 
@@ -113,15 +113,15 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     shared = spark.sparkContext.broadcast(seen_twice(docs.select("text").mapInArrow(anchors_of(window), "anchor long")))
     found = stored(
         docs.select(row_key.alias("row_key"), rank.alias("rank"), "text").mapInArrow(
-            repeated_runs(window, shared), "row_key long, rank long, anchor long, run long, start long, windows array<long>"),
+            repeated_runs(window, shared), "row_key long, rank long, anchor long, run long, start long, n long, windows array<long>"),
         "repeated-runs",
     )
     first = stored(found.groupBy("anchor", "run").agg(F.min("rank").alias("first")), "first-runs")
-    judged = found.join(first, ["anchor", "run"])
-    whole = judged.where("rank > first").select("row_key", "start", F.size("windows").cast("long").alias("windows"))
+    whole = found.drop("windows").join(first, ["anchor", "run"]).where("rank > first")
+    whole = whole.select("row_key", "start", F.col("n").alias("windows"))
 
     differ = first.groupBy("anchor").count().where("count > 1").select("anchor")
-    single = judged.where("rank = first").join(differ, "anchor").select("row_key", "rank", "start", F.posexplode("windows").alias("k", "window"))
+    single = found.join(first.join(differ, "anchor"), ["anchor", "run"]).where("rank = first").select("row_key", "rank", "start", F.posexplode("windows").alias("k", "window"))
     earliest = single.groupBy("window").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first < last")
     partial = single.join(earliest, "window").where("rank > first")
     partial = partial.select("row_key", (F.col("start") + F.col("k")).alias("start"), F.lit(1).cast("long").alias("windows"))
