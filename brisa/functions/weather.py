@@ -82,3 +82,8 @@ def in_period(c: str | Column = "YEARMODA") -> Column:
 def numeric(c: str | Column) -> Column:
     """Read a text measure as a double; malformed text gives null instead of an error."""
     return _col(c).try_cast("double")
+
+
+def utc_date(time: Column) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))

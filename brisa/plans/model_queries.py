@@ -1,7 +1,7 @@
 """Rain classifiers and weather clusters trained on the cleaned table, with their reports and diagnostics.
 
 Training rows are the cleaned 2009-2017 rows and test rows the cleaned 2018 rows (each file imputed with its own
-means), without nulls in the model's features or in R. Naive Bayes reads the raw files, one model per yearly file.
+means), without nulls in the model's features; the rain classifiers also leave out rows without R. Naive Bayes reads the raw files, one model per yearly file.
 """
 
 from __future__ import annotations
@@ -24,19 +24,19 @@ TRAIN_SHARE = 0.7
 BAYES_CLEAN_FEATURES = ["YEARMODA", "PRCPN", "SLVP", "STAP", "VISB"]
 
 
-def cleaned_rows(spark: SparkSession, base_dir: str, features: list[str]) -> DataFrame:
-    """Cleaned rows of 2009-2018 with ``split``, without nulls in ``features`` or R."""
+def cleaned_rows(spark: SparkSession, base_dir: str, features: list[str], labelled: bool = True) -> DataFrame:
+    """Cleaned rows of 2009-2018 with ``split``, without nulls in ``features`` and, if ``labelled``, in R."""
     weather = read_weather(spark, base_dir).where(F.col("src_year").between(2009, 2018))
     cleaned = clean_weather(weather)
-    return models.complete_rows(cleaned, [*features, "R"])
+    return models.complete_rows(cleaned, [*features, "R"] if labelled else features)
 
 
 def train_test(
-    spark: SparkSession, base_dir: str, features: list[str], keep: tuple[str, ...] = ()
+    spark: SparkSession, base_dir: str, features: list[str], keep: tuple[str, ...] = (), labelled: bool = True
 ) -> tuple[DataFrame, DataFrame]:
     """The persisted training and test rows for a model on ``features``."""
     cols = list(dict.fromkeys(["STNCDE", "YEARMODA", "R", *features, *keep, "split"]))
-    rows = cleaned_rows(spark, base_dir, features).select(*cols).persist()
+    rows = cleaned_rows(spark, base_dir, features, labelled).select(*cols).persist()
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
 
@@ -57,7 +57,7 @@ def feature_index(spark: SparkSession, base_dir: str, max_categories: int = mode
     only for slots with at most ``max_categories`` values, so no unbounded list is ever built.
     """
     feats = models.LOGISTIC_FEATURES
-    train = models.complete_rows(cleaned_rows(spark, base_dir, feats), feats).where(F.col("split") == "train")
+    train = cleaned_rows(spark, base_dir, feats, labelled=False).where(F.col("split") == "train")
     slots = F.array(*[F.struct(F.lit(i).alias("slot"), F.col(c).cast("double").alias("value")) for i, c in enumerate(feats)])
     values = train.select(F.inline(slots)).groupBy("slot", "value").agg(F.count(F.lit(1)).alias("_n"))
     values = values.persist()
@@ -169,7 +169,7 @@ def _bayes_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = models.complete_rows(read_weather(spark, base_dir).select(*cols), [*BAYES_FEATURES, "R"])
     rows = rows.withColumn("_draw", seeded_draw(BAYES_SEED, cols)).withColumn("train", F.col("_draw") < TRAIN_SHARE)
     index = bayes.label_index(rows, "R", by=["src_year"])
-    return bayes.attach_label(rows, index, "R", by=["src_year"]).persist()
+    return bayes.attach_label(rows, index, "R", by=["src_year"])
 
 
 def _bayes_scored(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -296,7 +296,7 @@ def yearly_rain_model_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _kmeans(spark: SparkSession, base_dir: str, k: int = models.KMEANS_K):
-    train, test = train_test(spark, base_dir, models.KMEANS_FEATURES)
+    train, test = train_test(spark, base_dir, models.KMEANS_FEATURES, labelled=False)
     assembler, model = models.fit_kmeans(train, k=k)
     return assembler, model, train, test
 
@@ -329,13 +329,13 @@ def kmeans_cluster_profile(spark: SparkSession, base_dir: str) -> DataFrame:
         F.avg("TEMP").alias("mean_temp"),
         F.avg("PRCPN").alias("mean_prcpn"),
         F.avg("VISB").alias("mean_visb"),
-        F.avg((F.col("R") == 1).cast("double")).alias("rain_share"),
+        F.avg(F.coalesce(F.col("R") == 1, F.lit(False)).cast("double")).alias("rain_share"),
     )
 
 
 def kmeans_cost_by_k(spark: SparkSession, base_dir: str, ks: range = range(2, 11)) -> DataFrame:
     """Within-cluster sum of squared distances of the training rows for each k, to choose k."""
-    train, _ = train_test(spark, base_dir, models.KMEANS_FEATURES)
+    train, _ = train_test(spark, base_dir, models.KMEANS_FEATURES, labelled=False)
     n = train.count()
     rows = []
     for k in ks:
@@ -354,7 +354,7 @@ def _index_sql() -> tuple[str, str]:
         "FROM cw WHERE split = 'train' AND R IS NOT NULL GROUP BY R"
     )
     feats = models.LOGISTIC_FEATURES
-    complete = " AND ".join(f'"{c}" IS NOT NULL' for c in [*feats, "R"])
+    complete = " AND ".join(f'"{c}" IS NOT NULL' for c in feats)
     unions = " UNION ALL ".join(
         f"SELECT {i} AS slot, '{c}' AS feature, CAST(\"{c}\" AS DOUBLE) AS v FROM t" for i, c in enumerate(feats)
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brisa.functions.weather import utc_date
 from brisa.functions.routes import BUCKETS, bucket_of, departure_city, rejection_reason
 from brisa.operators import counting
 from brisa.operators.relational import add_and_keep
@@ -177,7 +178,7 @@ ROUTE_ARRIVAL_COUNTS_SQL = NORMALISED_SQL + "SELECT arrival, count(*) AS n, coun
 def daily_route_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC day of logging and normalised departure: route rows and distinct arrivals."""
     norm = counting.normalized_routes(spread(read_routes(spark, base_dir).select("line", "logged_at")))
-    norm = norm.withColumn("day", F.to_date("logged_at"))
+    norm = norm.withColumn("day", utc_date(F.col("logged_at")))
     per = norm.groupBy("day", "departure", "arrival").agg(F.count(F.lit(1)).alias("n"))
     return per.groupBy("day", "departure").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("arrivals"))
 

@@ -12,7 +12,8 @@ one merge follows the size of the touched years, not of the whole table. Within
 held rows and the file's rows keeps, per (STNCDE, YEARMODA), the row with the greatest ``ingested_at`` (ties settled
 by the other values, so the pick never changes between runs).
 
-A stopped run resumes with the first file without a commit marker; a version left half-written by a failed attempt
+A stopped run resumes with the first file without a commit marker; a file that has gained or changed rows since its merge
+is merged again; a version left half-written by a failed attempt
 is never read and is left in place; merging a file again changes nothing. Nothing is deleted.
 """
 
@@ -36,6 +37,7 @@ class Commit:
     version: int
     src_year: int
     manifest: dict[int, str] = field(default_factory=dict)  # observation year -> folder of its rows
+    state: list = field(default_factory=list)  # what was merged: rows and content hash by observation year
 
 
 def committed(spark: SparkSession, table_dir: str) -> list[Commit]:
@@ -44,8 +46,9 @@ def committed(spark: SparkSession, table_dir: str) -> list[Commit]:
     for name in fs.list_names(spark, f"{table_dir}/_commits"):
         version, _, year = name.partition("-")
         if version.isdigit() and year.isdigit():
-            manifest = json.loads(fs.read_text(spark, f"{table_dir}/_commits/{name}"))
-            out.append(Commit(int(version), int(year), {int(y): f"{table_dir}/{p}" for y, p in manifest.items()}))
+            log = json.loads(fs.read_text(spark, f"{table_dir}/_commits/{name}"))
+            folders = {int(y): f"{table_dir}/{p}" for y, p in log["folders"].items()}
+            out.append(Commit(int(version), int(year), folders, log["state"]))
     return sorted(out, key=lambda c: c.version)
 
 
@@ -65,24 +68,33 @@ def _obs_year() -> F.Column:
     return F.floor(F.col("YEARMODA") / 10000).cast("int")
 
 
+def contents(rows: DataFrame) -> dict[int, list]:
+    """By yearly file, its observation years with their row counts and a hash of their rows, in one small grouped job."""
+    content = F.sum(F.xxhash64(*WEATHER_COLUMNS).cast("decimal(38,0)")).cast("string")
+    found: dict[int, list] = {}
+    for r in rows.groupBy("src_year", _obs_year().alias("y")).agg(F.count(F.lit(1)).alias("n"), content.alias("content")).collect():
+        found.setdefault(r["src_year"], []).append([r["y"], r["n"], r["content"]])
+    return {year: sorted(years) for year, years in found.items()}
+
+
 def merge_file(
     spark: SparkSession,
     table_dir: str,
     rows: DataFrame,
     src_year: int,
     done: list[Commit] | None = None,
-    touched: list[int] | None = None,
+    state: list | None = None,
 ) -> list[Commit]:
     """Upsert one file's rows into the table and commit; returns the commit log including the new merge.
 
-    ``touched`` lists the observation years of the file's rows when already known.
+    ``state`` is what :func:`contents` says about the file, when already known.
     """
     done = committed(spark, table_dir) if done is None else done
     version = (done[-1].version + 1) if done else 1
     manifest = dict(done[-1].manifest) if done else {}
     rows = rows.select(*WEATHER_COLUMNS)
-    if touched is None:
-        touched = sorted(r["y"] for r in rows.select(_obs_year().alias("y")).distinct().collect())
+    state = contents(rows).get(src_year, []) if state is None else state
+    touched = [year for year, _, _ in state]
     held = _read(spark, [manifest[y] for y in touched if y in manifest])
     merged = latest_per_key(held.unionByName(rows), KEY, "ingested_at").select(*WEATHER_COLUMNS)
     attempt = commits.new_attempt()
@@ -91,28 +103,28 @@ def merge_file(
     for y in touched:
         manifest[y] = f"{table_dir}/{folder}/obs_year={y}"
     relative = {str(y): p[len(table_dir) + 1:] for y, p in sorted(manifest.items())}
-    fs.write_marker(spark, f"{table_dir}/_commits/{version}-{src_year}", json.dumps(relative))
-    return [*done, Commit(version, src_year, manifest)]
+    fs.write_marker(spark, f"{table_dir}/_commits/{version}-{src_year}", json.dumps({"folders": relative, "state": state}))
+    return [*done, Commit(version, src_year, manifest, state)]
 
 
 def upsert_files(spark: SparkSession, weather: DataFrame, table_dir: str) -> DataFrame:
-    """Merge every yearly file of ``weather`` not merged yet, in ascending ``src_year`` order; return the table.
+    """Merge every yearly file of ``weather`` that is new or has changed, in ascending ``src_year`` order; return the table.
 
     Rows whose YEARMODA is not a real date from 2009-01-01 to 2018-12-31 are not merged. The commit log is read
     once at the start; this run's own commits are appended to it as they are written.
     """
     valid = weather.where(period_date("YEARMODA").isNotNull())
-    # Which observation years each file touches, for all files in one small grouped job.
-    touched: dict[int, list[int]] = {}
-    for r in valid.select("src_year", _obs_year().alias("y")).distinct().collect():
-        touched.setdefault(r["src_year"], []).append(r["y"])
+    states = contents(valid)
     done = committed(spark, table_dir)
-    merged_years = {c.src_year for c in done}
-    for year in sorted(touched):
-        if year in merged_years:
-            continue
-        rows = valid.where(F.col("src_year") == year)
-        done = merge_file(spark, table_dir, rows, year, done, sorted(touched[year]))
+    merged = {c.src_year: c.state for c in done}
+    waiting = [year for year in sorted(states) if merged.get(year) != states[year]]
+    if waiting:
+        # The files to merge are laid out by year once, so that each merge reads its own rows only.
+        staged = f"{table_dir}/staged/{commits.new_attempt()}"
+        valid.where(F.col("src_year").isin(waiting)).withColumn("file", F.col("src_year")).write.partitionBy("file").parquet(staged)
+    for year in waiting:
+        rows = spark.read.schema(WEATHER_SCHEMA).parquet(f"{staged}/file={year}")
+        done = merge_file(spark, table_dir, rows, year, done, states[year])
     return current_table(spark, table_dir, done)
 
 

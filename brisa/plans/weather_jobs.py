@@ -111,9 +111,11 @@ FROM weather_raw WHERE src_year BETWEEN 2014 AND 2018 AND TEMP < 10.0
 
 
 def _day_report(spark: SparkSession, rows: DataFrame, out_dir: str) -> DataFrame:
+    table = fresh_dir(spark, "day_report")
+    write_table(rows, table)  # keeps every text exactly; CSV can't tell the text \\N from null
+    rows = spark.read.schema(DAY_REPORT_SCHEMA).parquet(table).select(*DAY_REPORT_COLUMNS)
     write_ordered_csv(rows, out_dir, "src_year", ["YEARMODA", "STNCDE"])
-    back = read_csv_output(spark, out_dir, DAY_REPORT_SCHEMA)
-    return back.select(*DAY_REPORT_COLUMNS)
+    return rows
 
 
 def hot_days_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brisa.functions.weather import SENTINELS, is_measured, period_date
+from brisa.functions.weather import SENTINELS, is_measured, period_date, utc_date
 from brisa.operators.dedupe import current_rows
 from brisa.operators.runs import day_runs
 from brisa.operators.splits import keyed_split
@@ -144,7 +144,7 @@ def late_arrivals_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records per (yearly file, year described), whether that is a late or early delivery, and the longest delay."""
     weather = read_weather(spark, base_dir).select("src_year", "YEARMODA", "ingested_at")
     obs_year = F.floor(F.col("YEARMODA") / 10000).cast("int")
-    delay = F.datediff(F.to_date("ingested_at"), period_date("YEARMODA"))
+    delay = F.datediff(utc_date(F.col("ingested_at")), period_date("YEARMODA"))
     agg = weather.groupBy("src_year", obs_year.alias("obs_year")).agg(
         F.count(F.lit(1)).alias("rows"), F.max(delay).cast("int").alias("max_delay_days")
     )

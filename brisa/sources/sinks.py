@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-# CSV settings under which text round trips exactly: a null marker distinct from the empty string, and
-# timestamps with microseconds.
-CSV_OPTIONS = {"nullValue": "\\N", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# CSV settings under which text keeps its outer spaces, null stays apart from the empty string, and timestamps keep their
+# microseconds. Only the text \\N itself can not be told from null.
+CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def _csv_writer(df: DataFrame, mode: str):

@@ -2,40 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from brisa.functions.weather import SENTINELS, in_period
 from brisa.session import fresh_dir
 from brisa.sources.tables import WEATHER_COLUMNS, WEATHER_SCHEMA, table_path
 from brisa.streaming.common import read_batches, read_stream, run_to_end, write_batch, write_batch_parts
 
-PRCP_CODE = SENTINELS["PRCP"]
-
-
-def _distinct_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Drop repeated records within one input partition (a bounded split of a micro-batch) before the shuffle."""
-    frames = [pdf for pdf in batches if not pdf.empty]
-    if frames:
-        yield pd.concat(frames, ignore_index=True).drop_duplicates()
-
-
-def _latest_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Keep, within one input partition, the best record of each station-day (see :func:`_rank`)."""
-    frames = [pdf for pdf in batches if not pdf.empty]
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True)
-    pdf = pdf.assign(_has=pdf["PRCP"].notna(), _p=pdf["PRCP"].fillna(0.0))
-    pdf = pdf.sort_values(["STNCDE", "YEARMODA", "ts", "_has", "_p"], kind="stable")
-    yield pdf.drop_duplicates(["STNCDE", "YEARMODA"], keep="last").drop(columns=["_has", "_p"])
-
-
 def weather_stream_ingest(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -49,10 +23,7 @@ def weather_stream_ingest(
     """
     out_dir = out_dir or fresh_dir(spark, "weather_stream")
     stream = read_stream(spark, table_path(base_dir, "weather_raw"), WEATHER_SCHEMA, max_files_per_trigger)
-    # Copies within a split are dropped before the shuffle, so a record repeated very often reaches the state
-    # partition of its key once per split rather than once per copy.
-    local = stream.mapInPandas(_distinct_in_partition, WEATHER_SCHEMA)
-    distinct = local.dropDuplicates(WEATHER_COLUMNS)
+    distinct = stream.dropDuplicates(WEATHER_COLUMNS)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         marked = batch.withColumn("_valid", in_period("YEARMODA")).persist()
@@ -69,61 +40,7 @@ def weather_stream_ingest(
 
 # --- daily rainfall with corrections -------------------------------------------------------------------------------
 
-_CHANGE_SCHEMA = T.StructType(
-    [
-        T.StructField("YEARMODA", T.IntegerType()),
-        T.StructField("d_total", T.DoubleType()),
-        T.StructField("d_stations", T.LongType()),
-    ]
-)
-_STATE_SCHEMA = T.StructType([T.StructField("ts", T.LongType()), T.StructField("prcp", T.DoubleType())])
-
-
-def _contribution(prcp: float | None) -> float | None:
-    """The rain a station-day adds to its day's total, or None when it adds nothing."""
-    if prcp is None or pd.isna(prcp) or prcp == PRCP_CODE or prcp <= 0:
-        return None
-    return float(prcp)
-
-
-def _rank(ts: int | None, prcp: float | None) -> tuple:
-    """Order of two records of one station-day: later load first, then (on a tie) the larger PRCP, null lowest.
-
-    This is the order the batch operator uses for records carrying PRCP, so both settle ties alike.
-    """
-    if ts is None:
-        return (-1,)
-    return (ts, prcp is not None, prcp if prcp is not None else 0.0)
-
-
-def _latest_station_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the latest record of one station-day; emit the change it makes to its day's total.
-
-    A record replaces the held one only when it ranks strictly higher, so replays and exact repeats change nothing.
-    A change is emitted as a retraction of the old contribution plus the new one.
-    """
-    yearmoda = int(key[1])
-    held_ts, held_prcp = (None, None)
-    if state.exists:
-        held_ts, held_prcp = state.get
-    best_ts, best_prcp = held_ts, held_prcp
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        # The batch's best record by (ts, PRCP present, PRCP), picked with one vectorised sort.
-        ranked = pdf.assign(_has=pdf["PRCP"].notna(), _p=pdf["PRCP"].fillna(0.0))
-        top = ranked.sort_values(["ts", "_has", "_p"], kind="stable").iloc[-1]
-        ts, p = int(top["ts"]), (float(top["PRCP"]) if bool(top["_has"]) else None)
-        if _rank(ts, p) > _rank(best_ts, best_prcp):
-            best_ts, best_prcp = ts, p
-    if _rank(best_ts, best_prcp) == _rank(held_ts, held_prcp):
-        return
-    state.update((best_ts, best_prcp))
-    old, new = _contribution(held_prcp) if held_ts is not None else None, _contribution(best_prcp)
-    d_total = (new or 0.0) - (old or 0.0)
-    d_stations = (new is not None) - (old is not None)
-    if d_total != 0.0 or d_stations != 0:
-        yield pd.DataFrame({"YEARMODA": [yearmoda], "d_total": [d_total], "d_stations": [d_stations]})
+LATEST_SCHEMA = "STNCDE int, YEARMODA int, best struct<ts: bigint, prcp: double>"
 
 
 def rainfall_stream_daily(
@@ -132,26 +49,23 @@ def rainfall_stream_daily(
     """Daily precipitation totals maintained from a stream, where a later-loaded record of a station-day replaces
     the earlier one (a 99.99 code replaced by a measurement included).
 
-    The state holds one small record per station-day, keyed by (STNCDE, YEARMODA) and spread over the state
-    partitions. Each micro-batch appends the changes to the daily totals to ``<out>/changes``; the totals are the
-    sum of the changes per day, and a day is listed while it has at least one contributing station.
+    The stream keeps the latest record of each station-day (of two loaded at once, the larger PRCP; null is lowest) and
+    appends those that a micro-batch changed to ``<out>/latest``. Reading folds them to one record per station-day again
+    and adds these up by day. A day is listed while at least one station contributes to it.
     """
     out_dir = out_dir or fresh_dir(spark, "rainfall_stream")
     stream = read_stream(spark, table_path(base_dir, "weather_raw"), WEATHER_SCHEMA, max_files_per_trigger)
-    rows = stream.where(in_period("YEARMODA")).select("STNCDE", "YEARMODA", F.unix_micros("ingested_at").alias("ts"), "PRCP")
-    # Each split keeps only its best record per station-day before the shuffle to the state.
-    rows = rows.mapInPandas(_latest_in_partition, "STNCDE int, YEARMODA int, ts bigint, PRCP double")
-    changes = rows.groupBy("STNCDE", "YEARMODA").applyInPandasWithState(
-        _latest_station_day, _CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    run_to_end(changes, lambda b, i: write_batch(b, f"{out_dir}/changes", i), f"{out_dir}/checkpoint")
-    return daily_totals(read_batches(spark, f"{out_dir}/changes", _CHANGE_SCHEMA))
+    loaded = F.struct(F.unix_micros("ingested_at").alias("ts"), F.col("PRCP").alias("prcp"))
+    latest = stream.where(in_period("YEARMODA")).groupBy("STNCDE", "YEARMODA").agg(F.max(loaded).alias("best"))
+    run_to_end(latest, lambda b, i: write_batch(b, f"{out_dir}/latest", i), f"{out_dir}/checkpoint", output_mode="update")
+    return daily_totals(read_batches(spark, f"{out_dir}/latest", LATEST_SCHEMA))
 
 
-def daily_totals(changes: DataFrame) -> DataFrame:
-    """Fold the change records into ``YEARMODA, total_prcp, stations``."""
-    totals = changes.groupBy("YEARMODA").agg(F.sum("d_total").alias("total_prcp"), F.sum("d_stations").alias("stations"))
-    return totals.where(F.col("stations") > 0).select("YEARMODA", "total_prcp", F.col("stations").cast("bigint"))
+def daily_totals(latest: DataFrame) -> DataFrame:
+    """Fold station-day records into ``YEARMODA, total_prcp, stations``."""
+    current = latest.groupBy("STNCDE", "YEARMODA").agg(F.max("best").alias("best")).select("YEARMODA", "best.prcp")
+    wet = current.where((F.col("prcp") > 0) & (F.col("prcp") != SENTINELS["PRCP"]))
+    return wet.groupBy("YEARMODA").agg(F.sum("prcp").alias("total_prcp"), F.count(F.lit(1)).alias("stations"))
 
 
 def _sql() -> tuple[str, str]:
