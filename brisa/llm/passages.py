@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brisa.llm.filters import seen_twice
+from brisa.llm.filters import CountFilter, seen_twice
 from brisa.llm.storage import free_name, stored
 from brisa.llm.words import BASE, mix, run_hashes, run_owner, slices, text_bytes, word_hashes, word_spans
 from brisa.sources.tables import read_table
@@ -49,24 +49,41 @@ def anchors_of(window: int):
     return run
 
 
+def held_runs(hashes: np.ndarray, bounds: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each run's content, and one of the run in its own document."""
+    first, last, n = hashes[bounds[:-1]], hashes[bounds[1:] - 1], np.diff(bounds).astype(np.uint64)
+    content = mix(first * BASE + last + n)
+    return content, mix(content * BASE + owner)
+
+
 def repeated_runs(window: int, shared):
-    """A row per run whose anchor was seen more than once, with the hashes of its windows."""
+    """A row per run whose anchor was seen more than once."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             hashes, at, text, bounds, anchors = runs(batch.column(2), window)
+            begin = bounds[:-1]
+            content, held = held_runs(hashes, bounds, batch.column(0).to_numpy().view(np.uint64)[text[begin]])
             take = np.flatnonzero(shared.value.levels(anchors) > 0)
-            a, b = bounds[take], bounds[take + 1]
-            whole = mix(hashes[a] * BASE + hashes[b - 1] + (b - a).astype(np.uint64))
-            inside = np.zeros(len(hashes) + 1, np.int64)
-            inside[a] += 1
-            inside[b] -= 1
-            listed = pa.ListArray.from_arrays(
-                pa.array(np.append(0, np.cumsum(b - a)).astype(np.int32)), pa.array(hashes[np.cumsum(inside)[:-1] > 0].view(np.int64)))
-            owner = pa.array(text[a])
-            columns = [batch.column(0).take(owner), batch.column(1).take(owner), pa.array(anchors[take].view(np.int64)),
-                       pa.array(whole.view(np.int64)), pa.array(at[a]), pa.array(b - a), listed]
-            yield pa.RecordBatch.from_arrays(columns, ["row_key", "rank", "anchor", "run", "start", "n", "windows"])
+            owner = pa.array(text[begin[take]])
+            values = [x[take].view(np.int64) for x in (anchors, content, held, at[begin], np.diff(bounds))]
+            columns = [batch.column(0).take(owner), batch.column(1).take(owner), *map(pa.array, values)]
+            yield pa.RecordBatch.from_arrays(columns, ["row_key", "rank", "anchor", "run", "held", "start", "windows"])
+
+    return run
+
+
+def windows_of(window: int, wanted):
+    """The single windows of the runs in the filter ``wanted``."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            hashes, at, text, bounds, _ = runs(batch.column(2), window)
+            _, held = held_runs(hashes, bounds, batch.column(0).to_numpy().view(np.uint64)[text[bounds[:-1]]])
+            take = np.flatnonzero(np.repeat(wanted.value.levels(held) > 0, np.diff(bounds)))
+            owner = pa.array(text[take])
+            columns = [batch.column(0).take(owner), batch.column(1).take(owner), pa.array(at[take]), pa.array(hashes[take].view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["row_key", "rank", "start", "window"])
 
     return run
 
@@ -111,20 +128,20 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
     row_key = F.xxhash64(F.col("doc_id").cast("long"), "text")
     shared = spark.sparkContext.broadcast(seen_twice(docs.select("text").mapInArrow(anchors_of(window), "anchor long")))
-    found = stored(
-        docs.select(row_key.alias("row_key"), rank.alias("rank"), "text").mapInArrow(
-            repeated_runs(window, shared), "row_key long, rank long, anchor long, run long, start long, n long, windows array<long>"),
-        "repeated-runs",
-    )
+    texts = docs.select(row_key.alias("row_key"), rank.alias("rank"), "text")
+    schema = "row_key long, rank long, anchor long, run long, held long, start long, windows long"
+    found = stored(texts.mapInArrow(repeated_runs(window, shared), schema), "repeated-runs")
     first = stored(found.groupBy("anchor", "run").agg(F.min("rank").alias("first")), "first-runs")
-    whole = found.drop("windows").join(first, ["anchor", "run"]).where("rank > first")
-    whole = whole.select("row_key", "start", F.col("n").alias("windows"))
+    whole = found.drop("held").join(first, ["anchor", "run"]).where("rank > first").select("row_key", "start", "windows")
 
-    differ = first.groupBy("anchor").count().where("count > 1").select("anchor")
-    single = found.join(first.join(differ, "anchor"), ["anchor", "run"]).where("rank = first").select("row_key", "rank", "start", F.posexplode("windows").alias("k", "window"))
+    differ = first.join(first.groupBy("anchor").count().where("count > 1").select("anchor"), "anchor")
+    left = found.select("anchor", "run", "rank", "held").join(differ, ["anchor", "run"]).where("rank = first")
+    wanted = spark.sparkContext.broadcast(CountFilter(29, probes=3).build(left.select("held", F.lit(1).alias("count"))))
+    single = texts.mapInArrow(windows_of(window, wanted), "row_key long, rank long, start long, window long")
+    single = stored(single, "single-windows")
     earliest = single.groupBy("window").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first < last")
     partial = single.join(earliest, "window").where("rank > first")
-    partial = partial.select("row_key", (F.col("start") + F.col("k")).alias("start"), F.lit(1).cast("long").alias("windows"))
+    partial = partial.select("row_key", "start", F.lit(1).cast("long").alias("windows"))
 
     spans = whole.unionByName(partial).groupBy(F.col("row_key").alias(key))
     spans = spans.agg(F.collect_set(F.struct("start", "windows")).alias(spans_name))
