@@ -3,8 +3,8 @@
 An item seen c times is inserted once for each level 1 ... 1 + floor(log_base(c)). Its level is read back by probing
 level after level until one is missing, so a count is known up to a factor ``base`` and is never underestimated. With
 every count 1 it is a plain membership filter. All bits of an item lie in one segment, so each segment is filled by one
-task from a stream of items, and the driver only joins the finished segments. The size is set by the caller and does not
-depend on the number of items; more items make false hits more frequent.
+task from a stream of items, and the driver only joins the finished segments. A filter has about 64 bits per item up to a
+limit set by the caller, which bounds what is broadcast; beyond it, more items make false hits more frequent.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brisa.llm.storage import stored
 from brisa.llm.words import mix
 
 SEGMENT_BITS = 8  # 256 segments
@@ -74,7 +75,10 @@ class CountFilter:
             yield pa.RecordBatch.from_pydict({"segment": pa.array([k], pa.int32()), "bits": [bits.tobytes()]})
 
     def build(self, counted: DataFrame) -> CountFilter:
-        """The filter holding every row of ``counted``: a 64-bit item and how often it was seen."""
+        """The filter holding every row of ``counted``, a stored table: a 64-bit item and how often it was seen."""
+        log2_bits = min(self.log2_bits, max(16, (64 * counted.count()).bit_length()))
+        if log2_bits < self.log2_bits:
+            return CountFilter(log2_bits, self.probes, self.base).build(counted)
         item, count = counted.columns
         rows = counted.select(F.col(item).cast("long").alias("item"), F.col(count).cast("long").alias("count"))
         dealt = rows.repartition(64, F.shiftrightunsigned("item", 64 - SEGMENT_BITS))
@@ -86,10 +90,10 @@ class CountFilter:
 
 
 def seen_twice(items: DataFrame, log2_bits: int = 29) -> CountFilter:
-    """A membership filter (64 MB) of the 64-bit values that occur in two rows or more of a one-column frame.
+    """A membership filter (64 MB at most) of the 64-bit values that occur in two rows or more of a one-column frame.
 
     It only saves work: rows that it lets through by mistake are sorted out by the exact steps that follow.
     """
     item = items.columns[0]
     counted = items.groupBy(item).count().where("count > 1").select(item, F.lit(1).alias("count"))
-    return CountFilter(log2_bits, probes=3).build(counted)
+    return CountFilter(log2_bits, probes=3).build(stored(counted, "seen-twice"))

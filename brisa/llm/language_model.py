@@ -108,6 +108,8 @@ def language_scores(docs: DataFrame, held_out: Column, log2_bits: int = LOG2_BIT
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, rare array<long>"
     found = docs.mapInArrow(scored(model, frequent, n_tokens, n_words), schema)
     found = stored(found.withColumn("row", F.monotonically_increasing_id()), "text-scores")
+    model.destroy()
+    frequent.destroy()
     rare = found.select("row", F.explode("rare").alias("item")).join(words, "item", "left")
     rare = rare.groupBy("row").agg(
         F.count("count").alias("more_known"),

@@ -188,6 +188,7 @@ def shingle_classes(docs: DataFrame, size: int = 5, threshold: float = 0.8, *oth
     shared = spark.sparkContext.broadcast(seen_twice(docs.select("text").mapInArrow(keys_of(size, threshold), "key long")))
     schema = ", ".join(f"`{c}` long" for c in names) + ", set_id long, n_shingles long, keys array<long>, shingles binary"
     sets = stored(docs.mapInArrow(sets_of(size, threshold, shared, names), schema), "shingle-sets")
+    shared.destroy()
 
     keyed = sets.where("keys is not null").select("set_id", F.explode("keys").alias("key"))
     agreed = keyed.groupBy("key").agg(F.min("set_id").alias("group"), F.max("set_id").alias("last")).where("group < last")

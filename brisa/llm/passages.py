@@ -131,14 +131,17 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     texts = docs.select(row_key.alias("row_key"), rank.alias("rank"), "text")
     schema = "row_key long, rank long, anchor long, run long, held long, start long, windows long"
     found = stored(texts.mapInArrow(repeated_runs(window, shared), schema), "repeated-runs")
+    shared.destroy()
     first = stored(found.groupBy("anchor", "run").agg(F.min("rank").alias("first")), "first-runs")
     whole = found.drop("held").join(first, ["anchor", "run"]).where("rank > first").select("row_key", "start", "windows")
 
     differ = first.join(first.groupBy("anchor").count().where("count > 1").select("anchor"), "anchor")
     left = found.select("anchor", "run", "rank", "held").join(differ, ["anchor", "run"]).where("rank = first")
-    wanted = spark.sparkContext.broadcast(CountFilter(29, probes=3).build(left.select("held", F.lit(1).alias("count"))))
+    left = stored(left.select("held", F.lit(1).alias("count")), "held-runs")
+    wanted = spark.sparkContext.broadcast(CountFilter(29, probes=3).build(left))
     single = texts.mapInArrow(windows_of(window, wanted), "row_key long, rank long, start long, window long")
     single = stored(single, "single-windows")
+    wanted.destroy()
     earliest = single.groupBy("window").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first < last")
     partial = single.join(earliest, "window").where("rank > first")
     partial = partial.select("row_key", "start", F.lit(1).cast("long").alias("windows"))
