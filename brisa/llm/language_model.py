@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brisa.llm.filters import CountFilter
-from brisa.llm.storage import stored
+from brisa.llm.storage import bound_batches, stored
 from brisa.llm.words import mix, slices, word_hashes
 from brisa.sources.tables import read_table
 
@@ -94,6 +94,7 @@ def language_scores(docs: DataFrame, held_out: Column, log2_bits: int = LOG2_BIT
     A null or empty text is an end alone. With nothing to learn from, every token has probability 1.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), held_out.alias("held_out"), F.col("text").cast("string").alias("text"))
     counts = docs.where("not held_out").select("text").mapInArrow(counted, "order int, item long, count long")
     counts = counts.groupBy("order", "item").agg(F.sum("count").alias("count")).where("order = 1 or count > 1")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from brisa.llm.components import components
 from brisa.llm.filters import seen_twice
-from brisa.llm.storage import free_name, stored
+from brisa.llm.storage import bound_batches, free_name, stored
 from brisa.llm.words import BASE, mix, run_hashes, slices, word_hashes
 from brisa.sources.tables import read_table
 
@@ -183,6 +183,7 @@ def shingle_classes(docs: DataFrame, size: int = 5, threshold: float = 0.8, *oth
     a class of their own. A null doc_id gets a class like any other row, but never names one that has another id.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     names = ["doc_id", *others]
     docs = docs.select(*(F.col(c).cast("long").alias(c) for c in names), F.col("text").cast("string").alias("text"))
     shared = spark.sparkContext.broadcast(seen_twice(docs.select("text").mapInArrow(keys_of(size, threshold), "key long")))

@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brisa.llm.storage import bound_batches
 from brisa.llm.words import slices, text_bytes, word_hashes, word_spans
 from brisa.sources.tables import read_table
 
@@ -169,6 +170,7 @@ def packed(docs: DataFrame, tokenizer_json: str, length: int = LENGTH, open_wind
     Each token is in exactly one piece. ``tokenizer_json`` is the text of a tokenizer file. Repeated rows are packed
     each; other columns are not read.
     """
+    bound_batches(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brisa.llm.filters import CountFilter, seen_twice
-from brisa.llm.storage import free_name, stored
+from brisa.llm.storage import bound_batches, free_name, stored
 from brisa.llm.words import BASE, mix, run_hashes, run_owner, slices, text_bytes, word_hashes, word_spans
 from brisa.sources.tables import read_table
 
@@ -123,6 +123,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     larger than any id, and rows with one id never cut each other. Columns of ``docs`` named like an added one are replaced.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     docs = docs.drop("n_words", "n_removed").withColumn("text", F.col("text").cast("string"))
     key, spans_name = free_name(docs, "row_key"), free_name(docs, "spans")
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))

@@ -1,11 +1,22 @@
-"""Intermediate tables in the shared work folder."""
+"""Intermediate tables in the shared work folder, and the size of what tasks hand to Python."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from brisa.session import fresh_dir
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of 4 MB instead of 64 MB, unless the session has its own setting.
+
+    Spark and each Python worker hold a batch more than once. The setting stays, as frames are computed later.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "4m")
+
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` to a new folder below ``spark.checkpoint.dir`` and read it back.
