@@ -1,15 +1,15 @@
 """Toxicity categories from a chain of linear classifiers.
 
-The categories are predicted one after another. Each is a logistic regression on the words of a text that tell toxic
-from other labelled texts best, and on the probabilities of the categories before it. In training, those probabilities come from models fitted on the other folds,
-so a later model meets earlier predictions of the quality that it will meet on unseen text.
+The categories are predicted one after another. Each is a logistic regression on the words and word beginnings that tell
+toxic from other labelled texts best, and on the probabilities of the categories before it. Beginnings let a model know
+inflected and compound forms that no labelled text has. In training, the earlier probabilities come from models fitted on
+the other folds, so a later model meets earlier predictions of the quality that it will meet on unseen text.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +20,9 @@ from brisa.sources.tables import read_table
 LABELLED = 20_000  # labelled documents that a chain is fitted on, at most
 FOLDS = 3
 WORDS = r"\p{L}+"
+BEGINNINGS = (3, 4, 5, 7)  # letters
 MIN_DOCUMENTS = 5  # labelled documents that a word must occur in to count
-VOCABULARY = 1000  # words that the models weigh
+VOCABULARY = 2000  # words and beginnings that the models weigh
 
 # Kinds of abuse and English words typical of them. A toxic document belongs to the kinds whose words it uses; the last
 # category holds every toxic document, whatever its language and words.
@@ -30,12 +31,19 @@ CONTEMPT = ["disgusting", "pathetic", "stupid", "worthless"]
 CATEGORIES = {"insult": INSULTS, "contempt": CONTEMPT, "toxic": None}
 
 
+def with_tokens(rows: DataFrame) -> DataFrame:
+    """Adds ``tokens``: the distinct words of ``text`` in lower case, and their beginnings, marked by a hyphen."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORDS), F.lit(0)))
+    parts = lambda w: F.array(w, *(F.concat(F.substring(w, 1, n), F.lit("-")) for n in BEGINNINGS))
+    return rows.withColumn("tokens", F.array_distinct(F.flatten(F.transform(words, parts))))
+
+
 class ToxicityChain:
     """Predicts ``categories`` in turn; ``fit`` learns from a frame with a ``text`` and a 0/1 column for each category."""
 
     def __init__(self, categories: list[str]):
         self.categories = categories
-        self.words: list[Transformer] = []
+        self.words: CountVectorizerModel | None = None
         self.models: list[LogisticRegressionModel | None] = []
 
     @staticmethod
@@ -59,21 +67,20 @@ class ToxicityChain:
     def telling_words(tokens: DataFrame, category: str) -> list[str]:
         """The words whose share of documents differs most between texts in and not in ``category``, in standard errors."""
         total, inside = tokens.agg(F.count("*"), F.sum(category)).first()
-        words = tokens.select(category, F.explode(F.array_distinct("tokens")).alias("word"))
+        words = tokens.select(category, F.explode("tokens").alias("word"))
         words = words.groupBy("word").agg(F.count("*").alias("n"), F.sum(category).alias("hits")).where(F.col("n") >= MIN_DOCUMENTS)
         share, base = F.col("n") / total, inside / total
         differs = F.abs(F.col("hits") - F.col("n") * base) / F.sqrt(F.col("n") * base * (1 - base) * (1 - share) + 1)
         return [r.word for r in words.orderBy(differs.desc(), "word").limit(VOCABULARY).collect()]
 
     def fit(self, labelled: DataFrame) -> ToxicityChain:
-        split = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=WORDS, gaps=False)
         seen = labelled.agg(F.min(self.categories[-1]), F.max(self.categories[-1])).first()
-        words = self.telling_words(split.transform(labelled), self.categories[-1]) if seen[0] != seen[1] else []
+        words = self.telling_words(with_tokens(labelled), self.categories[-1]) if seen[0] != seen[1] else []
         if not words:
             self.models = [None] * len(self.categories)
             return self
-        self.words = [split, CountVectorizerModel.from_vocabulary(words, "tokens", "words").setBinary(True)]
-        rows = self.words[1].transform(split.transform(labelled))
+        self.words = CountVectorizerModel.from_vocabulary(words, "tokens", "words").setBinary(True)
+        rows = self.words.transform(with_tokens(labelled))
         rows = rows.select("words", *self.categories, F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).alias("fold"))
         for number, category in enumerate(self.categories):
             rows = stored(self.assembled(rows, number).coalesce(labelled.sparkSession.sparkContext.defaultParallelism), "labelled-words")
@@ -89,8 +96,8 @@ class ToxicityChain:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Adds ``p0``, ``p1``, ... to a frame with a non-null ``text``: the probabilities of the categories."""
         kept = rows.columns
-        for step in self.words:
-            rows = step.transform(rows)
+        if self.words:
+            rows = self.words.transform(with_tokens(rows))
         for number, model in enumerate(self.models):
             rows = self.with_probability(rows if model is None else self.assembled(rows, number), model, f"p{number}")
         return rows.select(*kept, *(f"p{k}" for k in range(len(self.models))))
