@@ -61,7 +61,7 @@ class ToxicityChain:
         seen = rows.agg(F.min(category), F.max(category)).first()
         if seen[0] == seen[1]:
             return None
-        return LogisticRegression(labelCol=category, regParam=3e-5, maxIter=40, rawPredictionCol="raw", standardization=False).fit(rows)
+        return LogisticRegression(labelCol=category, regParam=3e-4, maxIter=40, rawPredictionCol="raw", standardization=False).fit(rows)
 
     @staticmethod
     def telling_words(tokens: DataFrame, category: str) -> list[str]:
