@@ -9,13 +9,13 @@ part, and that part's content is a key under which both appear. Unrelated texts
 in almost every part, so frequent passages do not bring them together. Within such a group of candidates a T-occurrence
 search runs over an inverted index of the shingles: the short lists are merged, texts that can still reach the needed
 overlap are probed in the long lists by binary search, and the exact similarity decides. Large groups are searched in
-pairs of blocks of bounded size.
+pairs of blocks of bounded size. Shingles are compared by the upper 48 bits of their hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ from brisa.llm.words import BASE, mix, run_hashes, slices, word_hashes
 from brisa.sources.tables import read_table
 
 BLOCK = 2000  # texts of one side of a block pair
+TURNS = 6  # a text is in several groups; the groups are searched in turns, so that fewer copies of it are on disk at once
 LONG_LIST_WEIGHT = 1.0  # cost of a probe against that of merging a list entry; higher: fewer lists count as long
 
 
@@ -80,6 +81,17 @@ def part_keys(shingles: np.ndarray, threshold: float) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
+def to_bytes(shingles: np.ndarray) -> bytes:
+    """The upper 48 bits of each shingle: enough to tell the shingles of two texts apart, in three quarters of the space."""
+    return (shingles >> np.uint64(16)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def from_bytes(content: bytes) -> np.ndarray:
+    padded = np.zeros((len(content) // 6, 8), np.uint8)
+    padded[:, :6] = np.frombuffer(content, np.uint8).reshape(-1, 6)
+    return padded.reshape(-1).view("<u8")
+
+
 def keys_of(size: int, threshold: float):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -107,7 +119,7 @@ def sets_of(size: int, threshold: float, shared, names: list[str]):
                 own = own[shared.value.levels(own) > 0]
                 known.add(number)
                 keys.append(own.view(np.int64) if len(own) else None)
-                contents.append(shingles.tobytes() if len(own) else None)
+                contents.append(to_bytes(shingles) if len(own) else None)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[: len(names)], pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
                  pa.array(keys, pa.list_(pa.int64())), pa.array(contents, pa.binary())],
@@ -156,7 +168,7 @@ def linked_in_group(threshold: float):
 
     def run(group: pa.Table) -> pa.Table:
         ids = group.column("set_id").to_numpy()
-        index = ShingleIndex([np.frombuffer(x.as_py(), np.uint64) for x in group.column("shingles")], threshold)
+        index = ShingleIndex([from_bytes(x.as_py()) for x in group.column("shingles")], threshold)
         left, a, b = np.ones(len(ids), bool), [], []
         for seed in range(len(ids)):
             if not left[seed]:
@@ -199,9 +211,12 @@ def shingle_classes(docs: DataFrame, size: int = 5, threshold: float = 0.8, *oth
     pairs = members.join(blocks, "group").select("group", "set_id", own.alias("own"), other.alias("other"))
     pairs = pairs.select("group", "set_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     content = sets.where("shingles is not null").groupBy("set_id").agg(F.first("shingles").alias("shingles"))
-    links = pairs.join(content, "set_id").groupBy("group", "i", "j").applyInArrow(linked_in_group(threshold), "a long, b long")
+    found = []
+    for turn in range(TURNS):
+        groups = pairs.where(F.pmod(F.xxhash64("group", "i", "j"), F.lit(TURNS)) == turn).join(content, "set_id").groupBy("group", "i", "j")
+        found.append(stored(groups.applyInArrow(linked_in_group(threshold), "a long, b long"), "shingle-links"))
 
-    labels = components(links).withColumnRenamed("node", "set_id")
+    labels = components(reduce(DataFrame.unionByName, found)).withColumnRenamed("node", "set_id")
     rooted = sets.select(*names, "set_id", "n_shingles").join(labels, "set_id", "left")
     rooted = rooted.select(*names, "n_shingles", F.coalesce("component", "set_id").alias("root"))
     smallest = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brisa.session import fresh_dir
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -22,11 +23,16 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` to a new folder below ``spark.checkpoint.dir`` and read it back.
 
     The rows then survive lost executors, are computed once however often they are used, and the planner knows their
-    size, so it broadcasts them only if they are small.
+    size, so it broadcasts them only if they are small. What was shuffled for them is removed at once.
     """
     spark = frame.sparkSession
     path = fresh_dir(spark, f"llm-{name}")
-    frame.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before) if before else spark.conf.unset(FREE_SHUFFLES)
     return spark.read.schema(frame.schema).parquet(path)
 
 
