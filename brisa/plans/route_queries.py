@@ -12,6 +12,7 @@ from brisa.operators.relational import add_and_keep
 from brisa.operators.topk import top_k
 from brisa.session import fresh_dir
 from brisa.sources import commits
+from brisa.sources.files import read_lines
 from brisa.sources.sinks import write_bucketed, write_table
 from brisa.sources.tables import read_routes, spread
 
@@ -57,13 +58,25 @@ def route_count_job(spark: SparkSession, base_dir: str, out_dir: str | None = No
     The counts are written once as a Parquet table; the per-bucket 'line<TAB>n' text outputs (sorted by line, lines
     with no city in a separate output) are made from it, and the table is returned.
     """
-    out_dir = out_dir or fresh_dir(spark, "route_count")
-    route_counts(spark, base_dir).write.parquet(f"{out_dir}/table")
+    return _deliver_routes(spark, route_counts(spark, base_dir), out_dir or fresh_dir(spark, "route_count"))
+
+
+def _deliver_routes(spark: SparkSession, counts: DataFrame, out_dir: str) -> DataFrame:
+    counts.write.parquet(f"{out_dir}/table")
     counts = spark.read.parquet(f"{out_dir}/table")
     write_bucketed(counts, f"{out_dir}/text", "line", "bucket", "n")
     return counts
 
 
+def route_count_of_files(spark: SparkSession, text_path: str, out_dir: str | None = None) -> DataFrame:
+    """The route count job over plain text files: ``text_path`` is a file, a folder or a pattern.
+
+    Lines end at LF, CR or CR LF. Outputs are those of :func:`route_count_job`.
+    """
+    counts = counting.route_counts(read_lines(spark, text_path).withColumnRenamed("value", "line"))
+    return _deliver_routes(spark, counts, out_dir or fresh_dir(spark, "route_count"))
+
+
 def route_departure_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per routing city: its bucket, its route rows and its distinct raw lines."""
     counts = counting.line_counts(read_routes(spark, base_dir).select("line"))

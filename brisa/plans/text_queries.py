@@ -11,6 +11,7 @@ from brisa.operators.relational import add_and_keep
 from brisa.operators.sketches import approx_distinct
 from brisa.operators.topk import top_k_global
 from brisa.session import fresh_dir
+from brisa.sources.files import read_lines
 from brisa.sources.sinks import write_counts
 from brisa.sources.tables import read_text, spread
 
@@ -51,13 +52,25 @@ def pair_count_job(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 
     The text output is made from the written table, so the counting runs once.
     """
-    out_dir = out_dir or fresh_dir(spark, "pair_count")
-    pair_counts(spark, base_dir).write.parquet(f"{out_dir}/table")
+    return _deliver_pairs(spark, pair_counts(spark, base_dir), out_dir or fresh_dir(spark, "pair_count"))
+
+
+def _deliver_pairs(spark: SparkSession, counts: DataFrame, out_dir: str) -> DataFrame:
+    counts.write.parquet(f"{out_dir}/table")
     counts = spark.read.parquet(f"{out_dir}/table")
     write_counts(counts, f"{out_dir}/text", "pair", "n")
     return counts
 
 
+def pair_count_of_files(spark: SparkSession, text_path: str, out_dir: str | None = None) -> DataFrame:
+    """The pair count job over plain text files: ``text_path`` is a file, a folder or a pattern.
+
+    Lines end at LF, CR or CR LF. Outputs are those of :func:`pair_count_job`.
+    """
+    counts = counting.pair_counts(spread(read_lines(spark, text_path)))
+    return _deliver_pairs(spark, counts, out_dir or fresh_dir(spark, "pair_count"))
+
+
 def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Occurrences of each token over all lines and the number of lines holding it."""
     return counting.token_counts(spread(read_text(spark, base_dir).select("value")))
