@@ -50,9 +50,9 @@ def anchors_of(window: int):
 
 
 def held_runs(hashes: np.ndarray, bounds: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each run's content, and one of the run in its own document."""
-    first, last, n = hashes[bounds[:-1]], hashes[bounds[1:] - 1], np.diff(bounds).astype(np.uint64)
-    content = mix(first * BASE + last + n)
+    """A hash of each run's content, which covers all its windows and their places, and one of the run in its own document."""
+    place = np.arange(len(hashes)) - np.repeat(bounds[:-1], np.diff(bounds))
+    content = mix(np.add.reduceat(mix(hashes + place.astype(np.uint64) * BASE), bounds[:-1]))
     return content, mix(content * BASE + owner)
 
 

@@ -35,5 +35,15 @@ def test_every_repeated_window_goes(odd_docs, window):
     assert unchanged <= set(rows)
 
 
+def test_long_periodic_runs_that_differ_in_the_middle(spark):
+    """Invented tables of one repeated value: runs with equal ends and lengths, but another value between them."""
+    rows = []
+    for k in range(40):
+        texts = [[f"v{k}"] * 20 + [middle] + [f"v{k}"] * 20 for middle in ("7", "8")]
+        rows += [(3 * k + i, " ".join(text)) for i, text in enumerate([*texts, texts[1][9:32]])]
+    found = passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, r.n_words, r.n_removed, words(r.text)) for r in found), key=str) == expected(rows, 13)
+
+
 def test_no_documents(no_docs):
     assert passages.without_repeats(no_docs).count() == 0
