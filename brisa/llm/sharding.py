@@ -1,9 +1,10 @@
 """Splitting documents into shards of nearly equal bytes, with equal texts kept together.
 
 The groups are balanced by Karmarkar-Karp differencing: the two partial partitions with the largest spread are combined,
-the fullest parts of one with the emptiest of the other, until one partition is left. Each bucket of groups is
-differenced by its own task. The buckets' partitions have a tiny spread, and one last small task combines them in the
-same way. A group larger than a fraction of a shard, such as a page copied millions of times, is first split by doc_id.
+the fullest parts of one with the emptiest of the other, until one partition is left. Groups that stand out are placed
+first, by one task. All others are dealt into buckets, each differenced by its own task. A bucket starts from its share
+of the loads placed first, so that its groups fill the gaps. A group larger than a fraction of a shard, such as a
+page copied millions of times, is split by doc_id.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from brisa.sources.tables import read_table
 
 SHARDS = 40
 BUCKET_GROUPS = 10_000
+MOST_LARGE = 200_000  # groups placed first, at any input size
 ROW_BYTES = 16  # counted for each row besides its text
 
 
@@ -56,24 +58,34 @@ def differencing(loads: np.ndarray) -> np.ndarray:
     return result.reshape(n, k)
 
 
-def split_bucket(shards: int):
+def place_large(shards: int):
+    """Shards of the groups that are placed first."""
+
     def run(groups: pa.Table) -> pa.Table:
         groups = groups.sort_by([("bytes", "descending"), ("group", "ascending"), ("piece", "ascending")])
         loads = np.zeros((len(groups), shards), np.int64)
         loads[:, 0] = groups.column("bytes").to_numpy()
-        return groups.append_column("part", pa.array(differencing(loads)[:, 0]))
+        return groups.append_column("shard", pa.array(differencing(loads)[:, 0], pa.int32()))
 
     return run
 
 
-def combine_buckets(shards: int):
-    def run(sums: pa.Table) -> pa.Table:
-        buckets, row = np.unique(sums.column("bucket").to_numpy(), return_inverse=True)
-        loads = np.zeros((len(buckets), shards), np.int64)
-        loads[row, sums.column("part").to_numpy()] = sums.column("bytes").to_numpy()
-        shard = differencing(loads).ravel()
-        numbers = np.repeat(buckets, shards), np.tile(np.arange(shards), len(buckets)), shard
-        return pa.table({name: pa.array(x, pa.int64()) for name, x in zip(("bucket", "part", "shard"), numbers)})
+def fill_bucket(placed: np.ndarray, rest: int):
+    """Shards of a bucket's groups, given the bytes ``placed`` in each shard before and those of all buckets, ``rest``."""
+    shards = len(placed)
+
+    def run(groups: pa.Table) -> pa.Table:
+        groups = groups.sort_by([("bytes", "descending"), ("group", "ascending"), ("piece", "ascending")])
+        sizes = groups.column("bytes").to_numpy()
+        loads = np.zeros((len(groups) + 1, shards), np.int64)
+        loads[1:, 0] = sizes
+        # Each bucket starts at another shard, so that what they leave uneven doesn't add up in one.
+        order = np.roll(np.arange(shards), groups.column("bucket")[0].as_py() % shards)
+        loads[0] = placed[order] * (sizes.sum() / rest)
+        part = differencing(loads)
+        shard_of = np.empty(shards, np.int32)
+        shard_of[part[0]] = order
+        return groups.drop_columns("bucket").append_column("shard", pa.array(shard_of[part[1:, 0]]))
 
     return run
 
@@ -82,7 +94,7 @@ def shard_places(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``doc_id``, ``size`` (bytes), ``text_crc32``, ``shard`` and ``slot`` (0, 1, ... in the shard) for each row.
 
     A row counts its text's UTF-8 bytes (null: none) and 16 more. Equal texts share a shard, as long as together they
-    take at most a quarter of a shard; larger groups are split into pieces of about that size. Rows with a null doc_id
+    take at most a quarter of one; larger groups are split into pieces of about a quarter of a shard. Rows with a null doc_id
     are placed like others. An empty input gives no rows.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -94,20 +106,25 @@ def shard_places(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     whole = rows.groupBy("group").agg(F.sum("size").alias("bytes"))
     total, n_groups = whole.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.count("*")).first()
     # Fewer than 4 * shards groups can be larger than a quarter of a shard, so this table is small at any input size.
-    large = whole.where(F.col("bytes") * 4 * shards > total).select(
+    huge = whole.where(F.col("bytes") * 4 * shards > total).select(
         "group", F.ceil(F.col("bytes") * 4 * shards / max(total, 1)).alias("pieces"))
-    rows = rows.join(F.broadcast(large), "group", "left").withColumn(
+    rows = rows.join(F.broadcast(huge), "group", "left").withColumn(
         "piece", F.coalesce(F.pmod("draw", "pieces"), F.lit(0))).drop("pieces")
 
+    # A bucket evens out groups up to its own part of a shard. What is larger than a quarter of that goes first.
     buckets = max(1, -(-n_groups // BUCKET_GROUPS))
-    groups = rows.groupBy("group", "piece").agg(F.sum("size").alias("bytes"))
-    groups = groups.withColumn("bucket", F.pmod(F.xxhash64("group", "piece"), F.lit(buckets)))
-    parts = groups.groupBy("bucket").applyInArrow(split_bucket(shards), "group long, piece long, bytes long, bucket long, part long")
-    parts = stored(parts, "shard-parts")
-    sums = parts.groupBy("bucket", "part").agg(F.sum("bytes").alias("bytes"))
-    final = sums.groupBy().applyInArrow(combine_buckets(shards), "bucket long, part long, shard long")
-    groups = parts.join(final, ["bucket", "part"]).select("group", "piece", F.col("shard").cast("int").alias("shard"))
-    placed = rows.join(groups, ["group", "piece"]).drop("piece")
+    limit = total / min(4 * shards * buckets, MOST_LARGE)
+    groups = stored(rows.groupBy("group", "piece").agg(F.sum("size").alias("bytes")), "shard-groups")
+    schema = "group long, piece long, bytes long, shard int"
+    large = stored(groups.where(F.col("bytes") > limit).groupBy().applyInArrow(place_large(shards), schema), "shard-large")
+    loads = np.zeros(shards, np.int64)
+    for shard, size in large.groupBy("shard").agg(F.sum("bytes")).collect():
+        loads[shard] = size
+    small = groups.where(F.col("bytes") <= limit).withColumn("bucket", F.pmod(F.xxhash64("group", "piece"), F.lit(buckets)))
+    small = small.groupBy("bucket").applyInArrow(fill_bucket(loads, total - int(loads.sum())), schema)
+    large = F.broadcast(large.drop("bytes"))
+    others = rows.join(large, ["group", "piece"], "left_anti").join(small.drop("bytes"), ["group", "piece"])
+    placed = rows.join(large, ["group", "piece"]).unionByName(others).drop("piece")
 
     # Slots count up through chunks of a shard: offsets of the chunks, then row numbers within each.
     placed = stored(placed.withColumn("chunk", F.pmod("draw", F.lit(buckets))), "shard-rows")

@@ -41,3 +41,13 @@ def test_even_bytes_with_a_huge_group(spark, monkeypatch):
     mean = sum(size.values()) / 8
     assert max(size.values()) - min(size.values()) < 0.01 * mean
     assert all(len(s) == 1 or group[k] > mean / 4 for k, s in shards.items())
+
+
+def test_even_bytes_with_a_long_text_among_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "BUCKET_GROUPS", 200)
+    docs = spark.range(4000).selectExpr(
+        "id as doc_id", "if(id = 0, repeat('long ', 30000), concat('t', cast(id as string), repeat('x', cast(id % 800 as int)))) as text")
+    size = defaultdict(int)
+    for r in sharding.shard_places(docs, 8).collect():
+        size[r.shard] += r.size
+    assert max(size.values()) - min(size.values()) < 0.01 * sum(size.values()) / 8
