@@ -3,8 +3,8 @@
 The groups are balanced by Karmarkar-Karp differencing: the two partial partitions with the largest spread are combined,
 the fullest parts of one with the emptiest of the other, until one partition is left. Groups that stand out are placed
 first, by one task. All others are dealt into buckets, each differenced by its own task. A bucket starts from its share
-of the loads placed first, so that its groups fill the gaps. A group larger than a fraction of a shard, such as a
-page copied millions of times, is split by doc_id.
+of the loads placed first, so that its groups fill the gaps. Only a group larger than a whole shard, such as a page
+copied millions of times, is split, by doc_id.
 """
 
 from __future__ import annotations
@@ -94,7 +94,7 @@ def shard_places(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``doc_id``, ``size`` (bytes), ``text_crc32``, ``shard`` and ``slot`` (0, 1, ... in the shard) for each row.
 
     A row counts its text's UTF-8 bytes (null: none) and 16 more. Equal texts share a shard, as long as together they
-    take at most a quarter of one; larger groups are split into pieces of about a quarter of a shard. Rows with a null doc_id
+    are no larger than one; larger groups are split into pieces of about a quarter of a shard. Rows with a null doc_id
     are placed like others. An empty input gives no rows.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -105,8 +105,8 @@ def shard_places(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     rows = stored(rows.withColumn("draw", F.xxhash64("doc_id", "group")), "shard-sizes")
     whole = rows.groupBy("group").agg(F.sum("size").alias("bytes"))
     total, n_groups = whole.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.count("*")).first()
-    # Fewer than 4 * shards groups can be larger than a quarter of a shard, so this table is small at any input size.
-    huge = whole.where(F.col("bytes") * 4 * shards > total).select(
+    # Fewer groups than shards can be larger than a shard, so this table is small at any input size.
+    huge = whole.where(F.col("bytes") * shards > total).select(
         "group", F.ceil(F.col("bytes") * 4 * shards / max(total, 1)).alias("pieces"))
     rows = rows.join(F.broadcast(huge), "group", "left").withColumn(
         "piece", F.coalesce(F.pmod("draw", "pieces"), F.lit(0))).drop("pieces")

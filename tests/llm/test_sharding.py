@@ -51,3 +51,14 @@ def test_even_bytes_with_a_long_text_among_many_buckets(spark, monkeypatch):
     for r in sharding.shard_places(docs, 8).collect():
         size[r.shard] += r.size
     assert max(size.values()) - min(size.values()) < 0.01 * sum(size.values()) / 8
+
+
+def test_copies_that_fit_into_a_shard_stay_together(spark):
+    docs = spark.range(4000).selectExpr(
+        "id as doc_id", "if(id < 150, repeat('copy ', 200), concat('t', cast(id as string), repeat('x', cast(id % 800 as int)))) as text")
+    size, shards = defaultdict(int), defaultdict(set)
+    for r in sharding.shard_places(docs, 8).collect():
+        size[r.shard] += r.size
+        shards[r.text_crc32].add(r.shard)
+    assert all(len(s) == 1 for s in shards.values())
+    assert max(size.values()) - min(size.values()) < 0.01 * sum(size.values()) / 8
