@@ -1,15 +1,17 @@
 """Scoring texts with a word bigram model held in a log-frequency Bloom filter.
 
-Counts of words and word pairs go into one filter of fixed size, quantised by powers of 1.5, and the filter is broadcast
-to the workers. A word's probability mixes how often it followed the word before it with how often it occurs at all;
-both counts come from repeated membership probes. Pairs seen once are left out, as usual for such models. Next to the
-model's score, a plain add-one score from exact word counts is given. For it the most frequent words, which make up most
+Counts of words and of pairs seen more than once, quantised by powers of 1.5, go into filters of bounded size that are broadcast to the
+workers. The items are dealt to as many filters as they need, and a worker reads one filter after the other. A word's
+probability mixes how often it followed the word before it with how often it occurs at all; both counts come from
+repeated membership probes. Next to the model's score, a plain add-one score from exact word counts is given. For it the most frequent words, which make up most
 of any text, are looked up in a small broadcast table and all other words through a join.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +23,11 @@ from brisa.llm.storage import bound_batches, stored
 from brisa.llm.words import mix, slices, word_hashes
 from brisa.sources.tables import read_table
 
-LOG2_BITS = 29  # 64 MB: about 30 million counted items at fewer than 2% false hits
+LOG2_BITS = 29  # 64 MB for each filter
 PROBES = 4
+COUNT_BASE = 1.5
+LEVEL_BITS = 12  # of a filter for each level of an item, for fewer than 1% false hits
+TURN_SLICES = 32  # slices of text for which a worker goes through several filters
 FREQUENT = 100_000
 PAIR_WEIGHT = 0.6
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text, and for the place before its first word
@@ -53,22 +58,44 @@ def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def scored(model, frequent, n_tokens: int, n_words: int):
+def levels_in(filters: list, asked: list[np.ndarray]) -> list[np.ndarray]:
+    """The levels of several arrays of items. Of more than one filter, a worker holds only one at a time."""
+    found = [np.zeros(len(items), np.int64) for items in asked]
+    for number, shared in enumerate(filters):
+        # ``value`` would keep each filter in memory until the task ends.
+        counts = shared.load_from_path(shared._path) if len(filters) > 1 and shared._path else shared.value
+        for items, levels in zip(asked, found):
+            mine = (items >> np.uint64(1)) % np.uint64(len(filters)) == number
+            levels[mine] = counts.levels(items[mine])
+        del counts
+    return found
+
+
+def with_counts(batches: Iterable[pa.RecordBatch], filters: list) -> Iterator[tuple]:
+    """Slices of texts with their tokens, and how often each token, the one before it and both together were seen."""
+    count_of = CountFilter(0, base=COUNT_BASE).count_of
+    for turn in batched(slices(batches, "text"), TURN_SLICES if len(filters) > 1 else 1):
+        split = [tokens(batch.column(2)) for batch in turn]
+        single = [np.unique(items) for items, _, _ in split]
+        pairs = [np.unique(pair(before, items)) for items, before, _ in split]
+        levels = levels_in(filters, single + pairs)
+        for k, (batch, (items, before, bounds)) in enumerate(zip(turn, split)):
+            known, together = count_of(levels[k]), count_of(levels[len(turn) + k])
+            which = np.searchsorted(single[k], items)
+            context = known[np.searchsorted(single[k], before)]
+            together = np.minimum(together[np.searchsorted(pairs[k], pair(before, items))], context)
+            together = np.where(context >= 2, together, 0)
+            yield batch, items, bounds, single[k], which, known[which], context, together
+
+
+def scored(filters: list, frequent, n_tokens: int, n_words: int):
     """The model's score of each text, and what exact counts say about its frequent words; other words are listed."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, (words, exact) = model.value, frequent.value
-        for batch in slices(batches, "text"):
-            items, before, bounds = tokens(batch.column(2))
-            single, which = np.unique(items, return_inverse=True)
-            known = counts.count_of(counts.levels(single))
-            pairs, which_pair = np.unique(pair(before, items), return_inverse=True)
-            together = counts.count_of(counts.levels(pairs))[which_pair]
-            context = known[np.minimum(np.searchsorted(single, before), len(single) - 1)] if len(items) else known
-            together = np.minimum(np.where(context >= 2, together, 0), context)
-            seen = together / np.maximum(context, 1)
-            alone = (known[which] + 1) / (n_tokens + n_words + 1)
-            score = np.log10(PAIR_WEIGHT * seen + (1 - PAIR_WEIGHT * (together > 0)) * alone)
+        words, exact = frequent.value
+        for batch, items, bounds, single, which, known, context, together in with_counts(batches, filters):
+            alone = (known + 1) / (n_tokens + n_words + 1)
+            score = np.log10(PAIR_WEIGHT * together / np.maximum(context, 1) + (1 - PAIR_WEIGHT * (together > 0)) * alone)
 
             place = np.minimum(np.searchsorted(words, single), max(len(words) - 1, 0))
             hit = words[place] == single if len(words) else np.zeros(len(single), bool)
@@ -104,13 +131,18 @@ def language_scores(docs: DataFrame, held_out: Column, log2_bits: int = LOG2_BIT
     top = words.orderBy(F.desc("count"), "item").limit(FREQUENT)
     rows = top.toPandas().sort_values("item", key=lambda x: x.to_numpy().view(np.uint64))
     frequent = spark.sparkContext.broadcast((rows["item"].to_numpy(np.int64).view(np.uint64), rows["count"].to_numpy(np.float64)))
-    model = spark.sparkContext.broadcast(CountFilter(log2_bits, PROBES, base=1.5).build(counts.select("item", "count")))
+    levels = F.sum(1 + F.floor(F.log("count") / math.log(COUNT_BASE) + 1e-9))
+    n_filters = max(1, -(-(counts.agg(levels).first()[0] or 0) * LEVEL_BITS // (1 << log2_bits)))
+    filters = []
+    for number in range(n_filters):
+        part = counts.where(F.shiftrightunsigned("item", 1) % n_filters == number).select("item", "count")
+        filters.append(spark.sparkContext.broadcast(CountFilter(log2_bits, PROBES, COUNT_BASE).build(part)))
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, rare array<long>"
-    found = docs.mapInArrow(scored(model, frequent, n_tokens, n_words), schema)
+    found = docs.mapInArrow(scored(filters, frequent, n_tokens, n_words), schema)
     found = stored(found.withColumn("row", F.monotonically_increasing_id()), "text-scores")
-    model.destroy()
-    frequent.destroy()
+    for shared in (*filters, frequent):
+        shared.destroy()
     rare = found.select("row", F.explode("rare").alias("item")).join(words, "item", "left")
     rare = rare.groupBy("row").agg(
         F.count("count").alias("more_known"),

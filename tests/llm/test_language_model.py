@@ -1,6 +1,7 @@
 """Exact counts behind the language model, and its scores on unseen text."""
 
 import math
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -33,5 +34,14 @@ def test_word_order_counts(spark):
     assert scores[100] > scores[101] + 20
 
 
+def test_more_items_than_a_filter_holds(spark):
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(1000)}" for _ in range(60)) for _ in range(100)]
+    docs = spark.createDataFrame([*enumerate(texts), *enumerate(texts[:60], 100)], "doc_id long, text string")
+    small, large = ({r.doc_id: r.score for r in language_model.language_scores(
+        docs, F.col("doc_id").between(60, 99), log2_bits=bits).where("held_out").collect()} for bits in (14, 24))
+    assert len(large) == 40 and all(abs(small[i] - large[i]) < 0.1 * abs(large[i]) for i in large)
+
+
 def test_no_documents(no_docs):
     assert language_model.language_scores(no_docs, F.lit(False), log2_bits=20).count() == 0
