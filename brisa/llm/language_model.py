@@ -1,6 +1,6 @@
 """Scoring texts with a word bigram model held in a log-frequency Bloom filter.
 
-Counts of words and of pairs seen more than once, quantised by powers of 1.5, go into filters of bounded size that are broadcast to the
+Counts of all words and word pairs, quantised by powers of 1.5, go into filters of bounded size that are broadcast to the
 workers. The items are dealt to as many filters as they need, and a worker reads one filter after the other. A word's
 probability mixes how often it followed the word before it with how often it occurs at all; both counts come from
 repeated membership probes. Next to the model's score, a plain add-one score from exact word counts is given. For it the most frequent words, which make up most
@@ -84,7 +84,6 @@ def with_counts(batches: Iterable[pa.RecordBatch], filters: list) -> Iterator[tu
             which = np.searchsorted(single[k], items)
             context = known[np.searchsorted(single[k], before)]
             together = np.minimum(together[np.searchsorted(pairs[k], pair(before, items))], context)
-            together = np.where(context >= 2, together, 0)
             yield batch, items, bounds, single[k], which, known[which], context, together
 
 
@@ -124,7 +123,7 @@ def language_scores(docs: DataFrame, held_out: Column, log2_bits: int = LOG2_BIT
     bound_batches(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), held_out.alias("held_out"), F.col("text").cast("string").alias("text"))
     counts = docs.where("not held_out").select("text").mapInArrow(counted, "order int, item long, count long")
-    counts = counts.groupBy("order", "item").agg(F.sum("count").alias("count")).where("order = 1 or count > 1")
+    counts = counts.groupBy("order", "item").agg(F.sum("count").alias("count"))
     counts = stored(counts, "ngram-counts")
     words = counts.where("order = 1").select("item", "count")
     n_tokens, n_words = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()

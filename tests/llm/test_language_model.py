@@ -43,5 +43,13 @@ def test_more_items_than_a_filter_holds(spark):
     assert len(large) == 40 and all(abs(small[i] - large[i]) < 0.1 * abs(large[i]) for i in large)
 
 
+def test_pairs_seen_once_count(spark):
+    order = [f"w{i}" for i in range(50)]
+    rows = [(0, " ".join(order)), (100, " ".join(order)), (101, " ".join(order[::-1]))]
+    scores = {r.doc_id: r.score for r in language_model.language_scores(
+        spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 100, log2_bits=20).collect()}
+    assert scores[100] > scores[101] + 20
+
+
 def test_no_documents(no_docs):
     assert language_model.language_scores(no_docs, F.lit(False), log2_bits=20).count() == 0
