@@ -3,7 +3,7 @@
 Counts of all words and word pairs, quantised by powers of 1.5, go into filters of bounded size that are broadcast to the
 workers. The items are dealt to as many filters as they need, and a worker reads one filter after the other. A word's
 probability mixes how often it followed the word before it with how often it occurs at all; both counts come from
-repeated membership probes. Next to the model's score, a plain add-one score from exact word counts is given. For it the most frequent words, which make up most
+repeated membership probes. After a word that was never seen, only the latter counts. Next to the model's score, a plain add-one score from exact word counts is given. For it the most frequent words, which make up most
 of any text, are looked up in a small broadcast table and all other words through a join.
 """
 
@@ -94,7 +94,7 @@ def scored(filters: list, frequent, n_tokens: int, n_words: int):
         words, exact = frequent.value
         for batch, items, bounds, single, which, known, context, together in with_counts(batches, filters):
             alone = (known + 1) / (n_tokens + n_words + 1)
-            score = np.log10(PAIR_WEIGHT * together / np.maximum(context, 1) + (1 - PAIR_WEIGHT * (together > 0)) * alone)
+            score = np.log10(PAIR_WEIGHT * together / np.maximum(context, 1) + (1 - PAIR_WEIGHT * (context > 0)) * alone)
 
             place = np.minimum(np.searchsorted(words, single), max(len(words) - 1, 0))
             hit = words[place] == single if len(words) else np.zeros(len(single), bool)

@@ -51,5 +51,16 @@ def test_pairs_seen_once_count(spark):
     assert scores[100] > scores[101] + 20
 
 
+def test_unseen_pairs_get_what_seen_ones_leave(spark):
+    """All counts are 1, which the filter keeps exactly: 51 tokens, all different."""
+    order = [f"w{i}" for i in range(50)]
+    rows = [(0, " ".join(order)), (100, " ".join(order[::-1])), (101, "new w7")]
+    scores = {r.doc_id: r.score for r in language_model.language_scores(
+        spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 100, log2_bits=20).collect()}
+    alone, unknown = 2 / 103, 1 / 103
+    assert math.isclose(scores[100], 51 * math.log10(0.4 * alone), rel_tol=1e-9)
+    assert math.isclose(scores[101], math.log10(0.4 * unknown) + math.log10(alone) + math.log10(0.4 * alone), rel_tol=1e-9)
+
+
 def test_no_documents(no_docs):
     assert language_model.language_scores(no_docs, F.lit(False), log2_bits=20).count() == 0
