@@ -51,3 +51,14 @@ def current_rows(weather: DataFrame, columns: Sequence[str] | None = None) -> Da
     valid = weather.where(period_date("YEARMODA").isNotNull())
     cur = latest_per_key(valid, KEY, "ingested_at", columns)
     return cur.withColumn("obs_date", period_date("YEARMODA"))
+
+
+def latest_values(weather: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``STNCDE``, ``YEARMODA``, ``obs_date`` and, column by column, the value loaded last for the station-day.
+
+    Where several rows were loaded at the same moment, each column takes its largest value, and is null only if all are.
+    Only real dates from 2009-01-01 to 2018-12-31 count.
+    """
+    picks = [F.max(F.struct("ingested_at", c)).getField(c).alias(c) for c in columns]
+    rows = weather.where(period_date("YEARMODA").isNotNull()).groupBy(*KEY).agg(*picks)
+    return rows.select(*KEY, period_date("YEARMODA").alias("obs_date"), *columns)

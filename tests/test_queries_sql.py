@@ -13,6 +13,8 @@ MODULES = [
     "brisa.plans.metric_queries",
     "brisa.plans.text_queries",
     "brisa.plans.route_queries",
+    "brisa.plans.route_network",
+    "brisa.plans.station_climate",
     "brisa.plans.upsert",
     "brisa.plans.model_queries",
 ]
