@@ -36,3 +36,17 @@ def checked_join(
     """
     small, fits = small_side(small, limit)
     return big.join(F.broadcast(small) if fits else small, on=on, how=how)
+
+
+def join_totals(rows: DataFrame, totals: DataFrame, on: str, n_rows: str, share: int = 1000) -> DataFrame:
+    """``rows`` joined with ``totals``, which has one row per key and says in ``n_rows`` how many of ``rows`` have that key.
+
+    Keys with more than one in ``share`` of all rows are fewer than ``share``, so their totals are broadcast and their rows
+    stay where they are; only rows of rarer keys are shuffled. ``totals`` is read several times: pass a stored frame.
+    """
+    limit = (totals.agg(F.sum(n_rows)).first()[0] or 0) / share
+    frequent = totals.where(F.col(n_rows) > limit).drop(n_rows)
+    rare = totals.where(F.col(n_rows) <= limit).drop(n_rows)
+    near = rows.join(F.broadcast(frequent), on)
+    far = rows.join(F.broadcast(frequent.select(on)), on, "left_anti").join(rare, on)
+    return near.unionByName(far)

@@ -69,14 +69,15 @@ def positive_score(col: str = "probability", index: int = 1) -> F.Column:
     return vector_to_array(col)[index]
 
 
+def logistic_regression(penalty: float = 0.0) -> LogisticRegression:
+    """Binary logistic regression with intercept on standardised features, unregularised unless given a ``penalty``."""
+    return LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=penalty, elasticNetParam=0.0,
+                              tol=1e-6, fitIntercept=True, standardization=True, threshold=0.5)
+
+
 def fit_logistic(train: DataFrame, features: Sequence[str] = LOGISTIC_FEATURES, label: str = "R") -> PipelineModel:
-    """Unregularised binary logistic regression with intercept on standardised features."""
-    stages = [
-        label_indexer(label),
-        VectorAssembler(inputCols=list(features), outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.0, elasticNetParam=0.0,
-                           tol=1e-6, fitIntercept=True, standardization=True, threshold=0.5),
-    ]
+    """The rain regression: label index, assembler and an unregularised :func:`logistic_regression`."""
+    stages = [label_indexer(label), VectorAssembler(inputCols=list(features), outputCol="features"), logistic_regression()]
     return Pipeline(stages=stages).fit(train)
 
 

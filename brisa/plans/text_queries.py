@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from brisa.functions.text import adjacent_pairs, pair_total, tokens, trimmed_line
 from brisa.operators import counting
+from brisa.operators.joins import join_totals
 from brisa.operators.relational import add_and_keep
 from brisa.operators.sketches import approx_distinct
 from brisa.operators.topk import top_k_global
@@ -161,3 +162,38 @@ def approx_distinct_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 PAIR_COUNT_JOB_SQL = PAIR_COUNTS_SQL
+
+
+def _stored(frame: DataFrame, name: str) -> DataFrame:
+    path = fresh_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
+def pair_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Neighbouring tokens with how often they stand together, how often chance would bring them together, and a t-score.
+
+    Set phrases have a high score. Pairs and both sides' totals are counted once and stored; very frequent tokens, which
+    begin or end a large share of all pairs, are joined by broadcast (:func:`brisa.operators.joins.join_totals`).
+    """
+    token = spread(read_text(spark, base_dir).select("value")).select(tokens("value").alias("t"))
+    rest = F.greatest(F.size("t") - 1, F.lit(0))
+    both = F.zip_with(F.slice("t", 1, rest), F.slice("t", 2, rest), lambda a, b: F.struct(a.alias("first"), b.alias("second")))
+    pairs = token.select(F.inline(both)).groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
+    pairs = _stored(pairs, "token-pairs")
+    for side in ("first", "second"):
+        totals = pairs.groupBy(side).agg(F.sum("n").alias(f"n_{side}"), F.count(F.lit(1)).alias("pairs"))
+        totals = _stored(totals, "token-totals")
+        pairs = join_totals(pairs, totals, side, "pairs")
+    total = totals.agg(F.sum("n_second")).first()[0] or 0
+    expected = F.col("n_first").cast("double") * F.col("n_second") / F.lit(float(total))
+    out = pairs.select("first", "second", "n", expected.alias("expected"))
+    return out.withColumn("t_score", (F.col("n") - F.col("expected")) / F.sqrt("n"))
+
+
+PAIR_COLLOCATIONS_SQL = LINE_TOKENS_SQL + """
+, p AS (SELECT unnest(list_transform(range(1, len(tokens)), lambda i: {'a': tokens[i], 'b': tokens[i + 1]})) AS p FROM t),
+c AS (SELECT p.a AS first, p.b AS second, count(*) AS n FROM p GROUP BY ALL),
+e AS (SELECT *, sum(n) OVER (PARTITION BY first) * sum(n) OVER (PARTITION BY second) / sum(n) OVER () AS expected FROM c)
+SELECT first, second, n, CAST(expected AS DOUBLE) AS expected, (n - expected) / sqrt(n) AS t_score FROM e
+"""

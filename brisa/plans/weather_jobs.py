@@ -18,7 +18,7 @@ from brisa.operators.relational import sql
 from brisa.sources.files import read_years
 from brisa.session import fresh_dir
 from brisa.sources import commits, fs
-from brisa.sources.sinks import CSV_OPTIONS, read_csv_output, write_csv, write_ordered_csv, write_table
+from brisa.sources.sinks import CSV_OPTIONS, read_csv_output, unmark_text, write_csv, write_ordered_csv, write_table
 from brisa.sources.tables import WEATHER_COLUMNS, WEATHER_SCHEMA, read_weather
 
 # Yearly files covered by the daily reports.
@@ -173,8 +173,24 @@ def weather_clean_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     ``<out>/split=test``) with the 19 cleaned columns in order, so the imputation runs once and nothing is cached.
     The returned rows carry ``split`` as well.
     """
-    out_dir = out_dir or fresh_dir(spark, "weather_clean")
     weather = read_weather(spark, base_dir).where(F.col("src_year").between(2009, 2018))
+    return _deliver_clean(spark, weather, out_dir or fresh_dir(spark, "weather_clean"))
+
+
+def weather_clean_of_files(
+    spark: SparkSession, template: str, first: int = 2009, last: int = 2018, out_dir: str | None = None, years: list[int] | None = None
+) -> DataFrame:
+    """The cleaning job over raw yearly CSV files with a header, as :func:`write_csv` writes them.
+
+    ``template`` names a year's file or folder, as in ``/data/weather/{year}.csv``; a row's year is the one in that name.
+    Where files are missing, ``years`` lists the ones there are. Outputs are those of :func:`weather_clean_job`.
+    """
+    schema = T.StructType([f for f in WEATHER_SCHEMA.fields if f.name != "src_year"])
+    weather = read_years(spark, template, first, last, schema, options=CSV_OPTIONS, years=years)
+    return _deliver_clean(spark, weather, out_dir or fresh_dir(spark, "weather_clean"))
+
+
+def _deliver_clean(spark: SparkSession, weather: DataFrame, out_dir: str) -> DataFrame:
     write_csv(clean_weather(weather), out_dir, partition_by="split")
     parts = []
     for split in ("train", "test"):
@@ -287,7 +303,7 @@ def read_yearly_csv_text(spark: SparkSession, out_dir: str, years: list[int]) ->
     Malformed numbers become null instead of failing the read; declared types are restored column by column.
     """
     template = out_dir + "/src_year={year}"
-    text = read_years(spark, template, min(years), max(years), options=CSV_OPTIONS, years=years)
+    text = unmark_text(read_years(spark, template, min(years), max(years), options=CSV_OPTIONS, years=years))
     typed = []
     for field in WEATHER_SCHEMA.fields:
         if field.name == "src_year":

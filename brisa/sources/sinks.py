@@ -15,11 +15,26 @@ from pyspark.sql import types as T
 
 
 # CSV settings under which text keeps its outer spaces, null stays apart from the empty string, and timestamps keep their
-# microseconds. Only the text \\N itself can not be told from null.
+# microseconds. Null is written as \\N; a text that looks like it gets one more backslash, which reading takes off.
 CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
+def _text_columns(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+
+
+def mark_text(df: DataFrame) -> DataFrame:
+    """Text columns as they are written to CSV: what could be read as the null marker gets one more backslash."""
+    return df.withColumns({c: F.regexp_replace(c, r"^(\\+N)$", r"\\$1") for c in _text_columns(df)})
+
+
+def unmark_text(df: DataFrame) -> DataFrame:
+    """Undo :func:`mark_text` on text columns read from CSV."""
+    return df.withColumns({c: F.regexp_replace(c, r"^\\(\\+N)$", "$1") for c in _text_columns(df)})
+
+
 def _csv_writer(df: DataFrame, mode: str):
+    df = mark_text(df)
     writer = df.write.mode(mode).option("header", True)
     for key, value in CSV_OPTIONS.items():
         writer = writer.option(key, value)
@@ -31,7 +46,7 @@ def read_csv_output(spark: SparkSession, path: str, schema: T.StructType | str)
     reader = spark.read.option("header", True).schema(schema)
     for key, value in CSV_OPTIONS.items():
         reader = reader.option(key, value)
-    return reader.csv(path)
+    return unmark_text(reader.csv(path))
 
 
 def _by_range(df: DataFrame, n: int | None, *keys) -> DataFrame:

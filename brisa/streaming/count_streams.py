@@ -1,6 +1,6 @@
 """Streaming counts: identical route lines, adjacent text pairs and hourly departures per city.
 
-Each job runs a streaming aggregation in update mode: every micro-batch emits the keys whose count changed, with
+The line and pair jobs run a streaming aggregation in update mode: every micro-batch emits the keys whose count changed, with
 the new count, and appends them to ``<out>/changes``. Counts only grow, so the current count of a key is the largest
 one written for it. State and offsets live in ``<out>/checkpoint``; calling a job again with the same ``out_dir``
 resumes from there.
@@ -19,9 +19,6 @@ from brisa.session import fresh_dir
 from brisa.sources.tables import ROUTE_SCHEMA, TEXT_SCHEMA, table_path
 from brisa.streaming.common import read_batches, read_stream, run_to_end, write_batch
 
-# How late a route record may be logged and still count in its own hour.
-ROUTE_LATENESS = "3 days 1 hour"
-
 
 def _run_counts(counts: DataFrame, out_dir: str) -> None:
     run_to_end(counts, lambda b, i: write_batch(b, f"{out_dir}/changes", i), f"{out_dir}/checkpoint", output_mode="update")
@@ -56,29 +53,25 @@ def pair_count_stream(
 
 
 def route_hourly_window_counts(
-    spark: SparkSession,
-    base_dir: str,
-    out_dir: str | None = None,
-    max_files_per_trigger: int | None = None,
-    lateness: str = ROUTE_LATENESS,
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Route records per routing city and hour of ``logged_at`` (UTC), counting records up to ``lateness`` late.
+    """Route records per routing city and hour of ``logged_at`` (UTC), however late they arrive.
 
-    The watermark lets the state of an hour go once no record for it can still arrive, so the state stays bounded
-    by the hours inside the lateness span.
+    Each micro-batch counts its own records by hour and city and appends these partial counts exactly once; reading adds
+    them up. The counts kept are those tables, not stream state, so no hour is ever closed: files may come in any order,
+    and a record days behind the newest one still counts in its own hour.
     """
     out_dir = out_dir or fresh_dir(spark, "route_hourly")
     stream = read_stream(spark, table_path(base_dir, "route_lines"), ROUTE_SCHEMA, max_files_per_trigger)
     with_city = add_and_keep(stream, {"city": departure_city("line")}, lambda r: r["city"].isNotNull())
-    windowed = with_city.withWatermark("logged_at", lateness).groupBy(F.window("logged_at", "1 hour"), "city").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    flat = windowed.select(F.col("window.start").alias("window_start"), "city", "n")
-    _run_counts(flat, out_dir)
-    schema = T.StructType(
-        [T.StructField("window_start", T.TimestampType()), T.StructField("city", T.StringType()), T.StructField("n", T.LongType())]
-    )
-    return _latest(read_batches(spark, f"{out_dir}/changes", schema), ["window_start", "city"])
+    hours = with_city.select(F.window("logged_at", "1 hour")["start"].alias("window_start"), "city")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.groupBy("window_start", "city").agg(F.count(F.lit(1)).alias("n")), f"{out_dir}/hours", batch_id)
+
+    run_to_end(hours, sink, f"{out_dir}/checkpoint")
+    parts = read_batches(spark, f"{out_dir}/hours", "window_start timestamp, city string, n bigint")
+    return parts.groupBy("window_start", "city").agg(F.sum("n").alias("n"))
 
 
 def _sql() -> tuple[str, str, str]:

@@ -72,3 +72,14 @@ def test_clusters_keep_rows_without_a_rain_flag(spark, odd):
     used = model_queries.models.KMEANS_FEATURES
     complete = raw.where("split = 'train'").dropna(subset=used)
     assert profile == complete.count() > complete.where("R is not null").count()
+
+
+def test_csv_keeps_texts_that_look_like_the_null_marker(spark):
+    from brisa.session import fresh_dir
+    from brisa.sources.sinks import read_csv_output, write_csv
+
+    texts = ["\\N", "\\\\N", "\\\\\\N", "N", "", None, "\\n", " \\N", 'a"b\\N', "x,\\N"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    path = fresh_dir(spark, "csv-markers")
+    write_csv(rows, path)
+    assert [r.text for r in sorted(read_csv_output(spark, path, rows.schema).collect())] == texts

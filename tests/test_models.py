@@ -6,7 +6,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from brisa.operators import bayes, models
-from brisa.plans import model_queries
+from brisa.plans import model_queries, weather_jobs
 
 
 def test_bayes_golden(spark):
@@ -99,8 +99,8 @@ def test_forest_nodes_structure(spark, sf_mid):
 
 def test_kmeans_job_laws(spark, sf_mid):
     out = model_queries.kmeans_weather_job(spark, sf_mid).collect()
-    train, _ = model_queries.train_test(spark, sf_mid, models.KMEANS_FEATURES)
-    assert sum(r["train_rows"] for r in out) == train.count()
+    cleaned = weather_jobs.weather_clean_job(spark, sf_mid).where("split = 'train'")
+    assert sum(r["train_rows"] for r in out) == cleaned.dropna(subset=models.KMEANS_FEATURES).count()
     assignments = model_queries.kmeans_assignments(spark, sf_mid).limit(50).collect()
     assert all(0 <= a["cluster"] < 6 for a in assignments)
 

@@ -1,5 +1,6 @@
 """Streaming jobs fed in several micro-batches, stopped and resumed, compared with the batch answers."""
 
+import os
 import tempfile
 
 import pyarrow.parquet as pq
@@ -25,8 +26,6 @@ def _chunked_copy(src_dir, name, parts):
 
 
 def _release(paths, upto):
-    import os
-
     for path, chunk in paths[:upto]:
         if not os.path.exists(path):
             os.makedirs(os.path.dirname(path), exist_ok=True)
@@ -99,10 +98,15 @@ def test_route_and_pair_streams_match_batch(spark, sf_small):
     _same(got, text_queries.pair_counts(spark, sf_small))
 
 
-def test_hourly_windows_count_late_records(spark, sf_small):
+@pytest.mark.parametrize("order", ["ascending", "equal", "reversed"])
+def test_hourly_windows_count_late_records(spark, sf_small, order):
+    """Files are read by their times; whatever these say, every record counts in its own hour."""
     base, paths = _chunked_copy(sf_small, "route_lines", 6)
     out = tempfile.mkdtemp(prefix="brisa-out-")
     _release(paths, 6)
+    for k, (path, _) in enumerate(paths):
+        at = 1_700_000_000 + {"ascending": k, "equal": 0, "reversed": -k}[order] * 60
+        os.utime(path, (at, at))
     got = count_streams.route_hourly_window_counts(spark, base, out, max_files_per_trigger=1)
     from brisa.functions.routes import departure_city
 
