@@ -71,10 +71,10 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[first : int(bounds[-1])], bounds.astype(np.int64) - first
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, bounds: np.ndarray, spaces: bytes = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte and end of each word, and the number of the first word of each text (with the total at the end)."""
     inside = np.ones(len(data) + 1, bool)
-    inside[:-1] = ~np.isin(data, np.frombuffer(SPACES, np.uint8))
+    inside[:-1] = ~np.isin(data, np.frombuffer(spaces, np.uint8))
     inside[-1] = False
     before = np.zeros(len(data) + 1, bool)
     before[1:] = inside[:-1]
@@ -89,12 +89,15 @@ def word_hashes(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.n
     """A hash per word of all texts, and the bounds of each text's words. ``lower`` folds A-Z to a-z first."""
     data, bounds = text_bytes(column)
     starts, ends, first = word_spans(data, bounds)
-    if lower:
-        data = LOWER[data]
+    return span_hashes(LOWER[data] if lower else data, starts, ends), first
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of each span."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_CODES[data] * powers(BASE, len(data)), out=sums[1:])
     value = (sums[ends] - sums[starts]) * powers(BASE_INVERSE, len(data) + 1)[starts]
-    return mix(value + (ends - starts).astype(np.uint64)), first
+    return mix(value + (ends - starts).astype(np.uint64))
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
