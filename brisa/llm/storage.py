@@ -19,7 +19,7 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES, "4m")
 
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
+def stored(frame: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``frame`` to a new folder below ``spark.checkpoint.dir`` and read it back.
 
     The rows then survive lost executors, are computed once however often they are used, and the planner knows their
@@ -30,7 +30,7 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     before = spark.conf.get(FREE_SHUFFLES, None)
     spark.conf.set(FREE_SHUFFLES, "true")
     try:
-        frame.write.parquet(path)
+        frame.write.parquet(path, compression=compression)
     finally:
         spark.conf.set(FREE_SHUFFLES, before) if before else spark.conf.unset(FREE_SHUFFLES)
     return spark.read.schema(frame.schema).parquet(path)

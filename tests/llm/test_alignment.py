@@ -50,7 +50,8 @@ def plain(texts):
     for a, b, links, groups in documents:
         text = ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
         shared = sum(len(x) * len(y) for x, y in groups)
-        out.append((len(a), len(b), len(groups), len(links), shared, sum(counts[p] == best[p[0]] for p in links), sum(counts[p] for p in links), text))
+        worth = sum(counts[p] for p in links), sum(counts[p] == best[p[0]] for p in links)
+        out.append((len(a), len(b), len(groups), len(links), shared, text, *worth))
     return out
 
 
@@ -58,7 +59,7 @@ def plain(texts):
 def test_alignment_of_whole_texts(spark, odd_texts, part_pairs):
     texts = ODD + [t for t in odd_texts if len(t or "") < 6000]
     docs = spark.createDataFrame([(k, t, *[None] * 6) for k, t in enumerate(texts)], SCHEMA).repartition(3)
-    found = sorted(alignment.aligned(docs, alignment.read_tokenizers(), part_pairs).collect())
+    found = sorted(alignment.aligned(docs, alignment.read_tokenizers(), part_pairs=part_pairs).collect())
     for row, want, text in zip(found, plain(texts), texts):
         assert tuple(row)[1:] == want, repr(text)
     assert len(found) == len(texts)
