@@ -23,13 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brisa.llm.components import components
-from brisa.llm.filters import seen_twice
+from brisa.llm.filters import CountFilter
 from brisa.llm.storage import bound_batches, free_name, stored
 from brisa.llm.words import BASE, mix, run_hashes, slices, word_hashes
 from brisa.sources.tables import read_table
 
 BLOCK = 2000  # texts of one side of a block pair
-TURNS = 6  # a text is in several groups; the groups are searched in turns, so that fewer copies of it are on disk at once
+TURNS = 2  # a text is in several groups; the groups are searched in turns, so that fewer copies of it are on disk at once
+FILTER_BITS = 29  # log2; a filter that is too full lets through texts that share no key, which the join by key sorts out
 LONG_LIST_WEIGHT = 1.0  # cost of a probe against that of merging a list entry; higher: fewer lists count as long
 
 
@@ -59,10 +60,15 @@ def schemes(threshold: float) -> list[tuple[int, int, int]]:
     return out
 
 
-def part_keys(shingles: np.ndarray, threshold: float) -> np.ndarray:
-    """Keys of a set. Any two different sets that link have a key in common."""
+def keys_by_scheme(shingles: np.ndarray, threshold: float) -> list[tuple[np.ndarray, int]]:
+    """Keys of a set, and how many of them at least any set has too that differs and links. One entry per scheme.
+
+    The union with a linked set has at most len(shingles) / threshold shingles, and the two differ in a share of
+    1 - threshold of it. Each of these changes one part, all other parts agree.
+    """
     known = schemes(threshold)
     own = next(k for k, (upper, _, _) in enumerate(known) if len(shingles) <= upper)
+    most = int((1 - threshold) / threshold * len(shingles) + 1e-6)
     out = []
     for number in (own, own + 1) if len(shingles) / threshold + 1e-6 >= known[own][0] + 1 else (own,):
         _, differ, parts = known[number]
@@ -73,12 +79,27 @@ def part_keys(shingles: np.ndarray, threshold: float) -> np.ndarray:
         filled, begin = np.unique(part[order], return_index=True)
         content = np.zeros(parts, np.uint64)
         content[filled] = np.add.reduceat(mix(shingles[order]), begin)
-        if len(filled) > differ:  # then a linked set agrees in a part that isn't empty
-            content, number_of = content[filled], filled
-        else:
-            number_of = np.arange(parts)
-        out.append(mix(content + number_of.astype(np.uint64) * BASE + np.uint64(number + 1)))
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+        if len(filled) > differ:  # then a linked set agrees in parts that aren't empty
+            content, number_of, least = content[filled], filled, len(filled) - min(differ, most)
+        else:  # the other set may leave out its empty parts, so nothing is known but that one key is common
+            number_of, least = np.arange(parts), 1
+        keys = mix(content + number_of.astype(np.uint64) * BASE + np.uint64(number + 1))
+        out.append((keys, least))
+    return out
+
+
+def part_keys(shingles: np.ndarray, threshold: float) -> np.ndarray:
+    """Keys of a set. Any two different sets that link have a key in common."""
+    return np.concatenate([np.zeros(0, np.uint64), *(keys for keys, _ in keys_by_scheme(shingles, threshold))])
+
+
+def keys_to_search(shingles: np.ndarray, threshold: float, shared) -> np.ndarray:
+    """The keys that other sets have too. None of a scheme in which they are fewer than a link would leave."""
+    out = [np.zeros(0, np.uint64)]
+    for keys, least in keys_by_scheme(shingles, threshold):
+        keys = keys[shared.levels(keys) > 0]
+        out.append(keys if len(keys) >= least else keys[:0])
+    return np.concatenate(out)
 
 
 def to_bytes(shingles: np.ndarray) -> bytes:
@@ -92,15 +113,23 @@ def from_bytes(content: bytes) -> np.ndarray:
     return padded.reshape(-1).view("<u8")
 
 
+def set_number(shingles: np.ndarray) -> int:
+    """An id made from the content of a set."""
+    return int(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
+
+
 def keys_of(size: int, threshold: float):
+    """The keys of each different set of a slice, with the set's number."""
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            known, out = set(), [np.zeros(0, np.uint64)]
+            known, out, numbers = set(), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for shingles in shingle_sets(batch.column(0), size):
-                if (content := shingles.tobytes()) not in known:
-                    known.add(content)
+                if (number := set_number(shingles)) not in known:
+                    known.add(number)
                     out.append(part_keys(shingles, threshold))
-            yield pa.RecordBatch.from_pydict({"key": np.concatenate(out).view(np.int64)})
+                    numbers.append(np.full(len(out[-1]), number))
+            yield pa.RecordBatch.from_pydict({"key": np.concatenate(out).view(np.int64), "set_id": np.concatenate(numbers)})
 
     return run
 
@@ -112,11 +141,10 @@ def sets_of(size: int, threshold: float, shared, names: list[str]):
         for batch in slices(batches, "text"):
             known, ids, sizes, keys, contents = set(), [], [], [], []
             for shingles in shingle_sets(batch.column(len(names)), size):
-                number = int(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
+                number = set_number(shingles)
                 ids.append(number if len(shingles) else None)
                 sizes.append(len(shingles))
-                own = part_keys(shingles, threshold) if number not in known else np.zeros(0, np.uint64)
-                own = own[shared.value.levels(own) > 0]
+                own = keys_to_search(shingles, threshold, shared.value) if number not in known else np.zeros(0, np.uint64)
                 known.add(number)
                 keys.append(own.view(np.int64) if len(own) else None)
                 contents.append(to_bytes(shingles) if len(own) else None)
@@ -198,7 +226,11 @@ def shingle_classes(docs: DataFrame, size: int = 5, threshold: float = 0.8, *oth
     bound_batches(spark)
     names = ["doc_id", *others]
     docs = docs.select(*(F.col(c).cast("long").alias(c) for c in names), F.col("text").cast("string").alias("text"))
-    shared = spark.sparkContext.broadcast(seen_twice(docs.select("text").mapInArrow(keys_of(size, threshold), "key long")))
+    # Keys of one set only, however many copies its text has, bring no texts together: their shingles aren't stored.
+    keys = docs.select("text").mapInArrow(keys_of(size, threshold), "key long, set_id long").groupBy("key")
+    keys = keys.agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
+    keys = stored(keys.select("key", F.lit(1).alias("count")), "shared-keys")
+    shared = spark.sparkContext.broadcast(CountFilter(FILTER_BITS, probes=3).build(keys))
     schema = ", ".join(f"`{c}` long" for c in names) + ", set_id long, n_shingles long, keys array<long>, shingles binary"
     sets = stored(docs.mapInArrow(sets_of(size, threshold, shared, names), schema), "shingle-sets")
     shared.destroy()

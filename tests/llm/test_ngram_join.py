@@ -66,3 +66,30 @@ def test_linked_sets_have_a_key_in_common(threshold):
         x, y = np.sort(values[: common + a]), np.sort(np.append(values[:common], values[common + a : common + most]))
         if len(np.union1d(x, y)) * threshold <= common and not np.array_equal(x, y):
             assert np.intersect1d(ngram_join.part_keys(x, threshold), ngram_join.part_keys(y, threshold)).size
+
+
+class Held:
+    """Stands for the filter of shared keys: it holds the keys of one set."""
+
+    def __init__(self, keys):
+        self.keys = keys
+
+    def levels(self, items):
+        return np.isin(items, self.keys).astype(int)
+
+
+@pytest.mark.parametrize("threshold", [0.6, 0.8, 0.9, 0.95])
+def test_sets_are_searched_if_a_link_is_possible(threshold):
+    """Two linked sets always keep a common key, at the edge of the threshold too; sets that share a passage keep none."""
+    rng = np.random.default_rng(11)
+    for size in [*range(1, 60), *range(60, 3000, 97)]:
+        base = rng.integers(1, 1 << 63, 2 * size, dtype=np.uint64)
+        for gone in {0, 1, int((1 - threshold) * size + 1e-9)}:
+            for added in {0, int((size - gone) / threshold - size + 1e-9)}:
+                a, b = np.unique(base[:size]), np.unique(base[gone : size + max(added, 0)])
+                if len(np.intersect1d(a, b)) / len(np.union1d(a, b)) < threshold or len(a) == len(b) == len(np.intersect1d(a, b)):
+                    continue
+                found = [ngram_join.keys_to_search(x, threshold, Held(ngram_join.part_keys(y, threshold))) for x, y in ((a, b), (b, a))]
+                assert len(np.intersect1d(*found)), (size, gone, added)
+    a, b = base[:400], np.concatenate([base[:40], base[1000:1360]])
+    assert not len(ngram_join.keys_to_search(np.unique(a), 0.9, Held(ngram_join.part_keys(np.unique(b), 0.9))))
