@@ -157,10 +157,10 @@ FROM c x JOIN c y ON x.departure = y.arrival AND x.arrival = y.departure WHERE x
 def route_line_validation(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lines that cannot be read as a departure and an arrival, written to a quarantine table with the reason.
 
-    The table is written once per output folder and committed with a marker; a rerun returns the committed table.
+    The table is committed with a marker. A rerun on the same lines returns it; new lines get a table of their own.
     """
     out_dir = out_dir or fresh_dir(spark, "route_quarantine")
-    key = "quarantine"
+    key = commits.content_key("quarantine", read_routes(spark, base_dir).select("line_id", "line"))
     if not commits.is_committed(spark, out_dir, key):
         attempt = commits.new_attempt()
         routes = read_routes(spark, base_dir).select("line_id", "line")

@@ -244,13 +244,13 @@ def weather_ingest_validate(spark: SparkSession, base_dir: str, out_dir: str | N
 
     Valid rows (a real date from 2009-01-01 to 2018-12-31 and a six-digit station) form a Parquet table partitioned
     by ``src_year`` with ``obs_date`` added; the rest form a quarantine table with a reason. Both are written into
-    one attempt below ``out_dir`` and then committed with a marker (:mod:`brisa.sources.commits`): a rerun after a
-    stop or failure finds the committed tables and writes nothing, and an uncommitted attempt is never read, so no
+    one attempt below ``out_dir`` and then committed with a marker (:mod:`brisa.sources.commits`): a rerun on
+    the same rows finds the committed tables and writes nothing, new rows get tables of their own, and an uncommitted attempt is never read, so no
     row is ever written twice and nothing is deleted. Each write scans the input itself (the checks are cheap
     column arithmetic) instead of caching the whole table.
     """
     out_dir = out_dir or fresh_dir(spark, "weather_ingest")
-    key = "ingest"
+    key = commits.content_key("ingest", read_weather(spark, base_dir))
     if not commits.is_committed(spark, out_dir, key):
         attempt = commits.new_attempt()
         checked = _validity(read_weather(spark, base_dir))
@@ -259,13 +259,13 @@ def weather_ingest_validate(spark: SparkSession, base_dir: str, out_dir: str | N
         rejected = checked.where(F.col("reason").isNotNull()).drop("obs_date")
         write_table(rejected, commits.part_path(out_dir, "quarantine", key, attempt))
         commits.commit(spark, out_dir, key, attempt)
-    back = spark.read.parquet(ingest_table(spark, out_dir, "valid"))
+    back = spark.read.parquet(ingest_table(spark, out_dir, "valid", key))
     return back.select(*WEATHER_COLUMNS, "obs_date")
 
 
-def ingest_table(spark: SparkSession, out_dir: str, part: str) -> str:
-    """Folder of the committed ``valid`` or ``quarantine`` table of :func:`weather_ingest_validate`."""
-    return commits.part_path(out_dir, part, "ingest", commits.attempt_of(spark, out_dir, "ingest"))
+def ingest_table(spark: SparkSession, out_dir: str, part: str, key: str) -> str:
+    """Folder of the ``valid`` or ``quarantine`` table that :func:`weather_ingest_validate` committed for an input's key."""
+    return commits.part_path(out_dir, part, key, commits.attempt_of(spark, out_dir, key))
 
 
 _VALID_DATE_SQL = (

@@ -10,11 +10,19 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brisa.sources import fs
 
 
+def content_key(name: str, rows: DataFrame) -> str:
+    """A key for work on exactly these rows in any order, so a rerun finds it again and new input gets a new one."""
+    content = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+    n, total = rows.agg(F.count(F.lit(1)), content).first()
+    return f"{name}-{n}-{total or 0}"
+
+
 def is_committed(spark: SparkSession, root: str, key: str) -> bool:
     return fs.exists(spark, f"{root}/_commits/{key}")
 

@@ -124,3 +124,14 @@ def test_bucket_skew_report_accounts_for_every_routed_line(spark, sf_small):
     routed = counts.where(F.col("bucket").isNotNull()).groupBy("bucket").count().collect()
     assert {r["bucket"]: r["lines"] for r in report} == {r["bucket"]: r["count"] for r in routed}
     assert all(r["max_file_lines"] <= r["lines"] and r["files"] >= 1 for r in report)
+
+
+def test_new_input_gets_new_tables_in_the_same_folder(spark, sf_small, odd):
+    from brisa.plans import route_queries, weather_jobs
+    from brisa.session import fresh_dir
+
+    for job in (weather_jobs.weather_ingest_validate, route_queries.route_line_validation):
+        out = fresh_dir(spark, "same-folder")
+        first, second, again = (job(spark, base, out) for base in (odd, sf_small, odd))
+        assert first.count() != second.count()
+        assert sorted(first.inputFiles()) == sorted(again.inputFiles()) != sorted(second.inputFiles())
