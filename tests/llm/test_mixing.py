@@ -50,6 +50,30 @@ def test_shards_hold_disjoint_shares_of_all_sources(spark):
     assert all(600 < sum(c.values()) < 1400 and c["a"] > 100 and c["b"] > 100 for c in shards.values())
 
 
+def test_sources_of_few_documents_come_near_their_targets(spark):
+    docs = spark.range(400).selectExpr(
+        "id as doc_id", "repeat('w ', cast(20 + pmod(xxhash64(id), 900) as int)) as text", "concat('s', cast(sqrt(id) as int)) as source")
+    taken, target = Counter(), {}
+    for r in mixing.mixing_plan(docs).collect():
+        taken[r.source] += r.mix.size * len(r.mix.draws)
+        target[r.source] = r.mix.target
+    near = [s for s in target if abs(taken[s] - target[s]) <= 0.01 * target[s]]
+    assert len(near) >= len(target) - 3  # sources of one to five documents have few sums to choose from
+
+
+def test_shards_grow_with_the_mix_and_no_task_holds_two(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "repeat('w ', 10) as text", "if(id % 3 = 0, 'a', 'b') as source")
+    sizes = []
+    for part_words in (45_000, 5_000, 500):
+        rows = mixing.mixing_plan(docs, part_words=part_words).selectExpr("doc_id", "explode(mix.draws) as draw").collect()
+        sizes.append(len({r.draw.shard for r in rows}))
+        shard_of = {r.draw.part: r.draw.shard for r in rows}
+        assert all(shard_of[r.draw.part] == r.draw.shard for r in rows)
+    assert sizes == [1, 3, 10]
+    parts = mixing.mixed_rows(docs, part_words=5_000).selectExpr("spark_partition_id() as p").groupBy("p").count().collect()
+    assert len(parts) == 9 and max(r["count"] for r in parts) < 1000
+
+
 def test_mixed_rows_repeat_whole_documents(odd_docs, no_docs):
     planned = Counter((r.doc_id, r.text) for r in mixing.mixing_plan(odd_docs).collect() for _ in r.mix.draws)
     rows = mixing.mixed_rows(odd_docs)
