@@ -35,25 +35,29 @@ def unit(rows: np.ndarray) -> np.ndarray:
 def spherical_kmeans(vectors: np.ndarray, k: int) -> np.ndarray:
     """k unit centres. Starts from evenly spaced rows; a centre without vectors stays where it is."""
     centres = vectors[np.linspace(0, len(vectors) - 1, k).astype(int)]
+    parts = np.array_split(vectors, len(vectors) // 1000 + 1)
     for _ in range(ROUNDS):
         sums = np.zeros_like(centres)
-        np.add.at(sums, (vectors @ centres.T).argmax(axis=1), vectors)
+        np.add.at(sums, np.concatenate([(part @ centres.T).argmax(axis=1) for part in parts]), vectors)
         length = np.linalg.norm(sums, axis=1, keepdims=True)
         centres = np.where(length > 0, sums / np.maximum(length, 1e-300), centres)
     return centres
 
 
 class Cells:
+    """Only the centres are kept: distances between them are computed for the cells at hand, as a table of all pairs of
+    cells would grow as fast as the vectors."""
+
     def __init__(self, centres: np.ndarray, threshold: float, reach: float):
         self.centres = centres
-        between = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
-        self.margin = reach * np.sqrt(max(0.0, 2 - 2 * threshold)) * between + 1e-9
+        self.distance = reach * np.sqrt(max(0.0, 2 - 2 * threshold))
 
     def visits(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's own cell, and which cells it visits (its own among them)."""
         near = vectors @ self.centres.T
-        home = near.argmax(axis=1)
-        return home, near.max(axis=1, keepdims=True) - near <= self.margin[home]
+        homes, which = np.unique(near.argmax(axis=1), return_inverse=True)
+        margin = self.distance * np.sqrt(np.maximum(0, 2 - 2 * self.centres[homes] @ self.centres.T)) + 1e-9
+        return homes[which], near.max(axis=1, keepdims=True) - near <= margin[which]
 
 
 def matrix(column: pa.Array) -> np.ndarray:
