@@ -24,8 +24,10 @@ NEAREST = 0.75  # share of a group that centre and covariance are computed from
 STEPS = 4
 LEAST_ROWS = 100  # smaller groups of a language are judged together
 LIMIT = 6.5  # Mahalanobis distance
-# Statistics and the standard deviation that each has at least; most texts have no repeats or symbols at all.
-STATISTICS = {"word_length": 0.08, "symbol_share": 0.05, "line_repeats": 0.1, "word_repeats": 0.1}
+MOST_BROADCAST = 50_000  # groups; a row of their table takes about 200 bytes
+# Statistics and the standard deviation that each has at least; most texts have no repeats or symbols at all. In a group
+# without any, LIMIT lies at 4% symbols, 42% repeated lines and 27% repeated words (squares of the limit's root shares).
+STATISTICS = {"word_length": 0.08, "symbol_share": 0.03, "line_repeats": 0.1, "word_repeats": 0.08}
 
 
 def nested(value: Column, use) -> Column:
@@ -88,6 +90,11 @@ def factored(groups: DataFrame, floors: list[float]) -> DataFrame:
     return groups.drop(*(f"v{i}{j}" for i, j in triangle(len(floors))))
 
 
+def with_group(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
+    """``rows`` joined with a stored table of one row per ``group``; it is broadcast unless there are very many groups."""
+    return rows.join(F.broadcast(groups) if groups.count() <= MOST_BROADCAST else groups, "group", how)
+
+
 def robust_groups(rows: DataFrame, floors: list[float]) -> DataFrame:
     """Centre and covariance factor (struct ``fit``) of each ``group`` of ``rows``, which have statistics x0, x1, ..."""
     size = len(floors)
@@ -97,9 +104,9 @@ def robust_groups(rows: DataFrame, floors: list[float]) -> DataFrame:
     fits = factored(middles.select("group", *(F.col(f"q{i}")[1].alias(f"m{i}") for i in range(size)), *(v.alias(k) for k, v in spread.items())), floors)
     for _ in range(STEPS):
         fits = stored(fits.select("group", F.struct(*(c for c in fits.columns if c != "group")).alias("fit")), "robust-fit")
-        near = rows.join(fits, "group").withColumn("distance", distance(x, F.col("fit"))).drop("fit")
+        near = with_group(rows, fits).withColumn("distance", distance(x, F.col("fit"))).drop("fit")
         bound = stored(near.groupBy("group").agg(F.percentile_approx("distance", NEAREST, 1000).alias("bound")), "robust-bound")
-        near = near.join(bound, "group").where("distance <= bound")
+        near = with_group(near, bound).where("distance <= bound")
         covariances = (F.covar_pop(x[i], x[j]).alias(f"v{i}{j}") for i, j in triangle(size))
         fits = factored(near.groupBy("group").agg(*(F.avg(c).alias(f"m{i}") for i, c in enumerate(x)), *covariances), floors)
     return stored(fits.select("group", F.struct(*(c for c in fits.columns if c != "group")).alias("fit")), "robust-fit")
@@ -130,7 +137,7 @@ def judged(docs: DataFrame, limit: float = LIMIT, name: str = "quality") -> Data
 
     x, floors = [F.col(f"x{i}") for i in range(len(STATISTICS))], list(STATISTICS.values())
     fits = robust_groups(rows.where("not base_failed").select("group", *x), floors)
-    rows = rows.join(fits, "group", "left").withColumn("distance", F.sqrt(distance(x, F.col("fit"))))
+    rows = with_group(rows, fits, "left").withColumn("distance", F.sqrt(distance(x, F.col("fit"))))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= limit)
     facts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance"]
     return rows.select("doc_id", F.struct(*facts, kept.alias("kept")).alias(name))

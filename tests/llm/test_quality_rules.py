@@ -1,5 +1,7 @@
 """Text statistics against plain counting, and robust outliers."""
 
+import numpy as np
+
 from brisa.llm import quality_rules
 from tests.llm.conftest import words
 
@@ -36,3 +38,27 @@ def test_outliers_do_not_hide_each_other(spark):
     docs = spark.range(1000).selectExpr("id as doc_id", f"if(id % 10 = 0, {noise}, {fine}) as text", "'en' as lang", "if(id % 2 = 0, 'a', 'b') as source")
     kept = {r.doc_id for r in quality_rules.judged(docs).where("quality.kept").collect()}
     assert kept == {k for k in range(1000) if k % 10}
+
+
+def plain_distances(x, floors):
+    """Robust Mahalanobis distances of the rows of one group."""
+    middle = lambda values, share: np.quantile(values, share, axis=0, method="inverted_cdf")
+    least = np.diag(np.square(floors))
+    centre, covariance = middle(x, 0.5), np.diag(((middle(x, 0.75) - middle(x, 0.25)) / 1.35) ** 2) + least
+    far = lambda: np.einsum("ij,ij->i", (x - centre) @ np.linalg.inv(covariance), x - centre)
+    for _ in range(quality_rules.STEPS):
+        near = x[far() <= middle(far(), quality_rules.NEAREST) + 1e-9]
+        centre, covariance = near.mean(axis=0), np.cov(near.T, bias=True) + least
+    return np.sqrt(far())
+
+
+def test_repeated_words_alone_can_reject_a_text(spark):
+    """Made-up texts of 55 words. Every fiftieth says eight words twice: 29%, which the fixed limit lets pass."""
+    word = "substr(sha2(cast(id * 100 + i as string), 256), 1, 3 + cast((id * 7 + i * i) % 5 as int))"
+    places = "transform(sequence(1, 55), i -> if(id % 50 = 0 and i > 40 and i <= 48, i - 30, i))"
+    docs = spark.range(600).selectExpr("id as doc_id", f"concat_ws(' ', transform({places}, i -> {word})) as text", "'en' as lang", "'a' as source")
+    found = quality_rules.judged(docs).select("doc_id", "quality.*").orderBy("doc_id").toPandas()
+    assert not found.base_failed.any()
+    assert set(found.doc_id[~found.kept]) == set(range(0, 600, 50))
+    x = np.column_stack([np.log(found.word_chars / found.n_words), np.zeros(600), np.zeros(600), np.sqrt(found.n_repeat_words / found.n_words)])
+    assert np.allclose(found.distance, plain_distances(x, list(quality_rules.STATISTICS.values())), atol=0.05)
