@@ -20,10 +20,12 @@ is never read and is left in place; merging a file again changes nothing. Nothin
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from brisa.functions.weather import period_date
 from brisa.operators.dedupe import KEY, latest_per_key
@@ -52,16 +54,31 @@ def committed(spark: SparkSession, table_dir: str) -> list[Commit]:
     return sorted(out, key=lambda c: c.version)
 
 
-def _read(spark: SparkSession, folders: list[str]) -> DataFrame:
+@dataclass(frozen=True)
+class Content:
+    """What a table of station-days holds: its columns, and how the rows of a yearly file join the held ones."""
+
+    schema: T.StructType
+    merge: Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def _latest(held: DataFrame, rows: DataFrame) -> DataFrame:
+    return latest_per_key(held.unionByName(rows), KEY, "ingested_at").select(*WEATHER_COLUMNS)
+
+
+LATEST = Content(WEATHER_SCHEMA, _latest)
+
+
+def _read(spark: SparkSession, folders: list[str], content: Content) -> DataFrame:
     if not folders:
-        return spark.createDataFrame([], WEATHER_SCHEMA)
-    return spark.read.schema(WEATHER_SCHEMA).parquet(*folders)
+        return spark.createDataFrame([], content.schema)
+    return spark.read.schema(content.schema).parquet(*folders)
 
 
-def current_table(spark: SparkSession, table_dir: str, done: list[Commit] | None = None) -> DataFrame:
+def current_table(spark: SparkSession, table_dir: str, done: list[Commit] | None = None, content: Content = LATEST) -> DataFrame:
     """The table as of the last committed merge (empty before the first)."""
     done = committed(spark, table_dir) if done is None else done
-    return _read(spark, [done[-1].manifest[y] for y in sorted(done[-1].manifest)] if done else [])
+    return _read(spark, [done[-1].manifest[y] for y in sorted(done[-1].manifest)] if done else [], content)
 
 
 def _obs_year() -> F.Column:
@@ -84,6 +101,7 @@ def merge_file(
     src_year: int,
     done: list[Commit] | None = None,
     state: list | None = None,
+    content: Content = LATEST,
 ) -> list[Commit]:
     """Upsert one file's rows into the table and commit; returns the commit log including the new merge.
 
@@ -95,8 +113,7 @@ def merge_file(
     rows = rows.select(*WEATHER_COLUMNS)
     state = contents(rows).get(src_year, []) if state is None else state
     touched = [year for year, _, _ in state]
-    held = _read(spark, [manifest[y] for y in touched if y in manifest])
-    merged = latest_per_key(held.unionByName(rows), KEY, "ingested_at").select(*WEATHER_COLUMNS)
+    merged = content.merge(_read(spark, [manifest[y] for y in touched if y in manifest], content), rows)
     attempt = commits.new_attempt()
     folder = f"versions/{version}-{attempt}"
     merged.withColumn("obs_year", _obs_year()).write.partitionBy("obs_year").parquet(f"{table_dir}/{folder}")
@@ -107,7 +124,7 @@ def merge_file(
     return [*done, Commit(version, src_year, manifest, state)]
 
 
-def upsert_files(spark: SparkSession, weather: DataFrame, table_dir: str) -> DataFrame:
+def upsert_files(spark: SparkSession, weather: DataFrame, table_dir: str, content: Content = LATEST) -> DataFrame:
     """Merge every yearly file of ``weather`` that is new or has changed, in ascending ``src_year`` order; return the table.
 
     Rows whose YEARMODA is not a real date from 2009-01-01 to 2018-12-31 are not merged. The commit log is read
@@ -124,8 +141,8 @@ def upsert_files(spark: SparkSession, weather: DataFrame, table_dir: str) -> Dat
         valid.where(F.col("src_year").isin(waiting)).withColumn("file", F.col("src_year")).write.partitionBy("file").parquet(staged)
     for year in waiting:
         rows = spark.read.schema(WEATHER_SCHEMA).parquet(f"{staged}/file={year}")
-        done = merge_file(spark, table_dir, rows, year, done, states[year])
-    return current_table(spark, table_dir, done)
+        done = merge_file(spark, table_dir, rows, year, done, states[year], content)
+    return current_table(spark, table_dir, done, content)
 
 
 def station_day_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

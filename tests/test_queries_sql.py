@@ -16,6 +16,8 @@ MODULES = [
     "brisa.plans.route_network",
     "brisa.plans.station_climate",
     "brisa.plans.upsert",
+    "brisa.plans.history",
+    "brisa.plans.search_index",
     "brisa.plans.model_queries",
 ]
 
