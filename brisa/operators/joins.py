@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 # Largest number of rows a side may have to be broadcast.
 BROADCAST_ROW_LIMIT = 100_000
 
+# Rows that one broadcast block holds on average.
+BLOCK_ROWS = 2_000
+
 
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
     """Materialise a side that is expected to be small and tell whether it fits under ``limit`` rows.
@@ -50,3 +54,14 @@ def join_totals(rows: DataFrame, totals: DataFrame, on: str, n_rows: str, share:
     near = rows.join(F.broadcast(frequent), on)
     far = rows.join(F.broadcast(frequent.select(on)), on, "left_anti").join(rare, on)
     return near.unionByName(far)
+
+
+def broadcast_blocks(table: DataFrame, size: int = BLOCK_ROWS) -> list[DataFrame]:
+    """``table`` in frames of one row, whose array ``_block`` holds about ``size`` of its rows; at least one frame.
+
+    Rows that must be compared with all of ``table`` take the blocks one after the other, each small enough to broadcast.
+    ``table`` is read several times: pass a stored frame.
+    """
+    n = max(1, math.ceil(table.count() / size))
+    number = F.pmod(F.xxhash64(*table.columns), F.lit(n))
+    return [F.broadcast(table.where(number == k).agg(F.collect_list(F.struct(*table.columns)).alias("_block"))) for k in range(n)]

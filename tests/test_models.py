@@ -125,3 +125,13 @@ def test_indexing_helpers_round_trip(spark):
     fi = models.fit_feature_index(vec, max_categories=3)
     assert sorted(fi.categoryMaps) == [0, 1]
     assert fi.categoryMaps[0][0.0] == 0
+
+
+def test_bayes_compares_any_number_of_classes_in_blocks(spark):
+    rows = [(float(k % 7), float(k % 11), float(k % 40)) for k in range(400)]
+    df = spark.createDataFrame(rows, "a double, b double, label double")
+    model = bayes.fit(df, ["a", "b"])
+    whole, blocks = (bayes.predict(df, model, ["a", "b"], positive=3.0, block_rows=n).orderBy("a", "b", "label").collect() for n in (1000, 4))
+    assert [r.prediction for r in whole] == [r.prediction for r in blocks]
+    assert [r.probability for r in whole] == pytest.approx([r.probability for r in blocks])
+    assert len({r.prediction for r in whole}) > 5
