@@ -1,5 +1,8 @@
 """Toxicity categories from a chain of linear classifiers.
 
+Labels only say whether a text is toxic. The categories before the last are kinds of abuse found in the labelled texts:
+groups of toxic texts that share words typical of toxic ones, in any language. The last category is toxic text as such.
+
 The categories are predicted one after another. Each is a logistic regression on the words and word beginnings that tell
 toxic from other labelled texts best, and on the probabilities of the categories before it. Beginnings let a model know
 inflected and compound forms that no labelled text has. In training, the earlier probabilities come from models fitted on
@@ -9,9 +12,10 @@ the other folds, so a later model meets earlier predictions of the quality that
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizerModel, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from brisa.llm.storage import free_name, stored
@@ -24,11 +28,9 @@ BEGINNINGS = (3, 4, 5, 7)  # letters
 MIN_DOCUMENTS = 5  # labelled documents that a word must occur in to count
 VOCABULARY = 2000  # words and beginnings that the models weigh
 
-# Kinds of abuse and English words typical of them. A toxic document belongs to the kinds whose words it uses; the last
-# category holds every toxic document, whatever its language and words.
-INSULTS = ["clown", "idiot", "loser", "moron", "scum", "trash"]
-CONTEMPT = ["disgusting", "pathetic", "stupid", "worthless"]
-CATEGORIES = {"insult": INSULTS, "contempt": CONTEMPT, "toxic": None}
+KINDS = 2  # groups of toxic texts, each a category of its own
+KIND_WORDS = 200  # words typical of toxic texts that the groups are told by
+CATEGORIES = [*(f"kind{k + 1}" for k in range(KINDS)), "toxic"]
 
 
 def with_tokens(rows: DataFrame) -> DataFrame:
@@ -39,12 +41,11 @@ def with_tokens(rows: DataFrame) -> DataFrame:
 
 
 class ToxicityChain:
-    """Predicts ``categories`` in turn; ``fit`` learns from a frame with a ``text`` and a 0/1 column for each category."""
+    """Predicts CATEGORIES in turn; ``fit`` learns from a frame with ``doc_id``, ``text`` and ``toxic`` (0 or 1)."""
 
-    def __init__(self, categories: list[str]):
-        self.categories = categories
+    def __init__(self):
         self.words: CountVectorizerModel | None = None
-        self.models: list[LogisticRegressionModel | None] = []
+        self.models: list[LogisticRegressionModel | None] = [None] * len(CATEGORIES)
 
     @staticmethod
     def with_probability(rows: DataFrame, model: LogisticRegressionModel | None, name: str) -> DataFrame:
@@ -64,28 +65,43 @@ class ToxicityChain:
         return LogisticRegression(labelCol=category, regParam=3e-4, maxIter=40, rawPredictionCol="raw", standardization=False).fit(rows)
 
     @staticmethod
-    def telling_words(tokens: DataFrame, category: str) -> list[str]:
-        """The words whose share of documents differs most between texts in and not in ``category``, in standard errors."""
-        total, inside = tokens.agg(F.count("*"), F.sum(category)).first()
-        words = tokens.select(category, F.explode("tokens").alias("word"))
-        words = words.groupBy("word").agg(F.count("*").alias("n"), F.sum(category).alias("hits")).where(F.col("n") >= MIN_DOCUMENTS)
+    def telling_words(tokens: DataFrame) -> list[Row]:
+        """The words whose share of documents differs most between toxic and other texts, in standard errors.
+
+        ``typical`` says whether toxic texts have the ``word`` more often.
+        """
+        total, inside = tokens.agg(F.count("*"), F.sum("toxic")).first()
+        words = tokens.select("toxic", F.explode("tokens").alias("word"))
+        words = words.groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("hits")).where(F.col("n") >= MIN_DOCUMENTS)
         share, base = F.col("n") / total, inside / total
-        differs = F.abs(F.col("hits") - F.col("n") * base) / F.sqrt(F.col("n") * base * (1 - base) * (1 - share) + 1)
-        return [r.word for r in words.orderBy(differs.desc(), "word").limit(VOCABULARY).collect()]
+        more = F.col("hits") - F.col("n") * base
+        differs = F.abs(more) / F.sqrt(F.col("n") * base * (1 - base) * (1 - share) + 1)
+        return words.orderBy(differs.desc(), "word").limit(VOCABULARY).select("word", (more > 0).alias("typical")).collect()
+
+    @staticmethod
+    def with_kinds(rows: DataFrame, typical: list[str]) -> DataFrame:
+        """Adds ``kind1``, ``kind2``, ...: whether a text is toxic and in that group by its ``typical`` words."""
+        if not typical:
+            return rows.withColumns({name: F.lit(0.0) for name in CATEGORIES[:-1]})
+        rows = CountVectorizerModel.from_vocabulary(typical, "tokens", "abuse").setBinary(True).transform(rows)
+        rows = Normalizer(inputCol="abuse", outputCol="shares").transform(rows)
+        toxic = rows.where("toxic = 1").select("doc_id", "shares").orderBy("doc_id").coalesce(1)  # LABELLED short vectors at most
+        groups = KMeans(featuresCol="shares", predictionCol="kind", k=KINDS, seed=1).fit(toxic)
+        rows = groups.transform(rows)
+        return rows.withColumns({name: F.when(F.col("kind") == k, F.col("toxic")).otherwise(0.0) for k, name in enumerate(CATEGORIES[:-1])})
 
     def fit(self, labelled: DataFrame) -> ToxicityChain:
-        seen = labelled.agg(F.min(self.categories[-1]), F.max(self.categories[-1])).first()
-        words = self.telling_words(with_tokens(labelled), self.categories[-1]) if seen[0] != seen[1] else []
+        seen = labelled.agg(F.min("toxic"), F.max("toxic")).first()
+        words = self.telling_words(with_tokens(labelled)) if seen[0] != seen[1] else []
         if not words:
-            self.models = [None] * len(self.categories)
             return self
-        self.words = CountVectorizerModel.from_vocabulary(words, "tokens", "words").setBinary(True)
-        rows = self.words.transform(with_tokens(labelled))
-        rows = rows.select("words", *self.categories, F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).alias("fold"))
-        for number, category in enumerate(self.categories):
+        self.words = CountVectorizerModel.from_vocabulary([w.word for w in words], "tokens", "words").setBinary(True)
+        rows = self.with_kinds(self.words.transform(with_tokens(labelled)), [w.word for w in words if w.typical][:KIND_WORDS])
+        rows = rows.select("words", *CATEGORIES, F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).alias("fold"))
+        for number, category in enumerate(CATEGORIES):
             rows = stored(self.assembled(rows, number).coalesce(labelled.sparkSession.sparkContext.defaultParallelism), "labelled-words")
-            self.models.append(self.fit_one(rows, category))
-            if number + 1 < len(self.categories):
+            self.models[number] = self.fit_one(rows, category)
+            if number + 1 < len(CATEGORIES):
                 folds = [self.with_probability(rows.where(F.col("fold") == k), self.fit_one(rows.where(F.col("fold") != k), category), f"p{number}")
                          for k in range(FOLDS)]
                 rows = folds[0]
@@ -104,7 +120,7 @@ class ToxicityChain:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Up to LABELLED labelled documents, chosen by a hash of their id, with 0/1 columns for the categories.
+    """Up to LABELLED labelled documents, chosen by a hash of their id: ``doc_id``, ``text`` and ``toxic``.
 
     Labels that are null, or contradict each other for one doc_id, are not used.
     """
@@ -112,9 +128,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labels = labels.agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("most")).where("toxic = most")
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED).select("doc_id", F.col("toxic").cast("double").alias("toxic"))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    rows = rows.join(F.broadcast(chosen), "doc_id")  # LABELLED small rows at most
-    uses = lambda terms: F.lower("text").rlike(r"(?<!\p{L})(" + "|".join(terms) + r")(?!\p{L})").cast("double")
-    return rows.withColumns({name: F.col("toxic") * uses(terms) for name, terms in CATEGORIES.items() if terms})
+    return rows.join(F.broadcast(chosen), "doc_id")  # LABELLED small rows at most
 
 
 def toxicity(docs: DataFrame, labelled: DataFrame, threshold: float = 0.3, name: str = "toxicity") -> DataFrame:
@@ -124,7 +138,7 @@ def toxicity(docs: DataFrame, labelled: DataFrame, threshold: float = 0.3, name:
     what :func:`labelled_texts` gives; without any, nothing is rejected. A null text counts as empty. A column of
     ``docs`` called ``name`` is replaced.
     """
-    chain = ToxicityChain(list(CATEGORIES)).fit(labelled)
+    chain = ToxicityChain().fit(labelled)
     rows = docs.drop(name)
     rows = rows.select(F.struct("*").alias("row"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     rows = chain.transform(rows)
