@@ -21,6 +21,7 @@ from brisa.llm.words import mix
 
 SEGMENT_BITS = 8  # 256 segments
 MAX_LEVEL = 64
+AT_ONCE = 1 << 24  # bytes of a filter that the driver fetches in one job; a larger one comes part by part, to save memory
 
 
 class CountFilter:
@@ -84,7 +85,8 @@ class CountFilter:
         dealt = rows.repartition(64, F.shiftrightunsigned("item", 64 - SEGMENT_BITS))
         bits = np.zeros(1 << self.log2_bits - 3, np.uint8)
         size = len(bits) >> SEGMENT_BITS
-        for row in dealt.mapInArrow(self.fill, "segment int, bits binary").toLocalIterator():
+        filled = dealt.mapInArrow(self.fill, "segment int, bits binary")
+        for row in filled.collect() if len(bits) <= AT_ONCE else filled.toLocalIterator():
             bits[row.segment * size : (row.segment + 1) * size] = np.frombuffer(row.bits, np.uint8)
         return CountFilter(self.log2_bits, self.probes, self.base, bits)
 

@@ -6,10 +6,12 @@ when the intersection is at least ``threshold`` of the union (Jaccard similarity
 Texts are brought together without losing a link. Two linked sets differ in at most d shingles, where d follows from
 the threshold and the set sizes. Dealt by hash into more than d parts, the sets therefore agree in at least one whole
 part, and that part's content is a key under which both appear. Unrelated texts with a common passage differ elsewhere
-in almost every part, so frequent passages do not bring them together. Within such a group of candidates a T-occurrence
-search runs over an inverted index of the shingles: the short lists are merged, texts that can still reach the needed
-overlap are probed in the long lists by binary search, and the exact similarity decides. Large groups are searched in
-pairs of blocks of bounded size. Shingles are compared by the upper 48 bits of their hashes.
+in almost every part, so frequent passages do not bring them together. Such a group of candidates first sees a sketch of
+each set, about 3 bits per shingle. From two sketches follows how many shingles differ at least, so sets that are too far
+from all others leave the group, and no link is lost. Among the rest a T-occurrence search runs over an inverted index of
+the shingles: the short lists are merged, texts that can still reach the needed overlap are probed in the long lists by
+binary search, and the exact similarity decides. Large groups are searched in pairs of blocks of bounded size. Shingles
+are compared by the upper 48 bits of their hashes.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from brisa.sources.tables import read_table
 BLOCK = 2000  # texts of one side of a block pair
 TURNS = 2  # a text is in several groups; the groups are searched in turns, so that fewer copies of it are on disk at once
 FILTER_BITS = 29  # log2; a filter that is too full lets through texts that share no key, which the join by key sorts out
+COMPARED = 1 << 21  # 64-bit words of sketches that are compared at once
 LONG_LIST_WEIGHT = 1.0  # cost of a probe against that of merging a list entry; higher: fewer lists count as long
 
 
@@ -113,6 +116,16 @@ def from_bytes(content: bytes) -> np.ndarray:
     return padded.reshape(-1).view("<u8")
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """A bit for each of 2**k places: whether an odd number of shingles falls there.
+
+    A shingle that only one of two sets has flips one bit, so at least as many shingles differ as bits do.
+    """
+    places = 1 << max(6, (2 * len(shingles)).bit_length())
+    at = ((shingles >> np.uint64(16)) & np.uint64(places - 1)).astype(np.int64)
+    return np.packbits(np.bincount(at, minlength=places) & 1, bitorder="little").tobytes()
+
+
 def set_number(shingles: np.ndarray) -> int:
     """An id made from the content of a set."""
     return int(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
@@ -135,11 +148,11 @@ def keys_of(size: int, threshold: float):
 
 
 def sets_of(size: int, threshold: float, shared, names: list[str]):
-    """Each text's set: an id made from its content and its size; for sets with a shared key also keys and content."""
+    """Each text's set: an id made from its content and its size; for sets with a shared key also keys and sketch."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            known, ids, sizes, keys, contents = set(), [], [], [], []
+            known, ids, sizes, keys, sketches = set(), [], [], [], []
             for shingles in shingle_sets(batch.column(len(names)), size):
                 number = set_number(shingles)
                 ids.append(number if len(shingles) else None)
@@ -147,16 +160,64 @@ def sets_of(size: int, threshold: float, shared, names: list[str]):
                 own = keys_to_search(shingles, threshold, shared.value) if number not in known else np.zeros(0, np.uint64)
                 known.add(number)
                 keys.append(own.view(np.int64) if len(own) else None)
-                contents.append(to_bytes(shingles) if len(own) else None)
+                sketches.append(sketch(shingles) if len(own) else None)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[: len(names)], pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64())), pa.array(contents, pa.binary())],
-                [*names, "set_id", "n_shingles", "keys", "shingles"],
+                 pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
+                [*names, "set_id", "n_shingles", "keys", "sketch"],
             )
 
     return run
 
 
+def near_others(sketches: list[bytes], sizes: np.ndarray, threshold: float) -> np.ndarray:
+    """Which sets may link with another one. Only those are left out whose sketches or sizes differ too much from all others."""
+    near, lengths = np.zeros(len(sizes), bool), np.array([len(x) // 8 for x in sketches])
+    bits, seen = np.zeros((len(sizes), lengths.max()), np.uint64), np.zeros(0, np.int64)
+    for length in np.unique(lengths)[::-1]:
+        while bits.shape[1] > length:  # half as many places: two of them fall together
+            half = bits.shape[1] // 2
+            bits = bits[:, :half] ^ bits[:, half:]
+        new = np.flatnonzero(lengths == length)
+        bits[new] = np.frombuffer(b"".join(sketches[k] for k in new), "<u8").reshape(len(new), length)
+        for queries, among in ((new, np.append(seen, new)), (seen, new)):
+            step = max(1, COMPARED // (len(among) * int(length)))
+            for start in range(0, len(queries), step):
+                rows = queries[start : start + step]
+                rows = rows[~near[rows]]
+                differ = np.bitwise_count(bits[rows][:, None] ^ bits[among][None]).sum(axis=2, dtype=np.int64)
+                differ = np.maximum(differ, np.abs(sizes[rows][:, None] - sizes[among]))
+                most = (1 - threshold) / (1 + threshold) * (sizes[rows][:, None] + sizes[among]) + 1e-6
+                found = (differ <= most) & (rows[:, None] != among)
+                near[rows[found.any(axis=1)]] = True
+                near[among[found.any(axis=0)]] = True
+        seen = np.append(seen, new)
+    return near
+
+
+def near_in_group(threshold: float):
+    """The sets of a group that may link with another one in it."""
+
+    def run(group: pa.Table) -> pa.Table:
+        near = near_others(group.column("sketch").to_pylist(), group.column("n_shingles").to_numpy(), threshold)
+        return group.select(["group", "i", "j", "set_id"]).filter(pa.array(near))
+
+    return run
+
+
+def contents_of(size: int, wanted):
+    """The shingles of the sets in the filter ``wanted``."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            sets = {set_number(shingles): shingles for shingles in shingle_sets(batch.column(0), size)}
+            ids = np.array(list(sets), np.int64)
+            ids = ids[wanted.value.levels(ids.view(np.uint64)) > 0]
+            yield pa.RecordBatch.from_pydict({"set_id": ids, "shingles": pa.array([to_bytes(sets[k]) for k in ids.tolist()], pa.binary())})
+
+    return run
+
+
 class ShingleIndex:
     """Inverted lists of a group of sets, and T-occurrence search in them."""
 
@@ -231,8 +292,8 @@ def shingle_classes(docs: DataFrame, size: int = 5, threshold: float = 0.8, *oth
     keys = keys.agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
     keys = stored(keys.select("key", F.lit(1).alias("count")), "shared-keys")
     shared = spark.sparkContext.broadcast(CountFilter(FILTER_BITS, probes=3).build(keys))
-    schema = ", ".join(f"`{c}` long" for c in names) + ", set_id long, n_shingles long, keys array<long>, shingles binary"
-    sets = stored(docs.mapInArrow(sets_of(size, threshold, shared, names), schema), "shingle-sets")
+    schema = ", ".join(f"`{c}` long" for c in names) + ", set_id long, n_shingles long, keys array<long>, sketch binary"
+    sets = stored(docs.mapInArrow(sets_of(size, threshold, shared, names), schema), "text-sets")
     shared.destroy()
 
     keyed = sets.where("keys is not null").select("set_id", F.explode("keys").alias("key"))
@@ -242,7 +303,15 @@ def shingle_classes(docs: DataFrame, size: int = 5, threshold: float = 0.8, *oth
     own, other = F.pmod(F.xxhash64("set_id"), F.col("blocks")), F.explode(F.expr("sequence(0, blocks - 1)"))
     pairs = members.join(blocks, "group").select("group", "set_id", own.alias("own"), other.alias("other"))
     pairs = pairs.select("group", "set_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    content = sets.where("shingles is not null").groupBy("set_id").agg(F.first("shingles").alias("shingles"))
+    known = sets.where("sketch is not null").groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
+    pairs = pairs.join(known, "set_id").groupBy("group", "i", "j")
+    pairs = stored(pairs.applyInArrow(near_in_group(threshold), "group long, i long, j long, set_id long"), "near-sets")
+
+    wanted = stored(pairs.select("set_id").distinct().withColumn("count", F.lit(1)), "sets-to-compare")
+    wanted = spark.sparkContext.broadcast(CountFilter(FILTER_BITS, probes=3).build(wanted))
+    content = stored(docs.select("text").mapInArrow(contents_of(size, wanted), "set_id long, shingles binary"), "shingle-sets")
+    wanted.destroy()
+    content = content.groupBy("set_id").agg(F.first("shingles").alias("shingles"))
     found = []
     for turn in range(TURNS):
         groups = pairs.where(F.pmod(F.xxhash64("group", "i", "j"), F.lit(TURNS)) == turn).join(content, "set_id").groupBy("group", "i", "j")

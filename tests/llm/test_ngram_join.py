@@ -93,3 +93,34 @@ def test_sets_are_searched_if_a_link_is_possible(threshold):
                 assert len(np.intersect1d(*found)), (size, gone, added)
     a, b = base[:400], np.concatenate([base[:40], base[1000:1360]])
     assert not len(ngram_join.keys_to_search(np.unique(a), 0.9, Held(ngram_join.part_keys(np.unique(b), 0.9))))
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.8, 0.9])
+def test_no_linked_set_leaves_its_group(threshold, monkeypatch):
+    monkeypatch.setattr(ngram_join, "COMPARED", 500)
+    rng = np.random.default_rng(4)
+    sets = []
+    for size in (1, 5, 30, 60, 70, 300, 700):
+        base = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        for kept in (1, 0.97, 0.9, 0.7, 0.4):
+            others = rng.integers(0, 1 << 63, int(size * rng.random() * 0.2), dtype=np.uint64)
+            sets.append(np.unique(np.append(base[: max(1, int(size * kept))], others)))
+    near = ngram_join.near_others([ngram_join.sketch(x) for x in sets], np.array([len(x) for x in sets]), threshold)
+    similar = lambda a, b: len(np.intersect1d(a, b)) / len(np.union1d(a, b))
+    linked = [any(similar(a, b) >= threshold for k, b in enumerate(sets) if k != i) for i, a in enumerate(sets)]
+    assert not (linked & ~near).any() and 5 < sum(linked)
+    assert threshold < 0.5 or not near.all()
+
+
+def test_only_texts_that_may_link_are_compared_whole(spark, monkeypatch):
+    """Texts that share two thirds of their words have keys in common, but no more than that is kept of them."""
+    rng, kept = np.random.default_rng(2), {}
+    draw = lambda n: [f"w{x}" for x in rng.integers(0, 1 << 40, n)]
+    common = draw(400)
+    texts = [" ".join(common + draw(200)) for _ in range(30)]
+    texts.append(texts[0] + " end")
+    store = ngram_join.stored
+    monkeypatch.setattr(ngram_join, "stored", lambda frame, name: kept.setdefault(name, store(frame, name)))
+    found = ngram_join.shingle_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id for r in found.collect() if r.component_id != r.doc_id} == {30}
+    assert kept["shingle-sets"].where("shingles is not null").count() == 2
