@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,7 +95,7 @@ def cut(batch: pa.RecordBatch, text_at: int, spans_at: int, window: int) -> tupl
     data, bounds = text_bytes(column)
     starts, _, first = word_spans(data, bounds)
     spans = batch.column(spans_at)
-    counts = np.nan_to_num(pa.compute.list_value_length(spans).to_numpy(zero_copy_only=False)).astype(np.int64)
+    counts = np.nan_to_num(pc.list_value_length(spans).to_numpy(zero_copy_only=False)).astype(np.int64)
     flat = spans.flatten()
     begin = flat.field("start").to_numpy() + np.repeat(first[:-1], counts)
     covered = np.zeros(len(starts) + 1, np.int64)
@@ -110,7 +111,7 @@ def cut(batch: pa.RecordBatch, text_at: int, spans_at: int, window: int) -> tupl
     keep = np.cumsum(edges)[:-1] == 0
     upto = np.append(0, np.cumsum(keep))[bounds]
     kept = pa.LargeStringArray.from_buffers(len(column), pa.py_buffer(upto.astype(np.int64)), pa.py_buffer(data[keep].tobytes()))
-    kept = pa.compute.if_else(column.is_valid(), kept, pa.scalar(None, pa.large_string()))
+    kept = pc.if_else(column.is_valid(), kept, pa.scalar(None, pa.large_string()))
     removed = np.diff(np.append(0, np.cumsum(gone))[first])
     return kept.cast(pa.string()), np.diff(first), removed
 

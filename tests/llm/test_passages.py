@@ -1,5 +1,10 @@
 """Removal of repeated passages against checking every window."""
 
+import os
+import subprocess
+import sys
+
+import pyarrow as pa
 import pytest
 
 from brisa.llm import passages
@@ -45,5 +50,24 @@ def test_long_periodic_runs_that_differ_in_the_middle(spark):
     assert sorted(((r.doc_id, r.n_words, r.n_removed, words(r.text)) for r in found), key=str) == expected(rows, 13)
 
 
+def test_texts_are_cut_in_a_new_process():
+    """Spark replaces workers that were idle for long, so the last step can't count on what earlier steps imported."""
+    spans = pa.array([[{"start": 1, "windows": 1}], None], pa.list_(pa.struct({"start": pa.int64(), "windows": pa.int64()})))
+    batch = pa.RecordBatch.from_arrays([pa.array(["a b c d", "e f"]), spans], ["text", "spans"])
+    rows = pa.BufferOutputStream()
+    with pa.ipc.new_stream(rows, batch.schema) as stream:
+        stream.write_batch(batch)
+    code = """
+import sys
+import pyarrow as pa
+from brisa.llm.passages import cut
+kept, words, removed = cut(pa.ipc.open_stream(sys.stdin.buffer).read_next_batch(), 0, 1, 2)
+print(kept.to_pylist(), words.tolist(), removed.tolist())
+"""
+    env = {**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)}
+    ran = subprocess.run([sys.executable, "-c", code], input=rows.getvalue().to_pybytes(), env=env, capture_output=True)
+    assert ran.stdout.decode().strip() == "['a d', 'e f'] [4, 2] [2, 0]", ran.stderr.decode()
+
+
 def test_no_documents(no_docs):
     assert passages.without_repeats(no_docs).count() == 0
