pair_document_frequency: the shuffle carries lines instead of pairs

Symptom: counting documents per pair wrote 161 MB of shuffle data for a 22 MB table of lines.
Evidence: 101 MB of it were rows of pair, document and count, 5.8 million for 480,000 lines; hardly any of them merge before the shuffle.
Fix: lines are dealt by document and their pairs counted there, in small tasks; up to 1,000 documents of over 100,000 lines keep the old way, so none overloads a task.
Effect: at 1 GB of input CPU 547 -> 574 s, shuffle 1.53 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.22 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 671 -> 419 MB; at 6 GB of input CPU 2594 -> 2048 s, shuffle 8.68 -> 4.67 GB, spill 4.01 -> 0.00 GB, read 1.26 -> 1.29 GB, longest task 91 -> 25 s, peak JVM execution memory of a task 1544 -> 973 MB; with hot keys, at 1 GB of input CPU 445 -> 481 s, shuffle 1.45 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.44 GB, longest task 26 -> 10 s, peak JVM execution memory of a task 638 -> 352 MB.

@@ -14,6 +14,13 @@ from pyspark.sql import functions as F
 from brisa.functions.routes import BUCKETS, bucket_of, departure_city, normalise_place, route_fields
 from brisa.functions.text import adjacent_pairs, distinct_marks, tokens
 
+# Lines of a document from which on it may be too long for one task, and how many of the longest are spread over tasks.
+LONG_DOCUMENT = 100_000
+LONGEST = 1000
+
+# Tasks that count pairs per document, for each partition of lines: they hold several hash tables of pairs at a time.
+PARTS = 4
+
 
 def with_tokens(lines: DataFrame, col: str = "value") -> DataFrame:
     """Add ``tokens`` (array<string>) and ``n_tokens`` (int) to each line."""
@@ -37,9 +44,25 @@ def token_counts(lines: DataFrame, col: str = "value") -> DataFrame:
 
 
 def pair_document_frequency(lines: DataFrame, col: str = "value", doc: str = "doc_id") -> DataFrame:
-    """``pair, docs, n``: documents holding each pair and its total occurrences."""
-    pairs = lines.select(doc, tokens(col).alias("_t")).select(doc, F.explode(adjacent_pairs("_t")).alias("pair"))
-    per_doc = pairs.groupBy("pair", doc).agg(F.count(F.lit(1)).alias("n"))
+    """``pair, docs, n``: documents holding each pair and its total occurrences.
+
+    Lines are brought together by document and pairs are counted there, so the shuffle carries each line once instead of
+    a row for each of its pairs. Pairs of very long documents are shuffled, as one task would get all their lines.
+    """
+    parts = PARTS * lines.rdd.getNumPartitions()
+
+    def per_document(rows: DataFrame) -> DataFrame:
+        pairs = rows.select(doc, tokens(col).alias("_t")).select(doc, F.explode(adjacent_pairs("_t")).alias("pair"))
+        return pairs.groupBy("pair", doc).agg(F.count(F.lit(1)).alias("n"))
+
+    sizes = lines.groupBy(doc).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > LONG_DOCUMENT)
+    longest = [row[0] for row in sizes.orderBy(F.desc("n")).limit(LONGEST).collect()]
+    if longest:
+        known = F.col(doc).isin([d for d in longest if d is not None])
+        is_long = F.when(F.col(doc).isNull(), F.lit(None in longest)).otherwise(known)
+        per_doc = per_document(lines.where(~is_long).repartition(parts, doc)).unionByName(per_document(lines.where(is_long)))
+    else:
+        per_doc = per_document(lines.repartition(parts, doc))
     return per_doc.groupBy("pair").agg(F.count(F.lit(1)).alias("docs"), F.sum("n").alias("n"))
 
 

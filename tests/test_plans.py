@@ -70,3 +70,10 @@ def test_two_step_distinct_counts_shuffle_on_key_pairs_then_keys(spark, sf_small
     parts = [k.group(1) for k in keys if k]
     assert any("arrival" in p and "departure" in p for p in parts)
     assert any("arrival" in p and "departure" not in p for p in parts)
+
+
+def test_pair_document_frequency_shuffles_lines_instead_of_pairs(spark, sf_small):
+    plan = _plan(text_queries.pair_document_frequency(spark, sf_small))
+    keys = [re.search(r"hashpartitioning\(([^)]*)\)", line).group(1) for line in _exchanges(plan)]
+    assert len(keys) == 2 and keys[0].startswith("pair#") and keys[1].startswith("doc_id#")
+    assert "doc_id" not in keys[0]
