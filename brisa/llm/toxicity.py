@@ -92,11 +92,15 @@ class ToxicityChain:
 
     def fit(self, labelled: DataFrame) -> ToxicityChain:
         seen = labelled.agg(F.min("toxic"), F.max("toxic")).first()
-        words = self.telling_words(with_tokens(labelled)) if seen[0] != seen[1] else []
+        if seen[0] == seen[1]:
+            return self
+        tokens = with_tokens(labelled).select("doc_id", "toxic", "tokens")
+        tokens = stored(tokens, "labelled-tokens")  # read twice, and more costly to make than to read
+        words = self.telling_words(tokens)
         if not words:
             return self
         self.words = CountVectorizerModel.from_vocabulary([w.word for w in words], "tokens", "words").setBinary(True)
-        rows = self.with_kinds(self.words.transform(with_tokens(labelled)), [w.word for w in words if w.typical][:KIND_WORDS])
+        rows = self.with_kinds(self.words.transform(tokens), [w.word for w in words if w.typical][:KIND_WORDS])
         rows = rows.select("words", *CATEGORIES, F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).alias("fold"))
         for number, category in enumerate(CATEGORIES):
             rows = stored(self.assembled(rows, number).coalesce(labelled.sparkSession.sparkContext.defaultParallelism), "labelled-words")

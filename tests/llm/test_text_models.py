@@ -38,3 +38,16 @@ def test_odd_documents(spark, odd_docs, no_docs):
         assert rows.where("not toxicity.rejected").count() == docs.count()
         assert toxicity.without_toxic(docs, labels).columns == docs.columns
         assert quality_model.graded(docs, quality_model.graded_texts(docs, labels)).where("grade.expected between 0 and 2").count() == docs.count()
+
+
+def test_labelled_texts_are_tokenised_once(spark, monkeypatch):
+    """Made-up texts, half of them labelled toxic; words share beginnings, so tokens repeat until they are made distinct."""
+    texts = [(k, f"{'awful awfully' if k % 2 else 'kind kindly'} text number{k} é ab", float(k % 2)) for k in range(40)]
+    labelled, calls, seen = spark.createDataFrame(texts, "doc_id long, text string, toxic double"), [], []
+    make, tell = toxicity.with_tokens, toxicity.ToxicityChain.telling_words
+    monkeypatch.setattr(toxicity, "with_tokens", lambda rows: calls.append(1) or make(rows))
+    monkeypatch.setattr(toxicity.ToxicityChain, "telling_words", staticmethod(lambda tokens: seen.append(tokens) or tell(tokens)))
+    chain = toxicity.ToxicityChain().fit(labelled)
+    assert len(calls) == 1 and chain.words is not None
+    assert seen[0].where("size(tokens) != size(array_distinct(tokens))").isEmpty()
+    assert "regexp_extract_all" not in seen[0]._jdf.queryExecution().executedPlan().toString()
