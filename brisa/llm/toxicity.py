@@ -34,10 +34,13 @@ CATEGORIES = [*(f"kind{k + 1}" for k in range(KINDS)), "toxic"]
 
 
 def with_tokens(rows: DataFrame) -> DataFrame:
-    """Adds ``tokens``: the distinct words of ``text`` in lower case, and their beginnings, marked by a hyphen."""
+    """Adds ``tokens``: the distinct words of ``text`` in lower case, and their beginnings, marked by a hyphen.
+
+    A beginning comes once for each word that has it.
+    """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORDS), F.lit(0)))
     parts = lambda w: F.array(w, *(F.concat(F.substring(w, 1, n), F.lit("-")) for n in BEGINNINGS))
-    return rows.withColumn("tokens", F.array_distinct(F.flatten(F.transform(words, parts))))
+    return rows.withColumn("tokens", F.flatten(F.transform(words, parts)))
 
 
 class ToxicityChain:
@@ -94,7 +97,7 @@ class ToxicityChain:
         seen = labelled.agg(F.min("toxic"), F.max("toxic")).first()
         if seen[0] == seen[1]:
             return self
-        tokens = with_tokens(labelled).select("doc_id", "toxic", "tokens")
+        tokens = with_tokens(labelled).select("doc_id", "toxic", F.array_distinct("tokens").alias("tokens"))
         tokens = stored(tokens, "labelled-tokens")  # read twice, and more costly to make than to read
         words = self.telling_words(tokens)
         if not words:
